@@ -1,0 +1,32 @@
+"""Join shapes the pipelines need beyond a plain equi-join."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
+    """Join condition where NULL matches NULL on every key pair."""
+    cond = None
+    for lk, rk in pairs:
+        c = left[lk].eqNullSafe(right[rk])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def keep_substring_matches(df: DataFrame, label: Column, names: DataFrame, name_col: str,
+                           exceptions: Sequence[str] = ()) -> DataFrame:
+    """Keep rows whose label is a substring of any official name, or is an exception.
+
+    ``names`` is a small reference list (official names), so the theta
+    semi-join runs as a broadcast nested loop over it.
+    """
+    lab = F.lower(F.trim(label))
+    cond = F.col("__name").contains(lab)
+    if exceptions:
+        cond = cond | lab.isin([e.lower() for e in exceptions])
+    return df.join(F.broadcast(names.select(F.lower(F.col(name_col)).alias("__name"))),
+                   cond, "left_semi")
