@@ -1,19 +1,21 @@
 """Loading feed files into raw tables, with quarantine and restartable commits.
 
-The raw table of a feed is stored partitioned by ``source_file`` and written
-with dynamic partition overwrite.  Each load job commits atomically, and a
-file's partition is replaced, never appended to, so:
+The raw table of a feed is stored partitioned by ``load_batch``: one
+partition per load job, named after the files it loads, written with
+dynamic partition overwrite.  Each load job commits atomically, so:
 
 * a file is either fully present in the raw table or absent;
-* reloading a file replaces its rows instead of duplicating them;
-* the set of committed files is the set of partitions, so a restarted load
-  skips exactly the files already committed.
+* rerunning a batch of the same files replaces its partition instead of
+  duplicating rows;
+* the committed files are the ``source_file`` values present in the raw
+  table, so a restarted load skips exactly the files already committed.
 
 Rows with an over-long strict value go to the quarantine table instead.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,20 +45,30 @@ def committed_files(spark: SparkSession, raw_path: str) -> DataFrame:
         return spark.createDataFrame([], "source_file string")
 
 
-def load_files(spark: SparkSession, paths: Sequence[str], root: str, feed: Feed,
-               raw_path: str, quarantine_path: str) -> None:
-    """Read, check and commit one batch of files in one job each for raw and quarantine."""
-    rows = read_csv_tree(spark, paths, root, feed, recursive=False)
+def batch_name(source_files: Sequence[str]) -> str:
+    """A stable partition name for a batch of files."""
+    digest = hashlib.sha1("\n".join(sorted(source_files)).encode("utf-8")).hexdigest()[:16]
+    return f"{min(source_files)}-{digest}".replace("/", "_")
+
+
+def load_files(spark: SparkSession, paths: Sequence[str], source_files: Sequence[str], root: str,
+               feed: Feed, raw_path: str, quarantine_path: str) -> None:
+    """Read, check and commit one batch of files: quarantine first, then the raw rows.
+
+    The raw write is the commit point of the batch.
+    """
+    rows = read_csv_tree(spark, paths, root, feed, recursive=False).withColumn(
+        "load_batch", F.lit(batch_name(source_files)))
     bad = rejected(feed)
     (rows.filter(bad).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(quarantine_path))
+     .partitionBy("load_batch").parquet(quarantine_path))
     (truncate_lenient(rows.filter(~bad), feed)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(raw_path))
+     .partitionBy("load_batch").parquet(raw_path))
 
 
 def ingest_feed(spark: SparkSession, root: str, feed: Feed, raw_path: str, quarantine_path: str,
-                batch_files: int = 500,
+                batch_files: int = 2000,
                 stop_after: Callable[[str], bool] | None = None) -> DataFrame:
     """Load every not yet committed feed file under ``root`` into the raw table.
 
@@ -73,8 +85,9 @@ def ingest_feed(spark: SparkSession, root: str, feed: Feed, raw_path: str, quara
         cut = [i for i, (sf, _) in enumerate(pending) if stop_after(sf)]
         pending = pending[:cut[0]] if cut else pending
     for i in range(0, len(pending), batch_files):
-        batch = [p for _, p in pending[i:i + batch_files]]
-        load_files(spark, batch, root, feed, raw_path, quarantine_path)
+        chunk = pending[i:i + batch_files]
+        load_files(spark, [p for _, p in chunk], [sf for sf, _ in chunk], root, feed,
+                   raw_path, quarantine_path)
     return read_raw(spark, raw_path, feed)
 
 
