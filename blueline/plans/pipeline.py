@@ -10,6 +10,7 @@ queries in one process share the stored tables.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,19 +39,38 @@ class Pipeline:
         self.as_of = as_of
         self._done: dict[str, DataFrame] = {}
         self._scalars: dict[str, float] = {}
-        self._lock = threading.RLock()
+        self._lock = threading.Lock()
+        self._stage_locks: dict[str, threading.Lock] = {}
+        self._inputs_warm = False
 
     # -- plumbing ----------------------------------------------------------
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.source_dir, name)
 
-    def _stage(self, name: str, build, layer: str = "clean", partition_by=None) -> DataFrame:
+    def _key_lock(self, name: str) -> threading.Lock:
         with self._lock:
+            return self._stage_locks.setdefault(name, threading.Lock())
+
+    def _stage(self, name: str, build, layer: str = "clean", partition_by=None) -> DataFrame:
+        """Build, store and read back a stage once; concurrent callers wait for it."""
+        with self._key_lock(name):
             if name not in self._done:
                 self._done[name] = self.warehouse.write(build(), layer, name, partition_by)
             return self._done[name]
 
+    def warm(self, thunks, workers: int = 8) -> None:
+        """Build independent stages concurrently.
+
+        Each thunk builds one stage and, through the stage memo, whatever it
+        depends on; a stage already being built by another thread is waited
+        for, not rebuilt.  Spark runs the resulting jobs side by side, which
+        keeps executors busy while small stages commit.
+        """
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            for f in [pool.submit(t) for t in thunks]:
+                f.result()
+
     # -- feeds ---------------------------------------------------------------
 
     def clean_street(self) -> DataFrame:
@@ -71,7 +91,7 @@ class Pipeline:
         return self._stage("lsoa_boundaries", lambda: B.lsoa_boundaries(self.raw("lsoa_shapes")), "geo")
 
     def _cell(self, name: str, boundaries: DataFrame) -> float:
-        with self._lock:
+        with self._key_lock("cell:" + name):
             if name not in self._scalars:
                 self._scalars[name] = choose_cell_size(boundaries)
             return self._scalars[name]
@@ -146,11 +166,14 @@ class Pipeline:
     # -- model -----------------------------------------------------------------
 
     def area_hierarchy(self) -> DataFrame:
+        self.warm_inputs()
         return self._stage("area_hierarchy", lambda: D.area_hierarchy(
             self.raw("lsoa_lookup"), self.locate_street(), self.sheet("firearm_dealers"),
             self.sheet("drug_seizures")), "geo")
 
     def dim(self, name: str) -> DataFrame:
+        if name in ("dim_geo", "dim_yearly_force", "dim_yearly_region", "dim_yearly_nation"):
+            self.warm_inputs()
         builders = {
             "dim_geo": lambda: D.dim_geo(self.area_hierarchy(), self.lsoa_boundaries(), self.force_boundaries(),
                                          self.sheet("deprivation_england"), self.sheet("deprivation_wales")),
@@ -185,9 +208,29 @@ class Pipeline:
             self.locate_street(), self.locate_stop_search(), self.raw("crime_type_map"),
             self.raw("outcome_map")), "model")
 
+    SHEETS = ("firearm_certificates", "shotgun_certificates", "firearm_dealers", "certificates_by_gender",
+              "certificates_by_age", "firearm_offences_by_injury", "firearm_offences_by_location",
+              "firearm_offences_by_type", "firearm_offences_by_area", "knife_offences_by_age",
+              "knife_offences_by_outcome", "knife_offences_by_type", "knife_offences_by_area", "taser_use",
+              "drug_deaths", "drug_seizures", "drug_seizure_snapshot", "drug_admissions_wide",
+              "drug_survey_wide", "deprivation_england", "deprivation_wales", "lsoa_population")
+
+    def warm_inputs(self) -> None:
+        """Build the located feeds and every reshaped sheet, concurrently."""
+        if not self._inputs_warm:
+            self.warm([self.locate_street, self.locate_stop_search]
+                      + [(lambda n=n: self.sheet(n)) for n in self.SHEETS])
+            self._inputs_warm = True
+
+    def warm_model(self) -> None:
+        """Build every stage the fact needs, independent ones concurrently."""
+        self.warm_inputs()
+        self.warm([(lambda n=n: self.dim(n)) for n in self.DIMENSIONS] + [self.conform_incidents])
+
     def fact_incidents(self) -> DataFrame:
         """The fact, stored partitioned by year and month (month replaced as a unit)."""
         def build():
+            self.warm_model()
             numbered = D.number_incidents(self.conform_incidents())
             return D.resolve_fact_keys(numbered, self.dims())
         return self._stage("fact_incidents", build, "model", partition_by=["year", "month"])
