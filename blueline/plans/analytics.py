@@ -88,10 +88,14 @@ def crime_rate_per_thousand(cells: DataFrame, geo: DataFrame, population: DataFr
                     _safe_div(incidents * 1000, F.col("population")).alias("rate"))
 
 
-def deprivation_vs_crime(cells: DataFrame, geo: DataFrame) -> DataFrame:
-    """Correlation of each deprivation rank with incidents across LSOAs, per domain."""
-    inc = cells.groupBy("lsoa_code").agg(F.sum("n").alias("incidents"))
-    rows = geo.join(inc, "lsoa_code", "left").withColumn(
+def deprivation_vs_crime(fact: DataFrame, geo: DataFrame) -> DataFrame:
+    """Correlation of each deprivation rank with incidents across LSOAs, per domain.
+
+    Incidents are all fact rows of the LSOA's geography key, whatever their date.
+    """
+    inc = (fact.filter(F.col("geo_id").isNotNull()).groupBy("geo_id")
+           .agg(F.count(F.lit(1)).alias("incidents")).withColumnRenamed("geo_id", "id"))
+    rows = geo.join(inc, "id", "left").withColumn(
         "incidents", F.coalesce(F.col("incidents"), F.lit(0)))
     long = rows.select("domain", "incidents", F.inline(F.array(*[
         F.struct(F.lit(r).alias("rank_name"), F.col(r).cast("double").alias("rank")) for r in RANK_COLUMNS])))

@@ -240,7 +240,7 @@ def crime_rate_per_thousand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def deprivation_vs_crime(spark: SparkSession, source_dir: str) -> DataFrame:
     p = _p(spark, source_dir)
-    return A.deprivation_vs_crime(p.cells(), p.dim("dim_geo"))
+    return A.deprivation_vs_crime(p.fact_incidents(), p.dim("dim_geo"))
 
 
 def taser_vs_weapon_crime(spark: SparkSession, source_dir: str) -> DataFrame:
