@@ -168,3 +168,9 @@ def polygons_contain(polys: Column, px, py) -> Column:
     """Containment test against a whole boundary value (edges count, holes do not)."""
     px, py = as_column(px), as_column(py)
     return edges_contain(polygon_edges(polys), px, py)
+
+
+def with_point(lon, lat) -> Column:
+    """A point struct; NULL when either coordinate is NULL."""
+    lon, lat = as_column(lon), as_column(lat)
+    return F.when(lon.isNotNull() & lat.isNotNull(), F.struct(lon.alias("lon"), lat.alias("lat")))

@@ -65,3 +65,15 @@ def season_of_month(month) -> Column:
     m = as_column(month)
     return (F.when(m.between(3, 5), "Spring").when(m.between(6, 8), "Summer")
             .when(m.between(9, 11), "Autumn").otherwise("Winter"))
+
+
+def calendar_parts(d) -> dict[str, Column]:
+    """Year, quarter, month, next month and season of a date."""
+    d = as_column(d)
+    return {"year": F.year(d), "quarter": F.quarter(d), "month": F.month(d),
+            "next_month": F.month(F.add_months(d, 1)), "season": season_of_month(F.month(d))}
+
+
+def half_year_to_year(c) -> Column:
+    """``Jan09 - Jun09`` and ``Jul13-Dec13`` give 2009 and 2013."""
+    return year_last_two_digits(c)

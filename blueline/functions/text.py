@@ -92,3 +92,14 @@ def recode(c, groups: dict[str, Sequence[str]]) -> Column:
     for label, values in groups.items():
         out = F.when(c.isin(list(values)), F.lit(label)).otherwise(out)
     return out
+
+
+def split_to_columns(c, delimiter: str, n: int) -> list[Column]:
+    """The first ``n`` parts of a string split on a literal delimiter; extra parts are discarded."""
+    return [F.split_part(as_column(c), F.lit(delimiter), F.lit(i + 1)) for i in range(n)]
+
+
+def slice_text(c, start: int, length: int | None = None) -> Column:
+    """``SUBSTRING`` with 1-based start; the rest of the text when ``length`` is None."""
+    c = as_column(c)
+    return F.substring(c, start, 1 << 30) if length is None else F.substring(c, start, length)

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blueline.functions.geometry import with_point
 from blueline.functions.periods import split_year_month, to_minute
 from blueline.functions.text import nullif_empty, recode
+from blueline.operators.relational import exclude_categories, repair_shifted
 from blueline.plans import vocabulary as V
 
 
@@ -20,38 +22,22 @@ def _shifted(lsoa_code: Column) -> Column:
     return F.coalesce(F.trim(lsoa_code).endswith('"'), F.lit(False))
 
 
-def _point(lon: Column, lat: Column) -> Column:
-    return F.when(lon.isNotNull() & lat.isNotNull(),
-                  F.struct(lon.alias("lon"), lat.alias("lat")))
-
-
 def clean_street(raw: DataFrame, excluded_types=V.STREET_EXCLUDED_TYPES) -> DataFrame:
     """Repair shifted rows, split the month, keep in-scope located crimes, add a point."""
-    shifted = _shifted(F.col("lsoa_code"))
-
-    def pick(moved, direct):
-        return F.when(shifted, moved).otherwise(direct)
-
+    repaired = repair_shifted(
+        raw, _shifted(F.col("lsoa_code")),
+        ["lsoa_code", "lsoa_name", "crime_type", "last_outcome_category"],
+        last=nullif_empty(F.substring_index(F.col("context"), ",", 1)))
+    located = repaired.filter(F.col("longitude").isNotNull())
+    in_scope = exclude_categories(located, "crime_type", excluded_types)
     year, month = split_year_month(F.col("month"))
     lon = F.col("longitude").try_cast("double")
     lat = F.col("latitude").try_cast("double")
-    repaired = raw.select(
+    return in_scope.select(
         F.col("crime_id"), year.alias("year"), month.alias("month"),
         F.col("falls_within").alias("force_label"), lon.alias("longitude"), lat.alias("latitude"),
-        pick(F.col("lsoa_name"), F.col("lsoa_code")).alias("lsoa_code"),
-        pick(F.col("crime_type"), F.col("lsoa_name")).alias("lsoa_name"),
-        pick(F.col("last_outcome_category"), F.col("crime_type")).alias("crime_type"),
-        pick(nullif_empty(F.substring_index(F.col("context"), ",", 1)),
-             F.col("last_outcome_category")).alias("last_outcome"),
-        _point(lon, lat).alias("point"),
-        F.col("source_file"),
-        F.col("longitude").isNull().alias("__no_lon"))
-    excluded = [t.lower() for t in excluded_types]
-    kept = repaired.filter(
-        F.col("crime_type").isNotNull()
-        & ~F.lower(F.trim(F.col("crime_type"))).isin(excluded)
-        & ~F.col("__no_lon"))
-    return kept.drop("__no_lon")
+        "lsoa_code", "lsoa_name", "crime_type", F.col("last_outcome_category").alias("last_outcome"),
+        with_point(lon, lat).alias("point"), F.col("source_file"))
 
 
 def clean_stop_search(raw: DataFrame) -> DataFrame:
@@ -60,7 +46,7 @@ def clean_stop_search(raw: DataFrame) -> DataFrame:
     lat = F.col("latitude").try_cast("double")
     op = F.col("part_of_a_policing_operation")
     return raw.select(
-        lon.alias("longitude"), lat.alias("latitude"), _point(lon, lat).alias("point"),
+        lon.alias("longitude"), lat.alias("latitude"), with_point(lon, lat).alias("point"),
         F.col("search_type"), to_minute(F.col("search_date")).alias("searched_at"),
         F.when(op == "True", True).when(op == "False", False).alias("police_operation"),
         F.col("gender"), recode("age_range", V.AGE_RANGE_RECODE).alias("age_range"),

@@ -19,6 +19,9 @@ from blueline.functions.periods import (
     year_last_two_digits)
 from blueline.functions.text import canonical_label, measure, measure_int, measure_long, norm_key
 from blueline.operators.ordered import carry_section_header, fill_down
+from blueline.functions.measures import coalesce_series, combine_measures
+from blueline.operators.relational import (
+    delete_where, drop_total_rows, head_rows, keep_known_keys, min_by_group, partition_min)
 from blueline.operators.reshape import pivot_by_labels, unpivot_cells
 from blueline.plans import vocabulary as V
 
@@ -142,7 +145,7 @@ def _year_pivot(grid: DataFrame, sheet_id: str, last_row: int | None, columns: S
     """
     rows = data_rows(grid, sheet_id)
     if last_row is not None:
-        rows = rows.filter(F.col("row_no") <= last_row)
+        rows = head_rows(rows, last_row - 1, first_row=2)
     long = cells(rows.withColumn("label", F.trim(f(1))), ["label"], columns)
     hdr = headers(grid, sheet_id, columns).select("col_idx", year_ending_march(F.col("header")).alias("year"))
     j = long.join(F.broadcast(hdr), "col_idx").withColumn("v", measure_long(F.col("text")))
@@ -166,7 +169,7 @@ def firearm_offences_by_location(grid: DataFrame) -> DataFrame:
     w = _year_pivot(grid, "firearm_locations", None, range(2, 17), mapping)
     return (w.filter(F.col("__any"))
             .select("year", "shop", "garage", "post_office",
-                    (F.col("__bank1") + F.col("__bank2")).alias("bank"),
+                    combine_measures("__bank1", "__bank2").alias("bank"),
                     "residential", "road", "other"))
 
 
@@ -177,7 +180,7 @@ def firearm_offences_by_type(grid: DataFrame) -> DataFrame:
     mapping.update(am)
     w = _year_pivot(grid, "firearm_offence_types", 18, range(2, 16), mapping)
     return (w.filter(F.col("__any"))
-            .select("year", "homicide", F.coalesce(*[F.col(c) for c in am.values()]).alias("attempted_murder"),
+            .select("year", "homicide", coalesce_series(*am.values()).alias("attempted_murder"),
                     "other_violence", "robbery", "burglary", "criminal_damage", "public_fear",
                     "possession", "other"))
 
@@ -188,8 +191,7 @@ def firearm_offences_by_area(grid: DataFrame, forces: DataFrame) -> DataFrame:
     long = unpivot_cells(rows, ["force_code", "force_name"],
                          [({"year": 2006 + i}, measure_int(f(i))) for i in range(2, 12)],
                          value_name="offences", keep_nulls=False)
-    return (long.groupBy("year", "force_code", "force_name")
-            .agg(F.min("offences").alias("offences")))
+    return min_by_group(long, ["year", "force_code", "force_name"], ["offences"])
 
 
 # --- knife sheets ---------------------------------------------------------
@@ -214,23 +216,19 @@ def knife_offences_by_outcome(grid: DataFrame) -> DataFrame:
 def knife_offences_by_type(grid: DataFrame) -> DataFrame:
     names = ["murder", "attempted_murder", "threats_to_kill", "assault_with_injury", "robbery",
              "rape", "sexual_assault"]
-    rows = data_rows(grid, "knife_offence_types")
-    deleted = F.coalesce(F.trim(f(1)).startswith("Year ending"), F.lit(False))
-    return rows.filter(~deleted).select(
+    rows = delete_where(data_rows(grid, "knife_offence_types"), F.trim(f(1)).startswith("Year ending"))
+    return rows.select(
         year_after_slash(f(1)).alias("year"), *[measure_int(f(2 + i)).alias(n) for i, n in enumerate(names)])
 
 
 def knife_offences_by_area(grid: DataFrame) -> DataFrame:
     """Knife offences per area and year 2009..2017, each value its area-year minimum."""
-    label = F.trim(f(1))
-    dropped = [x.lower() for x in V.KNIFE_AREA_DROPPED]
-    rows = data_rows(grid, "knife_offences_by_area", 3).filter(
-        label.isNotNull() & ~F.lower(label).isin(dropped))
-    long = unpivot_cells(rows.withColumn("area", label), ["area"],
+    rows = drop_total_rows(data_rows(grid, "knife_offences_by_area", 3).withColumn("area", F.trim(f(1))),
+                           "area", exact=V.KNIFE_AREA_DROPPED)
+    long = unpivot_cells(rows, ["area"],
                          [({"year": 2007 + i}, measure_int(f(i))) for i in range(2, 11)],
                          value_name="offences", keep_nulls=False)
-    mins = long.groupBy("year", "area").agg(F.min("offences").alias("__min"))
-    return long.join(mins, ["year", "area"]).select("year", "area", F.col("__min").alias("offences"))
+    return partition_min(long.select("year", "area", "offences"), ["year", "area"], "offences")
 
 
 # --- taser sheets ---------------------------------------------------------
@@ -270,7 +268,8 @@ def drug_deaths(grid: DataFrame) -> DataFrame:
     kept = kept.withColumn("year", F.col("__yr")["y"]).filter(F.col("year") > 1999)
     misuse = measure_int(f(5))
     return kept.select("year", code.alias("area_code"), name.alias("area_name"),
-                       (measure_int(f(4)) - misuse).alias("poison_deaths"), misuse.alias("misuse_deaths"))
+                       combine_measures(measure_int(f(4)), misuse, sign=[1, -1]).alias("poison_deaths"),
+                       misuse.alias("misuse_deaths"))
 
 
 def drug_seizures(grid: DataFrame, forces: DataFrame) -> DataFrame:
@@ -285,11 +284,8 @@ def drug_seizures(grid: DataFrame, forces: DataFrame) -> DataFrame:
 
 def drug_seizure_snapshot(grid: DataFrame, forces: DataFrame) -> DataFrame:
     """2017 seizures per force and drug, without class totals and non-force rows."""
-    label = F.trim(f(1))
-    bad = F.length(label) >= V.SNAPSHOT_MAX_LABEL
-    for w in V.SNAPSHOT_EXCLUDED_WORDS:
-        bad = bad | F.lower(label).contains(w.lower())
-    rows = data_rows(grid, "seizure_snapshot").filter(~F.coalesce(bad, F.lit(False)))
+    rows = drop_total_rows(data_rows(grid, "seizure_snapshot"), "f1", contains=V.SNAPSHOT_EXCLUDED_WORDS,
+                           max_len=V.SNAPSHOT_MAX_LABEL, drop_null=False)
     rows = resolve_force(rows, f(1), forces)
     cols = list(range(3, 22)) + [25]
     long = cells(rows, ["force_code", "force_name"], cols)
@@ -308,7 +304,7 @@ def _regions(lookup: DataFrame) -> DataFrame:
 def _admissions_sheet(grid: DataFrame, sheet_id: str, regions: DataFrame, value: str) -> DataFrame:
     cols = list(range(2, 27))
     rows = data_rows(grid, sheet_id).withColumn("region_code", F.trim(f(1)))
-    rows = rows.join(regions.select("region_code").distinct(), "region_code", "left_semi")
+    rows = keep_known_keys(rows, regions, ["region_code"])
     long = cells(rows, ["region_code"], cols)
     hdr = (headers(grid, sheet_id, cols)
            .withColumn("m", F.regexp_extract(F.trim(F.col("header")), r"^([0-9]{4}) (Male|Female)$", 0))

@@ -14,9 +14,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blueline.functions.measures import combine_measures
 from blueline.functions.periods import season_of_month
 from blueline.functions.text import norm_key
 from blueline.operators.keys import add_row_ids, add_surrogate_key
+from blueline.operators.relational import keep_known_keys, left_enrich, min_by_group
 from blueline.plans import vocabulary as V
 from blueline.plans.sheets import resolve_force
 
@@ -48,8 +50,8 @@ def area_hierarchy(lookup: DataFrame, located_street: DataFrame, dealers: DataFr
     regions = dealers.select(norm_key("region").alias("__rk")).filter(F.col("__rk").isNotNull()).distinct()
     cand = (lookup.filter(F.col("RGN11NM") != V.EXCLUDED_REGION)
             .select("LSOA11CD", "LSOA11NM", "RGN11CD", "RGN11NM").distinct()
-            .withColumn("__rk", norm_key("RGN11NM"))
-            .join(regions, "__rk", "left_semi"))
+            .withColumn("__rk", norm_key("RGN11NM")))
+    cand = keep_known_keys(cand, regions, ["__rk"])
     counts = (located_street.filter(F.col("lsoa_name").isNotNull())
               .groupBy("lsoa_name", "force_code").agg(F.count(F.lit(1)).alias("n")))
     best = (counts.groupBy("lsoa_name")
@@ -129,15 +131,13 @@ def dim_search_details(spark: SparkSession, searches: DataFrame) -> DataFrame:
 
 
 def _min_per(df: DataFrame, keys, cols) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.min(c).alias(c) for c in cols])
+    """One row per key: the minimum of each column (sources may repeat a key)."""
+    return min_by_group(df, keys, cols)
 
 
 def _sum_all(*terms: Column) -> Column:
-    out = None
-    for t in terms:
-        t = t.cast("long")
-        out = t if out is None else out + t
-    return out
+    """Row-wise sum widened to bigint; one NULL term makes it NULL."""
+    return combine_measures(*[t.cast("long") for t in terms])
 
 
 def dim_yearly_force(dates: DataFrame, geo: DataFrame, fc: DataFrame, sc: DataFrame,
@@ -162,9 +162,7 @@ def dim_yearly_force(dates: DataFrame, geo: DataFrame, fc: DataFrame, sc: DataFr
     ko = _min_per(by_force(knife_area, "area"), k, ["offences"]).withColumnRenamed("offences", "knife_offences")
     tu = _min_per(taser, k, ["taser_uses"])
     ds = _min_per(seizures, k, ["seizures"]).withColumnRenamed("seizures", "drug_seizures")
-    j = grid
-    for src in (fcm, scm, dm, fo, ko, tu, ds):
-        j = j.join(src, k, "left")
+    j = left_enrich(grid, [(src, k) for src in (fcm, scm, dm, fo, ko, tu, ds)])
     out = j.select(
         "year", "force_code", "force_name",
         F.col("drug_seizures").cast("int").alias("drug_seizures"),
@@ -193,7 +191,7 @@ def dim_yearly_region(dates: DataFrame, geo: DataFrame, survey_wide: DataFrame,
     dd = _min_per(deaths.withColumnRenamed("area_code", "region_code"), k, ["poison_deaths", "misuse_deaths"])
     adm_cols = ["male_mental", "female_mental", "male_poisoning", "female_poisoning"]
     ad = _min_per(admissions_wide, k, adm_cols)
-    j = grid.join(sv, k, "left").join(dd, k, "left").join(ad, k, "left")
+    j = left_enrich(grid, [(sv, k), (dd, k), (ad, k)])
     out = j.select("year", "region_code", "region_name", *survey_cols,
                    F.col("poison_deaths").cast("int"), F.col("misuse_deaths").cast("int"),
                    *[F.col(c).cast("long").alias(c) for c in adm_cols])
@@ -239,9 +237,7 @@ def dim_yearly_nation(dates: DataFrame, injury: DataFrame, location: DataFrame,
             ("community_sentence", "knife_community"), ("caution", "knife_caution"),
             ("fine", "knife_fine"), ("discharge", "knife_discharge"),
             ("otherwise_dealt_with", "knife_otherwise"))])
-    j = years
-    for src in (inj, loc, typ, ka, ko, kt):
-        j = j.join(src, "year", "left")
+    j = left_enrich(years, [(src, ["year"]) for src in (inj, loc, typ, ka, ko, kt)])
     out = j.select("year", *[F.col(c).cast("long").alias(c) for c in NATION_COLUMNS])
     return add_surrogate_key(out, ["year"])
 
