@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blueline.operators.checks import check_foreign_keys, check_unique, union_all
+from blueline.operators.checks import check_unique, union_all
 from blueline.plans import analytics as A
 from blueline.plans import cleanse as C
 from blueline.plans import locate as L
@@ -181,13 +181,9 @@ def check_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact key values with no row in their dimension (NULL keys allowed)."""
     p = _p(spark, source_dir)
-    d = p.dims()
-    parents = {"date_id": d["dim_date"], "geo_id": d["dim_geo"], "crime_outcome_id": d["dim_crime_outcome"],
-               "details_id": d["dim_search_details"], "yearly_force_id": d["dim_yearly_force"],
-               "yearly_region_id": d["dim_yearly_region"], "yearly_nation_id": d["dim_yearly_nation"],
-               "population_id": d["dim_population"]}
-    return check_foreign_keys(p.fact_incidents(), parents)
+    return p.fact_orphans(p.fact_incidents())
 
 
 def check_force_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -334,12 +330,7 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     for name in ("seizure_snapshot", "certificates_by_age", "certificates_by_gender"):
         tables["supp_" + name] = p.supplementary(name)
     tables["conformed_incidents"] = p.conform_incidents()
-    tables["fact_incidents"] = p.fact_incidents()
-    orphans = check_fact_orphans(spark, source_dir).count()
-    if orphans:
-        raise ValueError(f"fact has {orphans} orphan key values")
-    if tables["fact_incidents"].count() != tables["conformed_incidents"].count():
-        raise ValueError("fact row count differs from the conformed incidents")
+    tables["fact_incidents"] = p.fact_incidents()  # checked for orphans and row count when built
     counts = [t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows")
               for n, t in tables.items()]
     return union_all(counts)

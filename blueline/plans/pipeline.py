@@ -16,6 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blueline.operators.checks import check_foreign_keys
 from blueline.operators.spatial import build_cell_index, choose_cell_size
 from blueline.plans import analytics as A
 from blueline.plans import boundaries as B
@@ -42,6 +43,7 @@ class Pipeline:
         self._lock = threading.Lock()
         self._stage_locks: dict[str, threading.Lock] = {}
         self._inputs_warm = False
+        self._fact_checked = False
 
     # -- plumbing ----------------------------------------------------------
 
@@ -228,12 +230,37 @@ class Pipeline:
         self.warm([(lambda n=n: self.dim(n)) for n in self.DIMENSIONS] + [self.conform_incidents])
 
     def fact_incidents(self) -> DataFrame:
-        """The fact, stored partitioned by year and month (month replaced as a unit)."""
+        """The fact, stored partitioned by year and month (month replaced as a unit).
+
+        After writing, the fact is checked: every non-NULL key must have a
+        dimension row and the row count must equal the conformed incidents.
+        """
         def build():
             self.warm_model()
             numbered = D.number_incidents(self.conform_incidents())
             return D.resolve_fact_keys(numbered, self.dims())
-        return self._stage("fact_incidents", build, "model", partition_by=["year", "month"])
+        with self._key_lock("fact_checked"):
+            fact = self._stage("fact_incidents", build, "model", partition_by=["year", "month"])
+            if not self._fact_checked:
+                self.verify_fact(fact)
+                self._fact_checked = True
+        return fact
+
+    FACT_PARENTS = {"date_id": "dim_date", "geo_id": "dim_geo", "crime_outcome_id": "dim_crime_outcome",
+                    "details_id": "dim_search_details", "yearly_force_id": "dim_yearly_force",
+                    "yearly_region_id": "dim_yearly_region", "yearly_nation_id": "dim_yearly_nation",
+                    "population_id": "dim_population"}
+
+    def fact_orphans(self, fact: DataFrame) -> DataFrame:
+        return check_foreign_keys(fact, {k: self.dim(d) for k, d in self.FACT_PARENTS.items()})
+
+    def verify_fact(self, fact: DataFrame) -> None:
+        """Raise when the fact has orphan keys or lost or gained incidents."""
+        orphans = self.fact_orphans(fact).count()
+        if orphans:
+            raise ValueError(f"fact has {orphans} orphan key values")
+        if fact.count() != self.conform_incidents().count():
+            raise ValueError("fact row count differs from the conformed incidents")
 
     def supplementary(self, name: str) -> DataFrame:
         """A supplementary force table with the yearly force key attached."""

@@ -64,3 +64,35 @@ def test_shared_edge_hole_and_island(spark):
                                 "pid long, longitude double, latitude double")
     got = sorted((r["pid"], r["code"]) for r in spatial_join(pts, index, cell).collect())
     assert got == [(1, "A"), (1, "C"), (2, "B"), (3, "A")]
+
+
+def test_random_boxes_and_points_property(spark):
+    """Random axis-aligned and triangular boundaries on a 1/16 grid: grid join equals brute force."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    coord = st.integers(min_value=0, max_value=16).map(lambda v: v / 16)
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(st.tuples(coord, coord, coord, coord, st.booleans()), min_size=1, max_size=4),
+           st.lists(st.tuples(coord, coord), min_size=1, max_size=30))
+    def check(shapes, pts):
+        wkts = []
+        for i, (x0, y0, x1, y1, tri) in enumerate(shapes):
+            lo_x, hi_x, lo_y, hi_y = min(x0, x1), max(x0, x1) + 1 / 16, min(y0, y1), max(y0, y1) + 1 / 16
+            if tri:
+                ring = f"{lo_x} {lo_y}, {hi_x} {lo_y}, {lo_x} {hi_y}, {lo_x} {lo_y}"
+            else:
+                ring = f"{lo_x} {lo_y}, {lo_x} {hi_y}, {hi_x} {hi_y}, {hi_x} {lo_y}, {lo_x} {lo_y}"
+            wkts.append((f"S{i}", f"POLYGON (({ring}))"))
+        df = spark.createDataFrame(wkts, "code string, wkt string")
+        p = clean_polygons(parse_wkt(F.col("wkt")))
+        bounds = df.select("code", p.alias("polygons")).withColumn("bbox", bbox(F.col("polygons")))
+        points_df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pts)],
+                                          "pid long, longitude double, latitude double")
+        expected = sorted(tuple(r) for r in brute_force(spark, points_df, bounds).collect())
+        for cell in (0.125, choose_cell_size(bounds)):
+            index = build_cell_index(bounds, ["code"], cell)
+            assert sorted(tuple(r) for r in spatial_join(points_df, index, cell).collect()) == expected
+
+    check()
