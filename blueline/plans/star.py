@@ -31,9 +31,11 @@ def expand_grid(df: DataFrame, values: DataFrame, column: str) -> DataFrame:
     is a broadcast of one row followed by an explode, never a join of two
     large inputs.
     """
-    arr = values.select(column).distinct().agg(F.collect_list(column).alias("__vals"))
-    return df.join(F.broadcast(arr), how="inner").select(
-        *df.columns, F.explode_outer(F.col("__vals")).alias(column))
+    # Values are wrapped in structs so that a NULL value stays a member of the grid.
+    arr = values.select(column).distinct().agg(F.collect_list(F.struct(column)).alias("__vals"))
+    return (df.join(F.broadcast(arr), how="inner")
+            .select(*df.columns, F.explode(F.col("__vals")).alias("__v"))
+            .select(*df.columns, F.col("__v")[column].alias(column)))
 
 
 # --- geography ------------------------------------------------------------
