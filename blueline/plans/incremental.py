@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blueline.operators.keys import add_surrogate_key
-from blueline.plans.star import DETAIL_COLUMNS, resolve_fact_keys
+from blueline.plans.star import DETAIL_COLUMNS, number_incidents, resolve_fact_keys
 
 CONFORMED_COLUMNS = ("source", "year", "month", "lsoa_code", "force_code", "crime_type", "outcome_flag",
                      *DETAIL_COLUMNS)
@@ -21,7 +21,6 @@ CONFORMED_COLUMNS = ("source", "year", "month", "lsoa_code", "force_code", "crim
 
 def write_fact(conformed: DataFrame, dims: dict, path: str) -> None:
     """Write a fact table (partitioned by year and month) for stored conformed incidents."""
-    from blueline.plans.star import number_incidents
     fact = resolve_fact_keys(number_incidents(conformed), dims)
     fact.write.mode("overwrite").partitionBy("year", "month").parquet(path)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from blueline.functions.periods import (
     quarter_label_quarter, quarter_label_year, year_after_slash, year_ending_march,
     year_last_two_digits)
-from blueline.functions.text import canonical_label, measure, measure_int, measure_long, norm_key
+from blueline.functions.text import canonical_label, measure, measure_int, measure_long
 from blueline.operators.ordered import carry_section_header, fill_down
 from blueline.functions.measures import coalesce_series, combine_measures
 from blueline.operators.relational import (
@@ -418,6 +418,3 @@ def canonical_force_names(grid: DataFrame, forces: DataFrame) -> DataFrame:
     return (resolve_force(labels, F.col("raw_label"), forces, how="left")
             .select("sheet_id", "raw_label", "force_name", "force_code"))
 
-
-def norm(c) -> Column:
-    return norm_key(c)

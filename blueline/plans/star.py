@@ -352,9 +352,6 @@ def resolve_fact_keys(incidents: DataFrame, dims: dict) -> DataFrame:
     return f.select("id", *FACT_KEYS, "year", "month")
 
 
-def number_incidents(conformed: DataFrame, first_id: int | Column = 1) -> DataFrame:
-    """Distinct consecutive ids for stored conformed incidents (no sort)."""
-    out = add_row_ids(conformed, "id")
-    if isinstance(first_id, int) and first_id == 1:
-        return out
-    return out.withColumn("id", F.col("id") + F.lit(first_id) - 1)
+def number_incidents(conformed: DataFrame) -> DataFrame:
+    """Distinct consecutive ids 1..N for stored conformed incidents (no sort, no shuffle)."""
+    return add_row_ids(conformed, "id")

@@ -88,3 +88,11 @@ def test_month_spine_and_measures(spark):
     assert sorted(got, key=str) == sorted([(None, 3), (12, 7)], key=str)
     parts = spark.createDataFrame([("2017 Male rate",)], "h string").select(*split_to_columns("h", " ", 2)).first()
     assert tuple(parts) == ("2017", "Male")
+
+
+def test_substring_semi_join_with_exceptions(spark):
+    from blueline.operators.joins import keep_substring_matches
+    labels = spark.createDataFrame([("Wales",), ("Gwent",), ("Total",)], "l string")
+    names = spark.createDataFrame([("North Wales",), ("South Wales",)], "n string")
+    kept = keep_substring_matches(labels, F.col("l"), names, "n", exceptions=["Gwent"])
+    assert rows(kept) == [("Gwent",), ("Wales",)]
