@@ -245,17 +245,20 @@ def search_outcome_rates(located_search: DataFrame, outcome_map: DataFrame) -> D
             .withColumn("positive_share", F.col("positive") / F.col("searches")))
 
 
-def approx_distinct_crimes(street_raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct crime IDs per force label and year.
+def approx_distinct_crimes(street_raw: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct crime IDs per force label and year, from HLL sketches.
 
-    ``rsd=0.01`` keeps estimates well inside 5% of the exact count; the
-    sketches merge map-side, so no crime ID is shuffled.
+    DataSketches HLL keeps small groups exact (list mode) and has a
+    relative standard error of about 1.04 / sqrt(2^k) beyond that, 0.4% at
+    ``k=16``, far inside a 5% bound.  Sketches (at most 64 KiB per group)
+    are built map-side and merged, so no crime ID is shuffled.
     """
     year = F.regexp_extract(F.col("month"), r"^\s*([0-9]{4})", 1)
     return (street_raw.filter(F.col("crime_id").isNotNull())
             .withColumn("year", F.when(F.length(year) > 0, year.cast("int")))
             .groupBy(F.col("falls_within").alias("force_label"), "year")
-            .agg(F.approx_count_distinct("crime_id", rsd).cast("double").alias("distinct_crimes")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("crime_id", lg_config_k))
+                 .cast("double").alias("distinct_crimes")))
 
 
 def approx_lsoa_crime_quantiles(rates: DataFrame, year: int = 2016, accuracy: int = 10000) -> DataFrame:
