@@ -322,6 +322,10 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     Fails when the fact has orphan keys or loses conformed incidents.
     """
     p = _p(spark, source_dir)
+    p.warm_model()
+    p.fact_incidents()
+    p.warm([(lambda n=n: p.supplementary(n))
+            for n in ("seizure_snapshot", "certificates_by_age", "certificates_by_gender")])
     tables = {"clean_street": p.clean_street(), "clean_stop_search": p.clean_stop_search(),
               "clean_outcomes": p.clean_outcomes(), "force_boundaries": p.force_boundaries(),
               "lsoa_boundaries": p.lsoa_boundaries(), "located_street": p.locate_street(),

@@ -220,8 +220,9 @@ class Pipeline:
     def warm_inputs(self) -> None:
         """Build the located feeds and every reshaped sheet, concurrently."""
         if not self._inputs_warm:
-            self.warm([self.locate_street, self.locate_stop_search]
+            self.warm([self.force_index, self.lsoa_index, self.clean_street, self.clean_stop_search]
                       + [(lambda n=n: self.sheet(n)) for n in self.SHEETS])
+            self.warm([self.locate_street, self.locate_stop_search, self.clean_outcomes])
             self._inputs_warm = True
 
     def warm_model(self) -> None:
