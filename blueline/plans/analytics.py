@@ -335,10 +335,16 @@ def street_outcome_merge(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     Latest is by (year, month), then the greatest outcome text; a max over
     one struct, so applying the same updates twice gives the same table.
     """
-    latest = (outcomes.groupBy("crime_id")
+    latest = (outcomes.filter(F.col("crime_id").isNotNull()).groupBy("crime_id")
               .agg(F.max(F.struct("year", "month", "outcome_type")).alias("u")))
-    j = street.join(latest, "crime_id", "left")
+    cols = ["crime_id", "year", "month", "force_label", "lsoa_code", "crime_type"]
+    # Rows without a crime ID cannot match; they bypass the join instead of
+    # meeting in the single shuffle partition that NULL keys hash to.
+    keyed = street.filter(F.col("crime_id").isNotNull()).join(latest, "crime_id", "left")
     has = F.col("u").isNotNull()
-    return j.select("crime_id", "year", "month", "force_label", "lsoa_code", "crime_type",
-                    F.when(has, F.col("u.outcome_type")).otherwise(F.col("last_outcome")).alias("last_outcome"),
-                    F.col("u.year").alias("outcome_year"), F.col("u.month").alias("outcome_month"))
+    merged = keyed.select(*cols, F.when(has, F.col("u.outcome_type")).otherwise(F.col("last_outcome")).alias("last_outcome"),
+                          F.col("u.year").alias("outcome_year"), F.col("u.month").alias("outcome_month"))
+    unkeyed = street.filter(F.col("crime_id").isNull()).select(
+        *cols, "last_outcome", F.lit(None).cast("int").alias("outcome_year"),
+        F.lit(None).cast("int").alias("outcome_month"))
+    return merged.unionByName(unkeyed)

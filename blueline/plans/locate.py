@@ -37,11 +37,14 @@ def point_lsoa_agreement(located: DataFrame, lsoas: DataFrame) -> DataFrame:
     fan-out) followed by the containment test on that one polygon.
     """
     polys = lsoas.select(F.col("lsoa_code").alias("__code"), F.col("polygons").alias("__polys"))
-    j = located.join(polys, located["lsoa_code"] == polys["__code"], "left")
+    keyed = located.filter(F.col("lsoa_code").isNotNull())
+    j = keyed.join(polys, keyed["lsoa_code"] == polys["__code"], "left")
     status = (F.when(F.col("__polys").isNull(), "no_polygon")
               .when(polygons_contain(F.col("__polys"), "longitude", "latitude"), "inside")
               .otherwise("outside"))
-    s = j.select("force_code", status.alias("status"))
+    # Rows without an LSOA code have no polygon by definition and skip the join.
+    s = j.select("force_code", status.alias("status")).unionByName(
+        located.filter(F.col("lsoa_code").isNull()).select("force_code", F.lit("no_polygon").alias("status")))
     return (s.groupBy("force_code").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("status") == "inside", 1)).alias("inside"),

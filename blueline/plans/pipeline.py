@@ -300,3 +300,11 @@ def pipeline_for(spark: SparkSession, source_dir: str) -> Pipeline:
         if key not in _PIPELINES:
             _PIPELINES[key] = Pipeline(spark, source_dir)
         return _PIPELINES[key]
+
+
+def new_run(spark: SparkSession, source_dir: str) -> Pipeline:
+    """Start a fresh run (new run folder) for a source folder whose tables changed."""
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    with _GUARD:
+        _PIPELINES[key] = Pipeline(spark, source_dir)
+        return _PIPELINES[key]
