@@ -56,3 +56,22 @@ def test_containment_edges_count_holes_do_not(spark):
            .select("e", polygons_contain(F.col("poly"), "x", "y").alias("c")).collect())
     assert poly is not None
     assert all(r["e"] == r["c"] for r in got)
+
+
+def test_rectangle_area_equals_integrated_ellipsoid_area(spark):
+    import math
+    a, f = 6378137.0, 1 / 298.257223563
+    e2 = f * (2 - f)
+
+    def element(phi):
+        s = math.sin(phi)
+        w = 1 - e2 * s * s
+        return (a * (1 - e2) / w ** 1.5) * (a / math.sqrt(w)) * math.cos(phi)
+
+    lat0, lat1, width = 52.25, 52.75, 0.5
+    n = 20000
+    h = math.radians(lat1 - lat0) / n
+    expected = sum(element(math.radians(lat0) + (i + 0.5) * h) for i in range(n)) * h * math.radians(width) / 1e6
+    wkt = f"POLYGON ((-3 {lat0}, -2.5 {lat0}, -2.5 {lat1}, -3 {lat1}, -3 {lat0}))"
+    got = shapes(spark, [wkt]).select(ellipsoid_area_km2(F.col("p"))).first()[0]
+    assert abs(got - expected) / expected < 1e-6
