@@ -348,3 +348,26 @@ def street_outcome_merge(street: DataFrame, outcomes: DataFrame) -> DataFrame:
         *cols, "last_outcome", F.lit(None).cast("int").alias("outcome_year"),
         F.lit(None).cast("int").alias("outcome_month"))
     return merged.unionByName(unkeyed)
+
+
+def crime_by_deprivation_decile(cells: DataFrame, geo: DataFrame, population: DataFrame) -> DataFrame:
+    """Incidents and incidents per 1,000 residents by IMD decile, domain, year and crime type.
+
+    The decile splits each domain's IMD rank range into tenths (1 = most
+    deprived tenth), using the largest rank of the domain's LSOAs, so
+    England and Wales are ranked separately and no window gathers a domain
+    into one task.  Residents are the population of the decile's LSOAs in
+    that year (NULL when none has a figure).
+    """
+    top = geo.filter(F.col("imd_rank").isNotNull()).groupBy("domain").agg(F.max("imd_rank").alias("__top"))
+    dec = (geo.filter(F.col("imd_rank").isNotNull()).join(top, "domain")
+           .select("lsoa_code", "domain",
+                   F.ceil(F.col("imd_rank") * 10.0 / F.col("__top")).cast("int").alias("imd_decile")))
+    inc = (cells.groupBy("lsoa_code", "year", "crime_type").agg(F.sum("n").alias("n"))
+           .join(dec, "lsoa_code")
+           .groupBy("domain", "imd_decile", "year", "crime_type").agg(F.sum("n").alias("incidents")))
+    res = (population.join(dec, "lsoa_code").groupBy("domain", "imd_decile", "year")
+           .agg(F.sum("population").alias("residents")))
+    j = inc.join(res, ["domain", "imd_decile", "year"], "left")
+    return j.select("domain", "imd_decile", "year", "crime_type", "incidents", "residents",
+                    _safe_div(F.col("incidents") * 1000, F.col("residents")).alias("incidents_per_1000"))

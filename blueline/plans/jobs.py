@@ -338,3 +338,9 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = [t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows")
               for n, t in tables.items()]
     return union_all(counts)
+
+
+def crime_by_deprivation_decile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents per IMD decile within England and within Wales, per year and crime type."""
+    p = _p(spark, source_dir)
+    return A.crime_by_deprivation_decile(p.cells(), p.dim("dim_geo"), p.dim("dim_population"))
