@@ -51,11 +51,14 @@ def to_minute(c) -> Column:
     """Local timestamp of an ISO text, offset ignored, rounded to the nearest minute.
 
     The first 19 characters are read; 30 seconds or more round up, so
-    ``2017-12-31T23:59:45+01:00`` gives ``2018-01-01 00:00``.
+    ``2017-12-31T23:59:45+01:00`` gives ``2018-01-01 00:00``.  Text that is
+    not a valid date and time gives NULL instead of failing the job.
     """
     text = F.substring(as_column(c), 1, 19)
-    ts = F.to_timestamp_ntz(F.regexp_replace(text, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss"))
-    ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+    part = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 7)]
+    ok = text.rlike(pattern)
+    ts = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
     rounded = F.date_format(ts + F.expr("INTERVAL 30 SECONDS"), "yyyy-MM-dd HH:mm")
     return F.when(ok, F.to_timestamp_ntz(rounded, F.lit("yyyy-MM-dd HH:mm")))
 

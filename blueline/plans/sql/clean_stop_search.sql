@@ -8,7 +8,7 @@ SELECT lon AS longitude, lat AS latitude,
        CASE WHEN lon IS NOT NULL AND lat IS NOT NULL THEN {'lon': lon, 'lat': lat} END AS point,
        search_type,
        CASE WHEN regexp_full_match(t19, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}')
-            THEN date_trunc('minute', strptime(replace(t19, 'T', ' '), '%Y-%m-%d %H:%M:%S') + INTERVAL 30 SECOND)
+            THEN date_trunc('minute', try_strptime(replace(t19, 'T', ' '), '%Y-%m-%d %H:%M:%S') + INTERVAL 30 SECOND)
        END AS searched_at,
        CASE part_of_a_policing_operation WHEN 'True' THEN true WHEN 'False' THEN false END AS police_operation,
        gender,

@@ -54,3 +54,8 @@ def test_canonical_force_labels(spark):
                              "Metropolitan Aldmoor", "Pelling &Ware"], canon)
     assert got == ["Avon and Somerset", "Dun-Varrow", "City of Kelport", "Elsmere", "Greater Aldmoor",
                    "Pelling and Ware"]
+
+
+def test_to_minute_impossible_dates_give_null(spark):
+    got = col_values(spark, ["2017-02-30T10:00:00Z", "2017-13-01T10:00:00Z", "2016-02-29T23:59:30+00:00"], to_minute)
+    assert got == [None, None, datetime.datetime(2016, 3, 1, 0, 0)]
