@@ -356,7 +356,7 @@ def drug_survey(grid: DataFrame, lookup: DataFrame) -> DataFrame:
     long = cells(rows, ["region_code", "region_name", "drug"], cols)
     hdr = (headers(grid, "drug_survey", cols)
            .filter(F.trim(F.col("header")).rlike(r"^[0-9]{4}/[0-9]{2}$"))
-           .select("col_idx", (F.right(F.trim(F.col("header")), F.lit(2)).cast("int") + 2000).alias("year")))
+           .select("col_idx", (F.right(F.trim(F.col("header")), F.lit(2)).try_cast("int") + 2000).alias("year")))
     return (long.join(F.broadcast(hdr), "col_idx")
             .select("year", "region_code", "region_name", "drug",
                     measure(F.col("text")).alias("percent_users")))
@@ -395,7 +395,7 @@ def deprivation_wales(grid: DataFrame) -> DataFrame:
 
 def lsoa_population(pop: DataFrame) -> DataFrame:
     """Population per LSOA and mid-year; 2011 is density times area."""
-    year = F.regexp_extract(F.col("sheet"), r"Mid-([0-9]{4})", 1).cast("int")
+    year = F.regexp_extract(F.col("sheet"), r"Mid-([0-9]{4})", 1).try_cast("int")
     return pop.select(
         year.alias("year"), F.col("code").alias("lsoa_code"), F.trim(F.col("name")).alias("lsoa_name"),
         F.col("area_sq_km").alias("area_km2"), F.col("people_per_sq_km").alias("density"),
