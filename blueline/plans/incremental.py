@@ -20,9 +20,13 @@ CONFORMED_COLUMNS = ("source", "year", "month", "lsoa_code", "force_code", "crim
 
 
 def write_fact(conformed: DataFrame, dims: dict, path: str) -> None:
-    """Write a fact table (partitioned by year and month) for stored conformed incidents."""
+    """Create a fact table (partitioned by year and month) for stored conformed incidents.
+
+    The path must not exist yet; an existing fact is changed only month by
+    month through :func:`upsert_fact_month`.
+    """
     fact = resolve_fact_keys(number_incidents(conformed), dims)
-    fact.write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    fact.write.mode("errorifexists").partitionBy("year", "month").parquet(path)
 
 
 def upsert_fact_month(spark: SparkSession, fact_path: str, incidents: DataFrame, dims: dict,
