@@ -117,7 +117,7 @@ def left_enrich(spine: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str
 
 
 def dense_grid(axes: Sequence[DataFrame]) -> DataFrame:
-    """Every combination of the distinct values of small reference axes.
+    """Every combination of the distinct values of small lookup axes.
 
     Each later axis is folded into a one-row array and exploded, so no join
     pairs two large inputs.
