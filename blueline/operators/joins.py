@@ -21,7 +21,7 @@ def keep_substring_matches(df: DataFrame, label: Column, names: DataFrame, name_
                            exceptions: Sequence[str] = ()) -> DataFrame:
     """Keep rows whose label is a substring of any official name, or is an exception.
 
-    ``names`` is a small reference list (official names), so the theta
+    ``names`` is a small lookup list (official names), so the theta
     semi-join runs as a broadcast nested loop over it.
     """
     lab = F.lower(F.trim(label))

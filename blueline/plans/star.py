@@ -26,7 +26,7 @@ from blueline.plans.sheets import resolve_force
 def expand_grid(df: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """Pair every row of ``df`` with every distinct value of ``values[column]``.
 
-    ``values`` must be a small reference list (calendar years, category
+    ``values`` must be a small lookup list (calendar years, category
     names): it is folded into one array in a one-row table, so the pairing
     is a broadcast of one row followed by an explode, never a join of two
     large inputs.
