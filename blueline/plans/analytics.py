@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blueline.plans import vocabulary as V
-from blueline.plans.star import RANK_COLUMNS, expand_grid
+from blueline.operators.relational import dense_grid
+from blueline.plans.star import RANK_COLUMNS
 
 LEVELS = ("lsoa", "force", "region")
 
@@ -161,9 +162,8 @@ def monthly_crime_series(cells: DataFrame, dates: DataFrame, forces: DataFrame,
     (y0, m0), (y1, m1) = V.INCIDENT_FIRST_MONTH, V.INCIDENT_LAST_MONTH
     ym = F.col("year") * 12 + F.col("month")
     months = dates.filter(ym.between(y0 * 12 + m0, y1 * 12 + m1)).select("year", "month")
-    grid = expand_grid(forces.select(F.col("area_code").alias("force_code")).distinct(),
-                       crime.select("crime_type"), "crime_type")
-    grid = grid.join(F.broadcast(months), how="inner")
+    grid = dense_grid([forces.select(F.col("area_code").alias("force_code")),
+                       crime.select("crime_type"), months])
     counts = cells.groupBy("year", "month", "force_code", "crime_type").agg(F.sum("n").alias("incidents"))
     j = grid.join(counts, [grid["year"] == counts["year"], grid["month"] == counts["month"],
                            grid["force_code"] == counts["force_code"],
@@ -199,8 +199,7 @@ def crime_trend_change(cells: DataFrame, fact: DataFrame, dates: DataFrame, geo:
     span = (fact.select("date_id").join(dates.select(F.col("id").alias("date_id"), "year"), "date_id")
             .agg(F.min("year").alias("y0"), F.max("year").alias("y1")))
     years = span.select(F.explode(F.sequence("y0", "y1")).alias("year"))
-    grid = expand_grid(geo.select("force_code").distinct(), crime.select("crime_type"), "crime_type")
-    grid = grid.join(F.broadcast(years), how="inner")
+    grid = dense_grid([geo.select("force_code"), crime.select("crime_type"), years])
     counts = cells.groupBy("force_code", "year", "crime_type").agg(F.sum("n").alias("incidents"))
     j = grid.join(counts, [grid["force_code"] == counts["force_code"], grid["year"] == counts["year"],
                            grid["crime_type"].eqNullSafe(counts["crime_type"])], "left")
@@ -329,15 +328,17 @@ def outcome_lag(street: DataFrame, outcomes: DataFrame, outcome_map: DataFrame)
         F.avg(lag).alias("mean_lag_months")))
 
 
-def street_outcome_merge(street: DataFrame, outcomes: DataFrame) -> DataFrame:
+def merge_latest_outcomes(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each street row's last outcome replaced by its crime's latest update.
 
     Latest is by (year, month), then the greatest outcome text; a max over
-    one struct, so applying the same updates twice gives the same table.
+    one struct, so applying the same updates twice gives the same table
+    and an older update never wins.  All street columns are kept, plus
+    ``outcome_year`` and ``outcome_month`` of the applied update.
     """
     latest = (outcomes.filter(F.col("crime_id").isNotNull()).groupBy("crime_id")
               .agg(F.max(F.struct("year", "month", "outcome_type")).alias("u")))
-    cols = ["crime_id", "year", "month", "force_label", "lsoa_code", "crime_type"]
+    cols = [c for c in street.columns if c != "last_outcome"]
     # Rows without a crime ID cannot match; they bypass the join instead of
     # meeting in the single shuffle partition that NULL keys hash to.
     keyed = street.filter(F.col("crime_id").isNotNull()).join(latest, "crime_id", "left")
@@ -347,7 +348,7 @@ def street_outcome_merge(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     unkeyed = street.filter(F.col("crime_id").isNull()).select(
         *cols, "last_outcome", F.lit(None).cast("int").alias("outcome_year"),
         F.lit(None).cast("int").alias("outcome_month"))
-    return merged.unionByName(unkeyed)
+    return merged.unionByName(unkeyed).select(*street.columns, "outcome_year", "outcome_month")
 
 
 def crime_by_deprivation_decile(cells: DataFrame, geo: DataFrame, population: DataFrame) -> DataFrame:

@@ -49,23 +49,33 @@ def upsert_fact_month(spark: SparkSession, fact_path: str, incidents: DataFrame,
     return spark.read.parquet(fact_path)
 
 
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """One committed version of a versioned table (columns of all versions merged)."""
+    t = spark.read.option("mergeSchema", "true").parquet(path)
+    return t.filter(F.col("version") == version).drop("version")
+
+
 def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
     """The highest committed version of a versioned table, or None."""
     try:
-        t = spark.read.parquet(path)
+        t = spark.read.option("mergeSchema", "true").parquet(path)
     except Exception:
         return None
     top = t.agg(F.max("version")).first()[0]
     return t.filter(F.col("version") == top).drop("version")
 
 
-def commit_version(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next version of a versioned table and return it."""
+def commit_version(spark: SparkSession, df: DataFrame, path: str) -> int:
+    """Write ``df`` as the next version of a versioned table; return its number.
+
+    Earlier versions stay untouched; the new one becomes visible when its
+    job commits.
+    """
     try:
-        top = spark.read.parquet(path).agg(F.max("version")).first()[0]
+        top = spark.read.option("mergeSchema", "true").parquet(path).agg(F.max("version")).first()[0]
     except Exception:
         top = None
     nxt = 1 if top is None else top + 1
     (df.withColumn("version", F.lit(nxt)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
-    return latest_version(spark, path)
+    return nxt

@@ -25,6 +25,7 @@ from blueline.plans import locate as L
 from blueline.plans import sheets as S
 from blueline.plans import star as D
 from blueline.plans import vocabulary as V
+from blueline.plans.incremental import commit_version, read_version
 from blueline.session import Warehouse
 from blueline.sources.tables import read_table
 
@@ -76,7 +77,20 @@ class Pipeline:
     # -- feeds ---------------------------------------------------------------
 
     def clean_street(self) -> DataFrame:
-        return self._stage("street", lambda: C.clean_street(self.raw("street_records")))
+        """Clean street rows: version 1 of the stored, versioned street table.
+
+        Later merges (outcome updates) commit further versions of the same
+        table; the cleansed rows stay readable as version 1.
+        """
+        with self._key_lock("street"):
+            if "street" not in self._done:
+                path = self.street_table_path()
+                commit_version(self.spark, C.clean_street(self.raw("street_records")), path)
+                self._done["street"] = read_version(self.spark, path, 1)
+            return self._done["street"]
+
+    def street_table_path(self) -> str:
+        return self.warehouse.path("clean", "street")
 
     def clean_stop_search(self) -> DataFrame:
         return self._stage("stop_search", lambda: C.clean_stop_search(self.raw("search_records")))

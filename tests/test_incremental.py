@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from blueline.plans import star as D
-from blueline.plans.incremental import commit_version, latest_version, upsert_fact_month, write_fact
+from blueline.plans.incremental import commit_version, latest_version, read_version, upsert_fact_month, write_fact
 
 COLS = ("source string, year int, month int, lsoa_code string, force_code string, crime_type string, "
         "outcome_flag int, search_type string, gender string, age_range string, legislation string")
@@ -49,12 +49,26 @@ def test_month_upsert_replaces_only_its_month_and_is_idempotent(spark):
     assert [r for r in first if r[-1] == 5] == may
 
 
-def test_versions_keep_the_latest_commit(spark):
+def test_versions_keep_every_commit(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     assert latest_version(spark, path) is None
     a = spark.createDataFrame([(1, "a")], "k int, v string")
-    commit_version(spark, a, path)
-    b = spark.createDataFrame([(1, "b"), (2, "c")], "k int, v string")
-    out = commit_version(spark, b, path)
-    assert sorted(tuple(r) for r in out.collect()) == [(1, "b"), (2, "c")]
-    assert sorted(tuple(r) for r in commit_version(spark, b, path).collect()) == [(1, "b"), (2, "c")]
+    assert commit_version(spark, a, path) == 1
+    b = spark.createDataFrame([(1, "b", 7), (2, "c", None)], "k int, v string, extra int")
+    assert commit_version(spark, b, path) == 2
+    assert sorted(tuple(r) for r in latest_version(spark, path).collect()) == [(1, "b", 7), (2, "c", None)]
+    assert [tuple(r) for r in read_version(spark, path, 1).collect()] == [(1, "a", None)]
+
+
+def test_street_merge_in_place_is_idempotent(spark):
+    from blueline.plans import jobs
+    from blueline.plans.pipeline import new_run
+    from tests.conftest import data_dir
+    src = data_dir("sf0.001")
+    p = new_run(spark, src)
+    first = sorted(map(tuple, jobs.street_outcome_merge(spark, src).collect()), key=str)
+    second = sorted(map(tuple, jobs.street_outcome_merge(spark, src).collect()), key=str)
+    assert first == second
+    stored = spark.read.option("mergeSchema", "true").parquet(p.street_table_path())
+    assert sorted(r[0] for r in stored.select("version").distinct().collect()) == [1, 2, 3]
+    assert p.clean_street().count() == len(first)
