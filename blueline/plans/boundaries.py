@@ -10,13 +10,21 @@ from blueline.operators.keys import add_surrogate_key
 
 
 def _boundary_table(df: DataFrame, wkt: str, code: str, name: str, digits: int) -> DataFrame:
-    polys = clean_polygons(parse_wkt(F.col(wkt)))
-    shaped = (df.select(F.col(name).alias("area_name"), F.col(code).alias("area_code"),
-                        polys.alias("polygons"))
-              .withColumn("area_km2", F.round(ellipsoid_area_km2(F.col("polygons")), digits))
-              .withColumn("bbox", bbox(F.col("polygons"))))
-    keyed = add_surrogate_key(shaped, ["area_code"])
-    return keyed.select("id", "area_name", "area_code", "area_km2", "polygons", "bbox")
+    """Key the text rows by code, then parse, clean, orient and measure them.
+
+    Keys are assigned before parsing, so the sort behind them moves text,
+    not nested polygon arrays.  The geometry work is CPU-heavy per row on a
+    table bounded by the geography, so it is spread over the cluster's
+    default parallelism rather than left in the few partitions a small
+    text table coalesces into.
+    """
+    keyed = add_surrogate_key(df.select(F.col(name).alias("area_name"), F.col(code).alias("area_code"),
+                                        F.col(wkt).alias("__wkt")), ["area_code"])
+    keyed = keyed.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    shaped = keyed.withColumn("polygons", clean_polygons(parse_wkt(F.col("__wkt"))))
+    return shaped.select("id", "area_name", "area_code",
+                         F.round(ellipsoid_area_km2(F.col("polygons")), digits).alias("area_km2"),
+                         "polygons", bbox(F.col("polygons")).alias("bbox"))
 
 
 def force_boundaries(force_shapes: DataFrame) -> DataFrame:

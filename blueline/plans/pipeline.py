@@ -43,7 +43,6 @@ class Pipeline:
         self._scalars: dict[str, float] = {}
         self._lock = threading.Lock()
         self._stage_locks: dict[str, threading.Lock] = {}
-        self._inputs_warm = False
         self._fact_checked = False
 
     # -- plumbing ----------------------------------------------------------
@@ -133,6 +132,7 @@ class Pipeline:
 
     def locate_stop_search(self) -> DataFrame:
         def build():
+            self.warm([self.force_index, self.lsoa_index, self.clean_stop_search])
             fi, fc = self.force_index()
             li, lc = self.lsoa_index()
             return L.locate_stop_search(self.clean_stop_search(), fi, fc, li, lc)
@@ -182,14 +182,36 @@ class Pipeline:
     # -- model -----------------------------------------------------------------
 
     def area_hierarchy(self) -> DataFrame:
-        self.warm_inputs()
-        return self._stage("area_hierarchy", lambda: D.area_hierarchy(
-            self.raw("lsoa_lookup"), self.locate_street(), self.sheet("firearm_dealers"),
-            self.sheet("drug_seizures")), "geo")
+        def build():
+            self.warm([self.locate_street, lambda: self.sheet("firearm_dealers"),
+                       lambda: self.sheet("drug_seizures")])
+            return D.area_hierarchy(self.raw("lsoa_lookup"), self.locate_street(), self.sheet("firearm_dealers"),
+                                    self.sheet("drug_seizures"))
+        return self._stage("area_hierarchy", build, "geo")
+
+    def _dim_inputs(self, name: str) -> list:
+        """Stages a dimension reads, so they can be built side by side first."""
+        def sh(*names):
+            return [(lambda n=n: self.sheet(n)) for n in names]
+
+        def dm(*names):
+            return [(lambda n=n: self.dim(n)) for n in names]
+        return {
+            "dim_geo": [self.area_hierarchy, self.lsoa_boundaries, self.force_boundaries]
+            + sh("deprivation_england", "deprivation_wales"),
+            "dim_population": sh("lsoa_population"),
+            "dim_search_details": [self.clean_stop_search],
+            "dim_yearly_force": dm("dim_date", "dim_geo")
+            + sh("firearm_certificates", "shotgun_certificates", "firearm_dealers", "firearm_offences_by_area",
+                 "knife_offences_by_area", "taser_use", "drug_seizures"),
+            "dim_yearly_region": dm("dim_date", "dim_geo")
+            + sh("drug_survey_wide", "drug_deaths", "drug_admissions_wide"),
+            "dim_yearly_nation": dm("dim_date")
+            + sh("firearm_offences_by_injury", "firearm_offences_by_location", "firearm_offences_by_type",
+                 "knife_offences_by_type", "knife_offences_by_age", "knife_offences_by_outcome"),
+        }.get(name, [])
 
     def dim(self, name: str) -> DataFrame:
-        if name in ("dim_geo", "dim_yearly_force", "dim_yearly_region", "dim_yearly_nation"):
-            self.warm_inputs()
         builders = {
             "dim_geo": lambda: D.dim_geo(self.area_hierarchy(), self.lsoa_boundaries(), self.force_boundaries(),
                                          self.sheet("deprivation_england"), self.sheet("deprivation_wales")),
@@ -211,7 +233,13 @@ class Pipeline:
                 self.sheet("knife_offences_by_type"), self.sheet("knife_offences_by_age"),
                 self.sheet("knife_offences_by_outcome")),
         }
-        return self._stage(name, builders[name], "model")
+        inputs = self._dim_inputs(name)
+
+        def build():
+            if inputs:
+                self.warm(inputs)
+            return builders[name]()
+        return self._stage(name, build, "model")
 
     DIMENSIONS = ("dim_geo", "dim_population", "dim_date", "dim_yearly_force", "dim_yearly_region",
                   "dim_yearly_nation", "dim_search_details", "dim_crime_outcome")
@@ -220,9 +248,11 @@ class Pipeline:
         return {n: self.dim(n) for n in self.DIMENSIONS}
 
     def conform_incidents(self) -> DataFrame:
-        return self._stage("conformed_incidents", lambda: D.conform_incidents(
-            self.locate_street(), self.locate_stop_search(), self.raw("crime_type_map"),
-            self.raw("outcome_map")), "model")
+        def build():
+            self.warm([self.locate_street, self.locate_stop_search])
+            return D.conform_incidents(self.locate_street(), self.locate_stop_search(),
+                                       self.raw("crime_type_map"), self.raw("outcome_map"))
+        return self._stage("conformed_incidents", build, "model")
 
     SHEETS = ("firearm_certificates", "shotgun_certificates", "firearm_dealers", "certificates_by_gender",
               "certificates_by_age", "firearm_offences_by_injury", "firearm_offences_by_location",
@@ -231,18 +261,13 @@ class Pipeline:
               "drug_deaths", "drug_seizures", "drug_seizure_snapshot", "drug_admissions_wide",
               "drug_survey_wide", "deprivation_england", "deprivation_wales", "lsoa_population")
 
-    def warm_inputs(self) -> None:
-        """Build the located feeds and every reshaped sheet, concurrently."""
-        if not self._inputs_warm:
-            self.warm([self.force_index, self.lsoa_index, self.clean_street, self.clean_stop_search]
-                      + [(lambda n=n: self.sheet(n)) for n in self.SHEETS])
-            self.warm([self.locate_street, self.locate_stop_search, self.clean_outcomes])
-            self._inputs_warm = True
-
     def warm_model(self) -> None:
-        """Build every stage the fact needs, independent ones concurrently."""
-        self.warm_inputs()
-        self.warm([(lambda n=n: self.dim(n)) for n in self.DIMENSIONS] + [self.conform_incidents])
+        """Build every stage the fact needs; each starts as soon as its own inputs are stored."""
+        self.warm([self.lsoa_index, self.force_index, self.clean_street, self.clean_stop_search]
+                  + [(lambda n=n: self.sheet(n)) for n in self.SHEETS]
+                  + [self.locate_street, self.locate_stop_search, self.clean_outcomes, self.area_hierarchy]
+                  + [(lambda n=n: self.dim(n)) for n in self.DIMENSIONS] + [self.conform_incidents],
+                  workers=16)
 
     def fact_incidents(self) -> DataFrame:
         """The fact, stored partitioned by year and month (month replaced as a unit).
