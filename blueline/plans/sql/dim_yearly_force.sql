@@ -401,7 +401,7 @@ WITH forces AS (SELECT lower(trim(pfa16nm)) AS fkey, min(pfa16nm) AS force_name,
 ), hdr AS (SELECT unnest([{'i': 2, 't': f2}, {'i': 3, 't': f3}, {'i': 4, 't': f4}, {'i': 5, 't': f5}, {'i': 6, 't': f6}, {'i': 7, 't': f7}, {'i': 8, 't': f8}, {'i': 9, 't': f9}, {'i': 10, 't': f10}, {'i': 11, 't': f11}]) AS h FROM sheet_grid WHERE sheet_id = 'taser_half_years' AND row_no = 1),
 half AS (
     SELECT label, TRY_CAST(regexp_extract(trim(hdr.h.t), '([0-9]{2})$', 1) AS INTEGER) + 2000 AS year,
-           sum(CAST(trunc(CASE WHEN regexp_full_match(trim(half_rows.c.t), '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(trim(half_rows.c.t) AS DOUBLE) END) AS BIGINT)) AS v
+           CAST(sum(CAST(trunc(CASE WHEN regexp_full_match(trim(half_rows.c.t), '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(trim(half_rows.c.t) AS DOUBLE) END) AS BIGINT)) AS BIGINT) AS v
     FROM half_rows JOIN hdr ON half_rows.c.i = hdr.h.i
     WHERE CAST(trunc(CASE WHEN regexp_full_match(trim(half_rows.c.t), '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(trim(half_rows.c.t) AS DOUBLE) END) AS BIGINT) IS NOT NULL
     GROUP BY 1, 2

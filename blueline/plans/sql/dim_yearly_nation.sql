@@ -8,10 +8,10 @@ cellv AS (
     SELECT label, TRY_CAST(regexp_extract(hdr.h.t, 'Mar ''([0-9]{2})', 1) AS INTEGER) + 2000 AS year, CAST(trunc(CASE WHEN regexp_full_match(trim(rows.c.t), '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(trim(rows.c.t) AS DOUBLE) END) AS BIGINT) AS v FROM rows JOIN hdr ON rows.c.i = hdr.h.i
 ), agg AS (
     SELECT year,
-           sum(CASE WHEN label = 'Fatal injury4' THEN v END) AS "fatal",
-           sum(CASE WHEN label = 'Serious injury5' THEN v END) AS "serious",
-           sum(CASE WHEN label = 'Slight injury' THEN v END) AS "lesser",
-           sum(CASE WHEN label = 'No injury' THEN v END) AS "no_injury",
+           CAST(sum(CASE WHEN label = 'Fatal injury4' THEN v END) AS BIGINT) AS "fatal",
+           CAST(sum(CASE WHEN label = 'Serious injury5' THEN v END) AS BIGINT) AS "serious",
+           CAST(sum(CASE WHEN label = 'Slight injury' THEN v END) AS BIGINT) AS "lesser",
+           CAST(sum(CASE WHEN label = 'No injury' THEN v END) AS BIGINT) AS "no_injury",
            bool_or(v IS NOT NULL) AS any_number
     FROM cellv WHERE year IS NOT NULL GROUP BY year
 )
@@ -24,14 +24,14 @@ cellv AS (
     SELECT label, TRY_CAST(regexp_extract(hdr.h.t, 'Mar ''([0-9]{2})', 1) AS INTEGER) + 2000 AS year, CAST(trunc(CASE WHEN regexp_full_match(trim(rows.c.t), '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(trim(rows.c.t) AS DOUBLE) END) AS BIGINT) AS v FROM rows JOIN hdr ON rows.c.i = hdr.h.i
 ), agg AS (
     SELECT year,
-           sum(CASE WHEN label = 'Shop, stall etc.' THEN v END) AS "shop",
-           sum(CASE WHEN label = 'Garage, service station' THEN v END) AS "garage",
-           sum(CASE WHEN label = 'Post Office' THEN v END) AS "post_office",
-           sum(CASE WHEN label = 'Residential2' THEN v END) AS "residential",
-           sum(CASE WHEN label = 'Public highway' THEN v END) AS "road",
-           sum(CASE WHEN label = 'Other premises or open space' THEN v END) AS "other",
-           sum(CASE WHEN label = 'Bank' THEN v END) AS "b1",
-           sum(CASE WHEN label = 'Building society' THEN v END) AS "b2",
+           CAST(sum(CASE WHEN label = 'Shop, stall etc.' THEN v END) AS BIGINT) AS "shop",
+           CAST(sum(CASE WHEN label = 'Garage, service station' THEN v END) AS BIGINT) AS "garage",
+           CAST(sum(CASE WHEN label = 'Post Office' THEN v END) AS BIGINT) AS "post_office",
+           CAST(sum(CASE WHEN label = 'Residential2' THEN v END) AS BIGINT) AS "residential",
+           CAST(sum(CASE WHEN label = 'Public highway' THEN v END) AS BIGINT) AS "road",
+           CAST(sum(CASE WHEN label = 'Other premises or open space' THEN v END) AS BIGINT) AS "other",
+           CAST(sum(CASE WHEN label = 'Bank' THEN v END) AS BIGINT) AS "b1",
+           CAST(sum(CASE WHEN label = 'Building society' THEN v END) AS BIGINT) AS "b2",
            bool_or(v IS NOT NULL) AS any_number
     FROM cellv WHERE year IS NOT NULL GROUP BY year
 )
@@ -44,17 +44,17 @@ cellv AS (
     SELECT label, TRY_CAST(regexp_extract(hdr.h.t, 'Mar ''([0-9]{2})', 1) AS INTEGER) + 2000 AS year, CAST(trunc(CASE WHEN regexp_full_match(trim(rows.c.t), '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(trim(rows.c.t) AS DOUBLE) END) AS BIGINT) AS v FROM rows JOIN hdr ON rows.c.i = hdr.h.i
 ), agg AS (
     SELECT year,
-           sum(CASE WHEN label = 'Homicide3' THEN v END) AS "homicide",
-           sum(CASE WHEN label = 'Other' THEN v END) AS "other_violence",
-           sum(CASE WHEN label = 'Robbery' THEN v END) AS "robbery",
-           sum(CASE WHEN label = 'Burglary' THEN v END) AS "burglary",
-           sum(CASE WHEN label = 'Criminal damage' THEN v END) AS "criminal_damage",
-           sum(CASE WHEN label = 'Public fear, alarm or distress' THEN v END) AS "public_fear",
-           sum(CASE WHEN label = 'Possession of weapons' THEN v END) AS "possession",
-           sum(CASE WHEN label = 'Other firearm offences' THEN v END) AS "other",
-           sum(CASE WHEN label = 'Attempted murder and other most serious violence' THEN v END) AS "am1",
-           sum(CASE WHEN label = 'Attempted murder and GBH with intent offences4' THEN v END) AS "am2",
-           sum(CASE WHEN label = 'Attempted murder, assault with intent to cause serious harm and endangering life4' THEN v END) AS "am3",
+           CAST(sum(CASE WHEN label = 'Homicide3' THEN v END) AS BIGINT) AS "homicide",
+           CAST(sum(CASE WHEN label = 'Other' THEN v END) AS BIGINT) AS "other_violence",
+           CAST(sum(CASE WHEN label = 'Robbery' THEN v END) AS BIGINT) AS "robbery",
+           CAST(sum(CASE WHEN label = 'Burglary' THEN v END) AS BIGINT) AS "burglary",
+           CAST(sum(CASE WHEN label = 'Criminal damage' THEN v END) AS BIGINT) AS "criminal_damage",
+           CAST(sum(CASE WHEN label = 'Public fear, alarm or distress' THEN v END) AS BIGINT) AS "public_fear",
+           CAST(sum(CASE WHEN label = 'Possession of weapons' THEN v END) AS BIGINT) AS "possession",
+           CAST(sum(CASE WHEN label = 'Other firearm offences' THEN v END) AS BIGINT) AS "other",
+           CAST(sum(CASE WHEN label = 'Attempted murder and other most serious violence' THEN v END) AS BIGINT) AS "am1",
+           CAST(sum(CASE WHEN label = 'Attempted murder and GBH with intent offences4' THEN v END) AS BIGINT) AS "am2",
+           CAST(sum(CASE WHEN label = 'Attempted murder, assault with intent to cause serious harm and endangering life4' THEN v END) AS BIGINT) AS "am3",
            bool_or(v IS NOT NULL) AS any_number
     FROM cellv WHERE year IS NOT NULL GROUP BY year
 )

@@ -6,10 +6,10 @@ cellv AS (
     SELECT label, TRY_CAST(regexp_extract(hdr.h.t, 'Mar ''([0-9]{2})', 1) AS INTEGER) + 2000 AS year, CAST(trunc(CASE WHEN regexp_full_match(trim(rows.c.t), '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(trim(rows.c.t) AS DOUBLE) END) AS BIGINT) AS v FROM rows JOIN hdr ON rows.c.i = hdr.h.i
 ), agg AS (
     SELECT year,
-           sum(CASE WHEN label = 'Fatal injury4' THEN v END) AS "fatal",
-           sum(CASE WHEN label = 'Serious injury5' THEN v END) AS "serious",
-           sum(CASE WHEN label = 'Slight injury' THEN v END) AS "lesser",
-           sum(CASE WHEN label = 'No injury' THEN v END) AS "no_injury",
+           CAST(sum(CASE WHEN label = 'Fatal injury4' THEN v END) AS BIGINT) AS "fatal",
+           CAST(sum(CASE WHEN label = 'Serious injury5' THEN v END) AS BIGINT) AS "serious",
+           CAST(sum(CASE WHEN label = 'Slight injury' THEN v END) AS BIGINT) AS "lesser",
+           CAST(sum(CASE WHEN label = 'No injury' THEN v END) AS BIGINT) AS "no_injury",
            bool_or(v IS NOT NULL) AS any_number
     FROM cellv WHERE year IS NOT NULL GROUP BY year
 )

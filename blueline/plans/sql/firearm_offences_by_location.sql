@@ -6,14 +6,14 @@ cellv AS (
     SELECT label, TRY_CAST(regexp_extract(hdr.h.t, 'Mar ''([0-9]{2})', 1) AS INTEGER) + 2000 AS year, CAST(trunc(CASE WHEN regexp_full_match(trim(rows.c.t), '([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(trim(rows.c.t) AS DOUBLE) END) AS BIGINT) AS v FROM rows JOIN hdr ON rows.c.i = hdr.h.i
 ), agg AS (
     SELECT year,
-           sum(CASE WHEN label = 'Shop, stall etc.' THEN v END) AS "shop",
-           sum(CASE WHEN label = 'Garage, service station' THEN v END) AS "garage",
-           sum(CASE WHEN label = 'Post Office' THEN v END) AS "post_office",
-           sum(CASE WHEN label = 'Residential2' THEN v END) AS "residential",
-           sum(CASE WHEN label = 'Public highway' THEN v END) AS "road",
-           sum(CASE WHEN label = 'Other premises or open space' THEN v END) AS "other",
-           sum(CASE WHEN label = 'Bank' THEN v END) AS "b1",
-           sum(CASE WHEN label = 'Building society' THEN v END) AS "b2",
+           CAST(sum(CASE WHEN label = 'Shop, stall etc.' THEN v END) AS BIGINT) AS "shop",
+           CAST(sum(CASE WHEN label = 'Garage, service station' THEN v END) AS BIGINT) AS "garage",
+           CAST(sum(CASE WHEN label = 'Post Office' THEN v END) AS BIGINT) AS "post_office",
+           CAST(sum(CASE WHEN label = 'Residential2' THEN v END) AS BIGINT) AS "residential",
+           CAST(sum(CASE WHEN label = 'Public highway' THEN v END) AS BIGINT) AS "road",
+           CAST(sum(CASE WHEN label = 'Other premises or open space' THEN v END) AS BIGINT) AS "other",
+           CAST(sum(CASE WHEN label = 'Bank' THEN v END) AS BIGINT) AS "b1",
+           CAST(sum(CASE WHEN label = 'Building society' THEN v END) AS BIGINT) AS "b2",
            bool_or(v IS NOT NULL) AS any_number
     FROM cellv WHERE year IS NOT NULL GROUP BY year
 )
