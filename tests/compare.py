@@ -50,3 +50,25 @@ def same_bag(a_rows, b_rows) -> tuple[bool, str]:
     only_a = list((a - b).elements())[:5]
     only_b = list((b - a).elements())[:5]
     return False, f"spark-only {only_a}\nsql-only {only_b}\nsizes {sum(a.values())} vs {sum(b.values())}"
+
+
+SPARK_TO_DUCKDB = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR",
+                   "boolean": "BOOLEAN", "timestamp_ntz": "TIMESTAMP"}
+
+
+def duckdb_types(source_dir: str, sql: str) -> dict[str, str]:
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    body = "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+    return {r[0]: r[1] for r in con.execute(f"DESCRIBE ({body})").fetchall()}
+
+
+def type_mismatches(schema, types: dict[str, str]) -> list[str]:
+    out = []
+    for f in schema.fields:
+        st = f.dataType.simpleString()
+        want = SPARK_TO_DUCKDB.get(st, st.split("<")[0].upper())
+        if not types.get(f.name, "").startswith(want):
+            out.append(f"{f.name}: {st} vs {types.get(f.name)}")
+    return out

@@ -4,7 +4,7 @@ import pytest
 
 from blueline.plans import jobs
 from blueline.plans.oracles import oracle_queries
-from tests.compare import duckdb_rows, same_bag, spark_rows
+from tests.compare import duckdb_rows, duckdb_types, same_bag, spark_rows, type_mismatches
 from tests.conftest import data_dir
 
 ORACLES = oracle_queries()
@@ -14,8 +14,10 @@ ORACLES = oracle_queries()
 @pytest.mark.parametrize("name", sorted(ORACLES))
 def test_query_matches_sql(spark, name, scale):
     source = data_dir(scale)
-    cols, rows = spark_rows(getattr(jobs, name)(spark, source))
+    df = getattr(jobs, name)(spark, source)
+    cols, rows = spark_rows(df)
     sql_cols, sql_rows = duckdb_rows(source, ORACLES[name])
     assert cols == sql_cols
+    assert type_mismatches(df.schema, duckdb_types(source, ORACLES[name])) == []
     ok, why = same_bag(rows, sql_rows)
     assert ok, why
