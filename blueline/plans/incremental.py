@@ -65,17 +65,19 @@ def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
     return t.filter(F.col("version") == top).drop("version")
 
 
-def commit_version(spark: SparkSession, df: DataFrame, path: str) -> int:
+def commit_version(spark: SparkSession, df: DataFrame, path: str, version: int | None = None) -> int:
     """Write ``df`` as the next version of a versioned table; return its number.
 
     Earlier versions stay untouched; the new one becomes visible when its
-    job commits.
+    job commits.  A caller that knows the number (``version=1`` for a table
+    it is creating) skips looking up the current one.
     """
-    try:
-        top = spark.read.option("mergeSchema", "true").parquet(path).agg(F.max("version")).first()[0]
-    except Exception:
-        top = None
-    nxt = 1 if top is None else top + 1
-    (df.withColumn("version", F.lit(nxt)).write.mode("overwrite")
+    if version is None:
+        try:
+            top = spark.read.option("mergeSchema", "true").parquet(path).agg(F.max("version")).first()[0]
+        except Exception:
+            top = None
+        version = 1 if top is None else top + 1
+    (df.withColumn("version", F.lit(version)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
-    return nxt
+    return version

@@ -84,7 +84,7 @@ class Pipeline:
         with self._key_lock("street"):
             if "street" not in self._done:
                 path = self.street_table_path()
-                commit_version(self.spark, C.clean_street(self.raw("street_records")), path)
+                commit_version(self.spark, C.clean_street(self.raw("street_records")), path, version=1)
                 self._done["street"] = read_version(self.spark, path, 1)
             return self._done["street"]
 
