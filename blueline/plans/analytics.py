@@ -272,24 +272,29 @@ def approx_lsoa_crime_quantiles(rates: DataFrame, year: int = 2016, accuracy: in
 def crime_deprivation_regression(rates: DataFrame, geo: DataFrame, year: int = 2016) -> DataFrame:
     """Least-squares fit of crime rate on an intercept and the eight ranks, per domain.
 
-    The cross-product sums X'X and X'y are one distributed aggregate per
-    domain; only that 9x9 system per domain is solved, in a grouped pandas
-    step, so incident or LSOA rows never gather in one place.
+    Two distributed aggregates per domain: the means, then the cross-product
+    sums of mean-centred values (X'X and X'y without the intercept column),
+    which keeps the normal equations well-conditioned for ranks in the tens
+    of thousands.  Only that 8x8 system per domain is solved, in a grouped
+    pandas step, so LSOA rows never gather in one place.  The intercept is
+    the mean rate minus the slopes times the mean ranks.
     """
     r = (rates.filter((F.col("year") == year) & F.col("rate").isNotNull())
          .join(geo.select("lsoa_code", *RANK_COLUMNS), "lsoa_code"))
     for c in RANK_COLUMNS:
         r = r.filter(F.col(c).isNotNull())
-    xs = [F.lit(1.0)] + [F.col(c).cast("double") for c in RANK_COLUMNS]
-    y = F.col("rate")
+    names = list(RANK_COLUMNS) + ["rate"]
+    r = r.select("domain", *[F.col(c).cast("double").alias(c) for c in names])
+    means = r.groupBy("domain").agg(*[F.avg(c).alias("m_" + c) for c in names])
+    c = r.join(means, "domain").select("domain", *[(F.col(n) - F.col("m_" + n)).alias(n) for n in names])
+    k = len(RANK_COLUMNS)
     sums = []
-    for i, xi in enumerate(xs):
-        for j in range(i, len(xs)):
-            sums.append(F.sum(xi * xs[j]).alias(f"xx_{i}_{j}"))
-        sums.append(F.sum(xi * y).alias(f"xy_{i}"))
-    agg = r.groupBy("domain").agg(*sums)
+    for i in range(k):
+        for j in range(i, k):
+            sums.append(F.sum(F.col(RANK_COLUMNS[i]) * F.col(RANK_COLUMNS[j])).alias(f"xx_{i}_{j}"))
+        sums.append(F.sum(F.col(RANK_COLUMNS[i]) * F.col("rate")).alias(f"xy_{i}"))
+    agg = c.groupBy("domain").agg(*sums).join(means, "domain")
     terms = ["intercept"] + list(RANK_COLUMNS)
-    k = len(terms)
 
     def solve(pdf):
         import numpy as np
@@ -302,8 +307,10 @@ def crime_deprivation_regression(rates: DataFrame, geo: DataFrame, year: int = 2
                 b[i] = row[f"xy_{i}"]
                 for j in range(i, k):
                     a[i, j] = a[j, i] = row[f"xx_{i}_{j}"]
-            coef = np.linalg.lstsq(a, b, rcond=None)[0]
-            out += [(row["domain"], t, float(c)) for t, c in zip(terms, coef)]
+            slopes = np.linalg.lstsq(a, b, rcond=None)[0]
+            mx = np.array([row["m_" + n] for n in RANK_COLUMNS])
+            intercept = row["m_rate"] - float(slopes @ mx)
+            out += [(row["domain"], t, float(v)) for t, v in zip(terms, [intercept, *slopes])]
         return pd.DataFrame(out, columns=["domain", "term", "coefficient"])
 
     schema = T.StructType([T.StructField("domain", T.StringType()), T.StructField("term", T.StringType()),
