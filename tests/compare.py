@@ -64,11 +64,20 @@ def duckdb_types(source_dir: str, sql: str) -> dict[str, str]:
     return {r[0]: r[1] for r in con.execute(f"DESCRIBE ({body})").fetchall()}
 
 
+def duckdb_type_name(dt) -> str:
+    """The DuckDB spelling of a Spark data type (nested types included)."""
+    from pyspark.sql import types as T
+    if isinstance(dt, T.ArrayType):
+        return duckdb_type_name(dt.elementType) + "[]"
+    if isinstance(dt, T.StructType):
+        return "STRUCT(" + ", ".join(f"{f.name} {duckdb_type_name(f.dataType)}" for f in dt.fields) + ")"
+    return SPARK_TO_DUCKDB.get(dt.simpleString(), dt.simpleString().upper())
+
+
 def type_mismatches(schema, types: dict[str, str]) -> list[str]:
     out = []
     for f in schema.fields:
-        st = f.dataType.simpleString()
-        want = SPARK_TO_DUCKDB.get(st, st.split("<")[0].upper())
-        if not types.get(f.name, "").startswith(want):
-            out.append(f"{f.name}: {st} vs {types.get(f.name)}")
+        want = duckdb_type_name(f.dataType)
+        if types.get(f.name) != want:
+            out.append(f"{f.name}: {want} vs {types.get(f.name)}")
     return out
