@@ -379,3 +379,23 @@ def crime_by_deprivation_decile(cells: DataFrame, geo: DataFrame, population: Da
     j = inc.join(res, ["domain", "imd_decile", "year"], "left")
     return j.select("domain", "imd_decile", "year", "crime_type", "incidents", "residents",
                     _safe_div(F.col("incidents") * 1000, F.col("residents")).alias("incidents_per_1000"))
+
+
+def force_month_profile(cells: DataFrame, yearly_force: DataFrame) -> DataFrame:
+    """Monthly incidents per force beside that force-year's enforcement and licensing measures.
+
+    Incidents are aggregated to force and month first, then the yearly
+    force row is attached by (force, year), so yearly measures are never
+    multiplied by incident counts.  Months of force-years without a yearly
+    row keep NULL measures.
+    """
+    monthly = cells.groupBy("force_code", "year", "month").agg(
+        F.sum("n").alias("incidents"),
+        F.sum(F.when(F.col("crime_type") == "Drugs", F.col("n")).otherwise(0)).alias("drug_incidents"),
+        F.sum(F.when(F.col("crime_type").isin("Weapons", "Violence & sexual crime"), F.col("n"))
+              .otherwise(0)).alias("weapon_violence_incidents"))
+    yf = yearly_force.select("force_code", "year", "drug_seizures", "taser_uses", "firearm_offences",
+                             "licensed_firearms")
+    return monthly.join(yf, ["force_code", "year"], "left").select(
+        "force_code", "year", "month", "incidents", "drug_incidents", "weapon_violence_incidents",
+        "drug_seizures", "taser_uses", "firearm_offences", "licensed_firearms")

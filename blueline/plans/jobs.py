@@ -354,3 +354,9 @@ def crime_by_deprivation_decile(spark: SparkSession, source_dir: str) -> DataFra
     """Incidents per IMD decile within England and within Wales, per year and crime type."""
     p = _p(spark, source_dir)
     return A.crime_by_deprivation_decile(p.cells(), p.dim("dim_geo"), p.dim("dim_population"))
+
+
+def force_month_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly incidents per force with the force-year's seizure, taser, firearm and licensing figures."""
+    p = _p(spark, source_dir)
+    return A.force_month_profile(p.cells(), p.dim("dim_yearly_force"))
