@@ -8,15 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Join condition where NULL matches NULL on every key pair."""
-    cond = None
-    for lk, rk in pairs:
-        c = left[lk].eqNullSafe(right[rk])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def keep_substring_matches(df: DataFrame, label: Column, names: DataFrame, name_col: str,
                            exceptions: Sequence[str] = ()) -> DataFrame:
     """Keep rows whose label is a substring of any official name, or is an exception.

@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blueline.functions.periods import (
-    quarter_label_quarter, quarter_label_year, year_after_slash, year_ending_march,
-    year_last_two_digits)
-from blueline.functions.text import canonical_label, measure, measure_int, measure_long
+    half_year_to_year, quarter_label_quarter, quarter_label_year, year_after_slash, year_ending_march)
+from blueline.functions.text import canonical_label, clean_text, measure, measure_int, measure_long, slice_text
 from blueline.operators.ordered import carry_section_header, fill_down
 from blueline.functions.measures import coalesce_series, combine_measures
 from blueline.operators.relational import (
-    delete_where, drop_total_rows, head_rows, keep_known_keys, min_by_group, partition_min)
+    delete_where, drop_total_rows, head_rows, inner_join, keep_known_keys, min_by_group, partition_min,
+    with_constants)
 from blueline.operators.reshape import pivot_by_labels, unpivot_cells
 from blueline.plans import vocabulary as V
 
@@ -236,11 +236,11 @@ def knife_offences_by_area(grid: DataFrame) -> DataFrame:
 def taser_use(grid: DataFrame, forces: DataFrame) -> DataFrame:
     """Taser uses per force and year from half-year (2009-2013) and annual sheets."""
     cols = list(range(2, 12))
-    label = F.trim(f(1))
+    label = clean_text(f(1))
     half_rows = data_rows(grid, "taser_half_years").filter(label.isNotNull() & (label != "Total"))
     half = cells(half_rows.withColumn("label", label), ["label"], cols)
     hdr = headers(grid, "taser_half_years", cols).select(
-        "col_idx", year_last_two_digits(F.col("header")).alias("year"))
+        "col_idx", half_year_to_year(F.col("header")).alias("year"))
     half = (half.join(F.broadcast(hdr), "col_idx")
             .withColumn("v", measure_long(F.col("text"))).filter(F.col("v").isNotNull())
             .groupBy("label", "year").agg(F.sum("v").alias("v")))
@@ -291,9 +291,8 @@ def drug_seizure_snapshot(grid: DataFrame, forces: DataFrame) -> DataFrame:
     long = cells(rows, ["force_code", "force_name"], cols)
     hdr = headers(grid, "seizure_snapshot", cols).select(
         "col_idx", F.when(F.col("col_idx") == 25, F.lit("Unknown")).otherwise(F.col("header")).alias("drug"))
-    return (long.join(F.broadcast(hdr), "col_idx")
-            .select(F.lit(2017).alias("year"), "force_code", "force_name", "drug",
-                    measure_int(F.col("text")).alias("seizures")))
+    tagged = with_constants(long.join(F.broadcast(hdr), "col_idx"), {"year": 2017})
+    return tagged.select("year", "force_code", "force_name", "drug", measure_int(F.col("text")).alias("seizures"))
 
 
 def _regions(lookup: DataFrame) -> DataFrame:
@@ -321,7 +320,7 @@ def drug_admissions(grid: DataFrame, lookup: DataFrame) -> DataFrame:
     mental = _admissions_sheet(grid, "admissions_mental", regions, "mental_admissions")
     poison = _admissions_sheet(grid, "admissions_poisoning", regions, "poisoning_admissions")
     names = regions.groupBy("region_code").agg(F.min("region_name").alias("region_name"))
-    return (mental.join(poison, ["year", "region_code", "gender"]).join(names, "region_code")
+    return (inner_join(inner_join(mental, poison, ["year", "region_code", "gender"]), names, ["region_code"])
             .select("year", "region_code", "region_name", "gender", "mental_admissions",
                     "poisoning_admissions"))
 
@@ -388,7 +387,7 @@ def deprivation_england(dep: DataFrame) -> DataFrame:
 def deprivation_wales(grid: DataFrame) -> DataFrame:
     """Welsh ranks: code cut from the label column, nine ranks (Community Safety is crime)."""
     rows = data_rows(grid, "deprivation_wales").filter(f(1).isNotNull())
-    code = F.left(F.trim(f(1)), F.lit(9))
+    code = slice_text(F.trim(f(1)), 1, 9)
     return (rows.withColumn("lsoa_code", code).filter(F.col("lsoa_code").startswith("W01"))
             .select("lsoa_code", *[measure_int(f(2 + i)).alias(n) for i, n in enumerate(WALES_RANKS)]))
 

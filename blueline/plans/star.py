@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blueline.functions.measures import combine_measures
-from blueline.functions.periods import season_of_month
+from blueline.functions.periods import calendar_parts
 from blueline.functions.text import norm_key
 from blueline.operators.keys import add_row_ids, add_surrogate_key
-from blueline.operators.relational import keep_known_keys, left_enrich, min_by_group
+from blueline.operators.relational import distinct_rows, keep_known_keys, left_enrich, min_by_group
 from blueline.plans import vocabulary as V
+from blueline.sources.tables import literal_table
 from blueline.plans.sheets import resolve_force
 
 
@@ -109,8 +110,8 @@ def dim_date(spark: SparkSession, start: date = V.CALENDAR_START, as_of: date =
         last = date(as_of.year - (as_of.month == 1), (as_of.month - 2) % 12 + 1, 1)
     months = spark.range(1).select(F.explode(F.sequence(
         F.lit(start), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("d"))
-    rows = months.select(F.year("d").alias("year"), F.quarter("d").alias("quarter"),
-                         season_of_month(F.month("d")).alias("season"), F.month("d").alias("month"))
+    parts = calendar_parts("d")
+    rows = months.select(*[parts[k].alias(k) for k in ("year", "quarter", "season", "month")])
     return add_surrogate_key(rows, ["year", "month"]).select("id", "year", "quarter", "season", "month")
 
 
@@ -118,7 +119,7 @@ def dim_crime_outcome(spark: SparkSession) -> DataFrame:
     """Every target crime type (NULL included) times outcome flag 0 and 1."""
     rows = [(i * len(V.OUTCOME_FLAGS) + j + 1, t, flag)
             for i, t in enumerate(V.TARGET_CRIME_TYPES) for j, flag in enumerate(V.OUTCOME_FLAGS)]
-    return spark.createDataFrame(rows, "id long, crime_type string, outcome_flag int")
+    return literal_table(spark, rows, "id long, crime_type string, outcome_flag int")
 
 
 DETAIL_COLUMNS = ("search_type", "gender", "age_range", "legislation")
@@ -128,7 +129,7 @@ def dim_search_details(spark: SparkSession, searches: DataFrame) -> DataFrame:
     """Distinct search details plus exactly one all-NULL member; NULLs sort first."""
     none = spark.createDataFrame([(None, None, None, None)],
                                  ", ".join(f"{c} string" for c in DETAIL_COLUMNS))
-    rows = searches.select(*DETAIL_COLUMNS).unionByName(none).distinct()
+    rows = distinct_rows(searches.select(*DETAIL_COLUMNS).unionByName(none))
     return add_surrogate_key(rows, [F.col(c).asc_nulls_first() for c in DETAIL_COLUMNS])
 
 

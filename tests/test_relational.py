@@ -96,3 +96,20 @@ def test_substring_semi_join_with_exceptions(spark):
     names = spark.createDataFrame([("North Wales",), ("South Wales",)], "n string")
     kept = keep_substring_matches(labels, F.col("l"), names, "n", exceptions=["Gwent"])
     assert rows(kept) == [("Gwent",), ("Wales",)]
+
+
+def test_projection_casts_and_sinks(spark):
+    import tempfile
+    df = spark.createDataFrame([("1", "x", "2.5"), ("bad", None, None)], "a string, b string, c string")
+    renamed = R.select_rename(df, {"b": "label", "a": "n"})
+    assert renamed.columns == ["label", "n"]
+    assert R.select_rename(df, {"b": "label"}, keep_rest=True).columns == ["label", "a", "c"]
+    cast = R.cast_columns(df, {"a": "int", "c": "double"}, strict=False)
+    assert sorted(tuple(r) for r in cast.collect() if r["a"] is not None) == [(1, "x", 2.5)]
+    assert rows(R.with_constants(df.select("b"), {"year": 2017}).filter("b is not null")) == [("x", 2017)]
+    assert R.filter_rows(df, F.col("b").isNotNull()).count() == 1
+    assert [r["a"] for r in R.sort_rows(df, ["a"]).collect()] == ["1", "bad"]
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    R.append_table(df, path)
+    R.append_table(df, path)
+    assert spark.read.parquet(path).count() == 4
