@@ -29,6 +29,7 @@ def test_unquoted_split_then_repair_recovers_the_row(spark):
 
 
 def test_street_scope_and_location_filters(spark):
+    # Made-up street rows for the test.
     base = ["x", "2017-03", "F", "F", "-1.0", "52.0", "On or near A", "E01", "N", None, "o", None, "s"]
     rows = []
     for ct in ["Burglary", None, "Drugs", " vehicle CRIME ", "Weapons"]:
@@ -44,6 +45,7 @@ def test_street_scope_and_location_filters(spark):
 
 
 def test_outcomes_repair_and_street_filter(spark):
+    # Made-up outcome updates and street rows for the test.
     cols = ", ".join(f"{c} string" for c in OUTCOMES.names) + ", source_file string"
     raw = spark.createDataFrame([
         ("c1", "2017-04", "F", "F", "-1", "52", '"A', 'B"', "E01", "Town 001A,Offender fined", "s"),
@@ -75,6 +77,7 @@ def test_search_cleaning(spark):
 
 
 def test_archive_overlap_keeps_smallest_archive_and_repeats(spark):
+    # Made-up street rows in two archives for the test.
     row = ("x", "2015-08", "F", "F", "-1", "52", "A", "E01", "N", "Drugs", "o", None)
     df = street(spark, [row + ("2015-08/2015-08/a-street.csv",), row + ("2015-08/2015-08/a-street.csv",),
                         row + ("2018-07/2015-08/a-street.csv",), row + ("2018-07/2016-01/b-street.csv",)])
@@ -100,6 +103,7 @@ def test_search_details_has_one_all_null_member(spark):
 
 
 def test_identical_incidents_stay_separate_fact_rows(spark):
+    # Made-up conformed incidents and dimension rows for the test.
     conformed = spark.createDataFrame(
         [("street", 2017, 5, "E01", "F1", "Drugs", 1, None, None, None, None)] * 2,
         "source string, year int, month int, lsoa_code string, force_code string, crime_type string, "

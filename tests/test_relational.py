@@ -49,6 +49,7 @@ def test_map_via_lookup_reports_drops(spark):
 
 
 def test_alias_join_and_known_keys(spark):
+    # Made-up area names and keys for the test.
     left = spark.createDataFrame([("Northumberland",), ("London,  City of",), ("Kent",)], "n string")
     right = spark.createDataFrame([("Northumbria", 1), ("City of London", 2)], "name string, id int")
     out = R.alias_join(left, right, "n", "name",
@@ -58,6 +59,7 @@ def test_alias_join_and_known_keys(spark):
 
 
 def test_windows_and_groups(spark):
+    # Made-up area figures for the test.
     df = spark.createDataFrame([("West Midlands", 2017, 900), ("West Midlands", 2017, 600), ("Kent", 2017, 5)],
                                "area string, year int, v int")
     assert rows(R.partition_min(df, ["area", "year"], "v"), "v") == [(5,), (600,), (600,)]
