@@ -57,22 +57,27 @@ def enforce_feed_widths(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- boundaries and locating -------------------------------------------------
 
 def force_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Force boundaries: cleaned, oriented polygons with key, box and area in km² (stored)."""
     return _p(spark, source_dir).force_boundaries()
 
 
 def lsoa_boundaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """LSOA boundaries, one row per code, cleaned and oriented, with key, box and area (stored)."""
     return _p(spark, source_dir).lsoa_boundaries()
 
 
 def locate_street(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean street incidents with the force whose boundary contains the point (stored)."""
     return _p(spark, source_dir).locate_street()
 
 
 def locate_stop_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stop and searches with the force and the LSOA whose boundaries contain the point (stored)."""
     return _p(spark, source_dir).locate_stop_search()
 
 
 def point_lsoa_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per force, located street rows inside, outside or without the polygon of their own LSOA."""
     p = _p(spark, source_dir)
     return L.point_lsoa_agreement(p.locate_street(), p.lsoa_boundaries())
 
@@ -117,6 +122,7 @@ canonical_force_names = _sheet_job("canonical_force_names")
 # --- model --------------------------------------------------------------------
 
 def area_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """LSOA to force to region, from the lookup, located crimes, dealers and seizures (stored)."""
     return _p(spark, source_dir).area_hierarchy()
 
 
@@ -137,6 +143,7 @@ dim_yearly_nation = _dim_job("dim_yearly_nation")
 
 
 def conform_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Located street and search incidents with one shared crime type and outcome flag (stored)."""
     return _p(spark, source_dir).conform_incidents()
 
 
@@ -146,6 +153,7 @@ def fact_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmapped_categories_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crime types, search objects and outcomes the maps do not cover, with the rows each drops."""
     p = _p(spark, source_dir)
     return D.unmapped_categories(p.locate_street(), p.locate_stop_search(), p.raw("crime_type_map"),
                                  p.raw("outcome_map"))
@@ -176,6 +184,7 @@ def supplementary_force_tables(spark: SparkSession, source_dir: str) -> DataFram
 # --- checks ------------------------------------------------------------------
 
 def check_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL or repeated primary keys in the eight dimensions (empty when correct)."""
     p = _p(spark, source_dir)
     return union_all([check_unique(df, "id", name) for name, df in p.dims().items()])
 
@@ -222,89 +231,108 @@ def hierarchy_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- analysis ----------------------------------------------------------------
 
 def crime_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents per LSOA, force and region, year and target crime type."""
     return _p(spark, source_dir).crime_by_area()
 
 
 def crime_hotspots(spark: SparkSession, source_dir: str, min_rate: float = 50.0) -> DataFrame:
+    """Areas whose incidents per 1,000 residents exceed ``min_rate``, per level and year."""
     p = _p(spark, source_dir)
     return A.crime_hotspots(p.crime_by_area(), p.dim("dim_geo"), p.dim("dim_population"), min_rate)
 
 
 def crime_rate_per_thousand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents per 1,000 residents for each LSOA and population year."""
     return _p(spark, source_dir).crime_rate_per_thousand()
 
 
 def deprivation_vs_crime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlation of each deprivation rank with LSOA incident counts, per domain."""
     p = _p(spark, source_dir)
     return A.deprivation_vs_crime(p.fact_incidents(), p.dim("dim_geo"))
 
 
 def taser_vs_weapon_crime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per force, correlation of yearly taser uses with weapon and violent incidents."""
     p = _p(spark, source_dir)
     return A.taser_vs_weapon_crime(p.fact_incidents(), p.dim("dim_crime_outcome"), p.dim("dim_yearly_force"))
 
 
 def seizures_vs_drug_harm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per region and year, seizures against drug deaths and admissions per estimated drug user."""
     p = _p(spark, source_dir)
     return A.seizures_vs_drug_harm(p.dim("dim_geo"), p.dim("dim_population"), p.dim("dim_yearly_force"),
                                    p.dim("dim_yearly_region"))
 
 
 def legal_vs_illegal_firearms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, correlation and slope of firearm offences on licensed firearms across forces."""
     return A.legal_vs_illegal_firearms(_p(spark, source_dir).dim("dim_yearly_force"))
 
 
 def monthly_crime_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense monthly incident counts per force and target crime type, zeros included."""
     p = _p(spark, source_dir)
     return A.monthly_crime_series(p.cells(), p.dim("dim_date"), p.force_boundaries(), p.dim("dim_crime_outcome"))
 
 
 def outcome_rate_by_force(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of incidents with a positive outcome per force, year and crime type."""
     return A.outcome_rate_by_force(_p(spark, source_dir).cells())
 
 
 def search_outcome_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Positive-outcome share of located searches per force, year, object, age range and gender."""
     p = _p(spark, source_dir)
     return A.search_outcome_rates(p.locate_stop_search(), p.raw("outcome_map"))
 
 
 def top_lsoas_by_force(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten LSOAs with most incidents in each force and year."""
     return A.top_lsoas_by_force(_p(spark, source_dir).cells())
 
 
 def seasonal_crime_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incidents per region, season and crime type with the share of the region."""
     return A.seasonal_crime_profile(_p(spark, source_dir).cells())
 
 
 def searches_vs_street_crime(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stop and searches against located street incidents per force and month."""
     p = _p(spark, source_dir)
     return A.searches_vs_street_crime(p.locate_street(), p.locate_stop_search())
 
 
 def crime_trend_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-on-year change of incidents per force and crime type."""
     p = _p(spark, source_dir)
     return A.crime_trend_change(p.cells(), p.fact_incidents(), p.dim("dim_date"), p.dim("dim_geo"),
                                 p.dim("dim_crime_outcome"))
 
 
 def search_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Located searches per force, year, gender and age range with the force-year share."""
     return A.search_demographics(_p(spark, source_dir).locate_stop_search())
 
 
 def approx_distinct_crimes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct crime IDs per force label and year (sketch based)."""
     return A.approx_distinct_crimes(_p(spark, source_dir).raw("street_records"))
 
 
 def approx_lsoa_crime_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate deciles of 2016 LSOA crime rates per domain."""
     return A.approx_lsoa_crime_quantiles(_p(spark, source_dir).crime_rate_per_thousand())
 
 
 def crime_deprivation_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares fit of 2016 crime rates on the eight deprivation ranks, per domain."""
     p = _p(spark, source_dir)
     return A.crime_deprivation_regression(p.crime_rate_per_thousand(), p.dim("dim_geo"))
 
 
 def outcome_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Crimes, crimes reaching a positive outcome and mean months to it, per force label, type and year."""
     p = _p(spark, source_dir)
     return A.outcome_lag(p.clean_street(), p.clean_outcomes(), p.raw("outcome_map"))
 
