@@ -36,7 +36,9 @@ def main(argv=None) -> None:
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
     if args.command == "list":
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:32s} {doc[0] if doc else ''}")
         return
     spark = SparkSession.builder.appName("blueline").getOrCreate()
     if args.command == "build":
