@@ -21,7 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blueline.sources.feeds import Feed, read_csv_tree, rejected, truncate_lenient
+from blueline.sources.feeds import Feed, read_csv_tree, rejected, relative_path, truncate_lenient
 
 
 def list_feed_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
@@ -30,7 +30,6 @@ def list_feed_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     The binary-file source lists the tree in parallel; file contents are
     not read because the content column is not selected.
     """
-    from blueline.sources.feeds import relative_path
     return (spark.read.format("binaryFile")
             .option("recursiveFileLookup", True).option("pathGlobFilter", feed.glob)
             .load(root)
