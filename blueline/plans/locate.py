@@ -33,20 +33,25 @@ def locate_stop_search(searches: DataFrame, force_index: DataFrame, force_cell:
 def point_lsoa_agreement(located: DataFrame, lsoas: DataFrame) -> DataFrame:
     """Per force: located street rows inside, outside or without their file's LSOA polygon.
 
-    A keyed left join on ``lsoa_code`` (one boundary row per code, so no
-    fan-out) followed by the containment test on that one polygon.
+    Incidents are first counted per (force, LSOA code, point): published
+    points are snapped to a limited set of map points, so this map-side
+    aggregate shrinks the rows before the keyed left join on ``lsoa_code``
+    (one boundary row per code, so no fan-out) and the containment test
+    runs once per distinct point.  Rows without an LSOA code have no
+    polygon by definition and skip the join.
     """
+    pts = (located.groupBy("force_code", "lsoa_code", "longitude", "latitude")
+           .agg(F.count(F.lit(1)).alias("n")))
     polys = lsoas.select(F.col("lsoa_code").alias("__code"), F.col("polygons").alias("__polys"))
-    keyed = located.filter(F.col("lsoa_code").isNotNull())
+    keyed = pts.filter(F.col("lsoa_code").isNotNull())
     j = keyed.join(polys, keyed["lsoa_code"] == polys["__code"], "left")
     status = (F.when(F.col("__polys").isNull(), "no_polygon")
               .when(polygons_contain(F.col("__polys"), "longitude", "latitude"), "inside")
               .otherwise("outside"))
-    # Rows without an LSOA code have no polygon by definition and skip the join.
-    s = j.select("force_code", status.alias("status")).unionByName(
-        located.filter(F.col("lsoa_code").isNull()).select("force_code", F.lit("no_polygon").alias("status")))
+    s = j.select("force_code", "n", status.alias("status")).unionByName(
+        pts.filter(F.col("lsoa_code").isNull()).select("force_code", "n", F.lit("no_polygon").alias("status")))
     return (s.groupBy("force_code").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("status") == "inside", 1)).alias("inside"),
-        F.count(F.when(F.col("status") == "outside", 1)).alias("outside"),
-        F.count(F.when(F.col("status") == "no_polygon", 1)).alias("no_polygon")))
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("status") == "inside", F.col("n")).otherwise(0)).alias("inside"),
+        F.sum(F.when(F.col("status") == "outside", F.col("n")).otherwise(0)).alias("outside"),
+        F.sum(F.when(F.col("status") == "no_polygon", F.col("n")).otherwise(0)).alias("no_polygon")))
