@@ -332,12 +332,18 @@ _PIPELINES: dict[tuple[str, str], Pipeline] = {}
 _GUARD = threading.Lock()
 
 
+def calendar_as_of(spark: SparkSession) -> date:
+    """The calendar's "now": ``spark.blueline.calendarAsOf`` (YYYY-MM-DD) or the default."""
+    text = spark.conf.get("spark.blueline.calendarAsOf", None)
+    return date.fromisoformat(text) if text else V.DEFAULT_AS_OF
+
+
 def pipeline_for(spark: SparkSession, source_dir: str) -> Pipeline:
     """The pipeline of this session and source folder, created on first use."""
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     with _GUARD:
         if key not in _PIPELINES:
-            _PIPELINES[key] = Pipeline(spark, source_dir)
+            _PIPELINES[key] = Pipeline(spark, source_dir, as_of=calendar_as_of(spark))
         return _PIPELINES[key]
 
 
@@ -345,5 +351,5 @@ def new_run(spark: SparkSession, source_dir: str) -> Pipeline:
     """Start a fresh run (new run folder) for a source folder whose tables changed."""
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
     with _GUARD:
-        _PIPELINES[key] = Pipeline(spark, source_dir)
+        _PIPELINES[key] = Pipeline(spark, source_dir, as_of=calendar_as_of(spark))
         return _PIPELINES[key]

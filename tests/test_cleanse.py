@@ -123,3 +123,13 @@ def test_identical_incidents_stay_separate_fact_rows(spark):
     assert sorted(r["id"] for r in fact) == [1, 2]
     assert all(r["population_id"] is None and r["yearly_nation_id"] is None for r in fact)
     assert all(r["details_id"] == 1 and r["geo_id"] == 1 and r["yearly_force_id"] == 1 for r in fact)
+
+
+def test_calendar_as_of_comes_from_the_session(spark):
+    from blueline.plans.pipeline import calendar_as_of
+    spark.conf.set("spark.blueline.calendarAsOf", "2018-08-01")
+    try:
+        assert calendar_as_of(spark) == datetime.date(2018, 8, 1)
+    finally:
+        spark.conf.unset("spark.blueline.calendarAsOf")
+    assert calendar_as_of(spark) == datetime.date(2018, 10, 15)
