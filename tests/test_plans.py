@@ -42,3 +42,12 @@ def test_cleansing_does_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, C.clean_street(raw).drop("point").collect()), key=str)
     b = sorted(map(tuple, C.clean_street(raw.repartition(7, F.col("month"))).drop("point").collect()), key=str)
     assert a == b
+
+
+def test_street_scan_is_pruned_and_filtered(spark):
+    raw = Pipeline(spark, data_dir("sf0.001")).raw("street_records")
+    plan = C.clean_street(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "IsNotNull(longitude)" in plan
+    # Columns the job never uses are not read from the files.
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "reported_by" not in scan and "location" not in scan
