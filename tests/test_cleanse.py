@@ -133,3 +133,10 @@ def test_calendar_as_of_comes_from_the_session(spark):
     finally:
         spark.conf.unset("spark.blueline.calendarAsOf")
     assert calendar_as_of(spark) == datetime.date(2018, 10, 15)
+
+
+def test_calendar_stops_before_a_month_starting_on_the_as_of_date(spark):
+    dates = D.dim_date(spark, datetime.date(2005, 1, 1), datetime.date(2018, 1, 1))
+    last = dates.orderBy(F.col("id").desc()).first()
+    assert (last["year"], last["month"], last["season"]) == (2017, 12, "Winter")
+    assert dates.count() == 13 * 12
