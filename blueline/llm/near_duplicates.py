@@ -119,20 +119,8 @@ def _linked(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, pe
             .where(100 * shared >= percent * union).select("a", "b"))
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Group texts that are linked by a Jaccard similarity of ``percent`` / 100 or more.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
-    one row per input row: ``doc_id``, ``n_shingles`` (distinct shingles of
-    ``words`` words) and ``component_id``, the smallest ``doc_id`` reachable
-    over links.  Missing, empty and blank texts have no shingles and stay
-    alone.  A row without ``doc_id`` takes part and can connect others.
-
-    Equal sets are one node from the start, so exact copies cost nothing
-    further.  Each segment's members are first compared with its smallest
-    member only; pairs are formed only between members that this leaves in
-    different groups, so a large group of copies never becomes all its pairs.
-    """
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles`` and ``root``, equal for all rows of a group; missing without shingles."""
     source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sketches = stored(source.mapInArrow(
         _sketches(words, percent),
@@ -164,9 +152,44 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     more = _linked(stored(across.join(near, ["a", "b"], "left_anti")), texts, nodes, words, percent)
     roots = connected_components(stored(links.union(more)))
 
-    filled = sketches.where("node IS NOT NULL").select("doc_id", "n_shingles", "node")
-    grouped = stored(filled.join(roots, "node", "left")
-                     .select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root")))
+    filled = sketches.where("node IS NOT NULL").select("doc_id", "text_key", "n_shingles", "node")
+    alone = sketches.where("node IS NULL").select("doc_id", "text_key", "n_shingles", "node")
+    return stored(filled.join(roots, "node", "left")
+                  .select("doc_id", "text_key", "n_shingles", F.coalesce("root", "node").alias("root")).union(alone))
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Group texts that are linked by a Jaccard similarity of ``percent`` / 100 or more.
+
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns
+    one row per input row: ``doc_id``, ``n_shingles`` (distinct shingles of
+    ``words`` words) and ``component_id``, the smallest ``doc_id`` reachable
+    over links.  Missing, empty and blank texts have no shingles and stay
+    alone.  A row without ``doc_id`` takes part and can connect others.
+
+    Equal sets are one node from the start, so exact copies cost nothing
+    further.  Each segment's members are first compared with its smallest
+    member only; pairs are formed only between members that this leaves in
+    different groups, so a large group of copies never becomes all its pairs.
+    """
+    rows = _grouped(docs, words, percent)
+    grouped = rows.where("root IS NOT NULL")
     smallest = stored(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    alone = sketches.where("node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    alone = rows.where("root IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return grouped.join(smallest, "root").select("doc_id", "n_shingles", "component_id").union(alone)
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group of :func:`near_duplicate_groups`, with all its columns.
+
+    The smallest ``doc_id`` stays; rows without one stay only if their group
+    has no other.  Rows equal in ``doc_id`` and ``text`` count as one.
+    """
+    rows = _grouped(docs, words, percent)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("row_id"), "text_key")
+    first = rows.where("root IS NOT NULL").groupBy("root").agg(F.min(order).alias("first")).select("first.*")
+    kept = stored(first.union(rows.where("root IS NULL").select(order.alias("first")).select("first.*").distinct()))
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").isNull().alias("unnamed"),
+                        F.coalesce("doc_id", F.lit(0)).alias("row_id"), F.xxhash64("text").alias("text_key"))
+    keys = ["unnamed", "row_id", "text_key"]
+    return keyed.join(kept, keys, "left_semi").dropDuplicates(keys).select("row.*")

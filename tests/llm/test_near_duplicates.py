@@ -3,7 +3,7 @@ import random
 import pytest
 
 from blueline.llm.components import connected_components
-from blueline.llm.near_duplicates import near_duplicate_groups
+from blueline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 
 
 def shingles(text, words):
@@ -61,6 +61,17 @@ def test_empty_table_and_missing_ids(documents):
     assert sorted(row.component_id or -1 for row in rows) == [-1, 4, 4, 4]
 
 
+def test_one_document_of_each_group_stays(documents):
+    text = "one two three four five six seven"
+    docs = documents([text, text.upper(), "other text", None, "", text, "lonely words", "lonely words", "other text"],
+                     [3, 2, 5, 6, 7, None, None, None, 5])
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((row.doc_id or -1, row.text) for row in kept.where("text <> ''").collect()) == [
+        (-1, "lonely words"), (2, text.upper()), (5, "other text")]
+    assert kept.where("text IS NULL OR text = ''").count() == 2
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)]
     star = [(100, i) for i in range(101, 130)]
