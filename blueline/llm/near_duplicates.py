@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from blueline.llm.components import connected_components
 from blueline.llm.hashing import mix, signed, text_chunks
 from blueline.llm.shingles import shingle_sets
-from blueline.llm.storage import stored
+from blueline.llm.storage import likely_matches, stored
 
 #: 64-bit words of the sketch that every candidate pair is compared by.
 FOLD_WORDS = 8
@@ -108,8 +108,9 @@ def _close(percent: int) -> Column:
 
 def _linked(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets are similar enough."""
-    wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-              .join(nodes.select("node", "text_key"), "node"))
+    wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+                    .join(nodes.select("node", "text_key"), "node"))
+    texts = likely_matches(texts, wanted, "text_key").dropDuplicates(["text_key"])
     sets = stored(texts.join(wanted, "text_key").select("node", "text")
                   .mapInArrow(_sets(words), "node long, shingles array<long>"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -127,7 +128,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
         "doc_id long, text_key long, n_shingles long, node long, keys array<long>, fold array<long>"))
     nodes = stored(sketches.where("n_shingles > 0").select("node", "text_key", "n_shingles", "keys", "fold")
                    .dropDuplicates(["node"]))
-    texts = source.select("text_key", "text").dropDuplicates(["text_key"])
+    texts = source.select("text_key", "text")
     segments = nodes.select("node", F.explode("keys").alias("key"))
     shared = stored(segments.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("hub"))
                     .where("n > 1").select("key", "hub"))

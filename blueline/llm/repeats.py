@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blueline.llm.hashing import Substrings, mix, signed, text_chunks
-from blueline.llm.storage import stored
+from blueline.llm.storage import likely_matches, stored
 
 _LOW = np.uint64((1 << 32) - 1)
 _KEY = ["row_id", "text_key"]
@@ -117,7 +117,8 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
         (F.count("*") > 1).alias("many"), F.min(F.struct(*_KEY, "first", "count")).alias("at")))
     compared = (entries.select("at.row_id", "at.text_key", F.struct("core", "at.first", "at.count", "many").alias("x"))
                 .groupBy(*_KEY).agg(F.collect_list("x").alias("entries")))
-    suffixes = stored(docs.join(stored(compared), _KEY).select(*_KEY, "text", "entries").mapInArrow(
+    compared = stored(compared)
+    suffixes = stored(likely_matches(docs, compared, "text_key").join(compared, _KEY).select(*_KEY, "text", "entries").mapInArrow(
         _suffixes(length), "core long, suffix long, row_id long, text_key long, first long, many boolean"))
     repeated = stored(suffixes.groupBy("core", "suffix")
                       .agg(F.sum(F.when(F.col("many"), 2).otherwise(1)).alias("n"), F.min("many").alias("all_many"))
