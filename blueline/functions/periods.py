@@ -56,11 +56,11 @@ def to_minute(c) -> Column:
     """
     text = F.substring(as_column(c), 1, 19)
     pattern = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-    part = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 7)]
+    part = [F.regexp_extract(text, pattern, i).try_cast("int") for i in range(1, 7)]
     ok = text.rlike(pattern)
-    ts = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
-    rounded = F.date_format(ts + F.expr("INTERVAL 30 SECONDS"), "yyyy-MM-dd HH:mm")
-    return F.when(ok, F.to_timestamp_ntz(rounded, F.lit("yyyy-MM-dd HH:mm")))
+    valid = ok & F.try_make_timestamp_ntz(*part).isNotNull()
+    minute = F.try_make_timestamp_ntz(*part[:5], F.lit(0))
+    return F.when(valid & (part[5] >= 30), minute + F.expr("INTERVAL 1 MINUTE")).when(valid, minute)
 
 
 def season_of_month(month) -> Column:

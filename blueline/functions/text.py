@@ -38,9 +38,14 @@ def measure_long(c) -> Column:
     return measure(c).cast("long")
 
 
+def strip(c) -> Column:
+    """The text without surrounding white space of any kind: tabs, line breaks and no-break spaces too."""
+    return F.regexp_replace(as_column(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def norm_key(c) -> Column:
     """Comparison key that ignores case and surrounding white space."""
-    return F.lower(F.trim(as_column(c)))
+    return F.lower(strip(c))
 
 
 def nullif_empty(c) -> Column:
@@ -50,7 +55,7 @@ def nullif_empty(c) -> Column:
 
 def strip_footnote(c) -> Column:
     """Trim, then drop trailing groups of a space and digits (``Elsmere 3``)."""
-    return F.trim(F.regexp_replace(F.trim(as_column(c)), r"(\s+[0-9]+)+$", ""))
+    return strip(F.regexp_replace(strip(c), r"([\s\p{Z}]+[0-9]+)+$", ""))
 
 
 def canonical_label(c, aliases: Sequence[tuple[str, str]] = (),
@@ -94,11 +99,6 @@ def recode(c, groups: dict[str, Sequence[str]]) -> Column:
     return out
 
 
-def split_to_columns(c, delimiter: str, n: int) -> list[Column]:
-    """The first ``n`` parts of a string split on a literal delimiter; extra parts are discarded."""
-    return [F.split_part(as_column(c), F.lit(delimiter), F.lit(i + 1)) for i in range(n)]
-
-
 def slice_text(c, start: int, length: int | None = None) -> Column:
     """``SUBSTRING`` with 1-based start; the rest of the text when ``length`` is None."""
     c = as_column(c)

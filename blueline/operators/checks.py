@@ -18,20 +18,16 @@ def check_unique(df: DataFrame, key: str, label: str) -> DataFrame:
 def check_foreign_keys(child: DataFrame, parents: Mapping[str, DataFrame], parent_key: str = "id") -> DataFrame:
     """(key_column, key_value, rows) for every non-NULL key with no parent row.
 
-    Keys are first counted per value (map-side), so only distinct values
-    meet the parent keys in the anti-join.
+    One scan of ``child`` counts the values of all keys (map-side), so only
+    distinct values meet the parent keys in the anti-join.
     """
-    parts = []
-    for column, parent in parents.items():
-        counts = (child.filter(F.col(column).isNotNull()).groupBy(column)
-                  .agg(F.count(F.lit(1)).alias("rows")))
-        ids = parent.select(F.col(parent_key).alias(column)).distinct()
-        parts.append(counts.join(ids, column, "left_anti").select(
-            F.lit(column).alias("key_column"), F.col(column).cast("long").alias("key_value"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = F.array(*(F.struct(F.lit(column).alias("key_column"), F.col(column).cast("long").alias("key_value"))
+                     for column in parents))
+    counts = (child.select(F.explode(keys).alias("k")).select("k.*").filter("key_value IS NOT NULL")
+              .groupBy("key_column", "key_value").agg(F.count(F.lit(1)).alias("rows")))
+    known = union_all([parent.select(F.lit(column).alias("key_column"), F.col(parent_key).cast("long").alias("key_value"))
+                       for column, parent in parents.items()])
+    return counts.join(known, ["key_column", "key_value"], "left_anti")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -4,6 +4,10 @@ A global ``row_number()`` moves every row into one task.  Here the rows are
 range-partitioned and sorted by the key order, each partition numbers its
 own rows, and a tiny per-partition count table supplies the offsets.  The
 work stays parallel and only one number per partition meets in one place.
+
+The numbered rows are written once and read back before they are counted.
+Counts and rows then come from the same partitions; evaluating the sort a
+second time for the counts could divide the rows differently.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blueline.session import stored
+
 _PID, _LOCAL = "__pid", "__local"
 
 
@@ -38,7 +44,7 @@ def add_surrogate_key(df: DataFrame, order_by: Sequence[Column | str], name: str
     bounded by the partition count, not by the data.
     """
     ordered = df.orderBy(*order_by)
-    out = _number_partitions(_tag(ordered), name)
+    out = _number_partitions(stored(_tag(ordered)), name)
     cols = [name] + [c for c in df.columns]
     return out.select(*cols)
 

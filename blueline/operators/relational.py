@@ -17,36 +17,11 @@ from blueline.functions.text import norm_key
 
 # --- projections, filters and predicates ------------------------------------
 
-def select_rename(df: DataFrame, mapping: Mapping[str, str], keep_rest: bool = False) -> DataFrame:
-    """Keep (in mapping order) and rename columns; optionally pass the rest through."""
-    cols = [F.col(src).alias(dst) for src, dst in mapping.items()]
-    if keep_rest:
-        cols += [F.col(c) for c in df.columns if c not in mapping]
-    return df.select(*cols)
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = True) -> DataFrame:
-    """Cast columns; ``strict=False`` turns unreadable values into NULL instead of failing."""
-    out = []
-    for c in df.columns:
-        if c in types:
-            col = F.col(c).cast(types[c]) if strict else F.col(c).try_cast(types[c])
-            out.append(col.alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
-
-
 def with_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Tag every row with literal values (a year, a domain, a rank source)."""
     return df.withColumns({k: F.lit(v) for k, v in values.items()})
 
 
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Keep rows where the predicate is true (NULL counts as false)."""
-    return df.filter(predicate)
-
-
 def exclude_categories(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
     """Drop NULLs and the listed categories, comparing without case or surrounding spaces."""
     return df.filter(F.col(col).isNotNull() & ~norm_key(col).isin([v.lower().strip() for v in values]))
@@ -132,46 +107,6 @@ def dense_grid(axes: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join where NULL matches NULL on every key; right keys are dropped."""
-    r = right.select(*[F.col(k).alias("__r_" + k) for k in keys],
-                     *[F.col(c) for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r["__r_" + k])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*["__r_" + k for k in keys])
-
-
-def alias_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-               aliases: Mapping[str, str], how: str = "left") -> DataFrame:
-    """Join on a name or a known variant of it (variant -> canonical name).
-
-    Variants are mapped to the canonical name first, so the join stays a
-    hash equi-join on one key.
-    """
-    k = norm_key(left_key)
-    for variant, canonical in aliases.items():
-        k = F.when(k == variant.lower().strip(), F.lit(canonical.lower().strip())).otherwise(k)
-    return (left.withColumn("__ak", k)
-            .join(right.withColumn("__ak", norm_key(right_key)), "__ak", how).drop("__ak"))
-
-
-def map_via_lookup(df: DataFrame, col: str, mapping: DataFrame, src: str, dst: str,
-                   null_text: str = "NULL") -> tuple[DataFrame, DataFrame]:
-    """Inner join to a de-duplicated mapping in which ``null_text`` stands for NULL.
-
-    Returns (mapped rows with ``dst``, rows that found no mapping).
-    """
-    def nul(c):
-        return F.when(F.col(c) != null_text, F.col(c))
-    m = mapping.select(nul(src).alias("__src"), nul(dst).alias(dst)).distinct()
-    cond = df[col].eqNullSafe(m["__src"])
-    mapped = df.join(m, cond, "inner").drop("__src")
-    missed = df.join(m, cond, "left_anti")
-    return mapped, missed
-
-
 def keep_known_keys(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Semi-join: rows whose keys occur in the lookup; never multiplies rows."""
     return df.join(lookup.select(*keys), list(keys), "left_semi")
@@ -179,10 +114,6 @@ def keep_known_keys(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Da
 
 # --- aggregation, windows, sorts and sets ---------------------------------------
 
-def sum_by(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-
-
 def min_by_group(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.min(m).alias(m) for m in measures])
 
@@ -192,12 +123,6 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return (df.select(*columns) if columns else df).distinct()
 
 
-def one_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
-    """Keep the first row per key under an explicit order."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
-
-
 def partition_min(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Replace each value with its group minimum, keeping every row.
 
@@ -208,16 +133,6 @@ def partition_min(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return df.join(mins, list(keys), "left").withColumn(value, F.col("__min")).drop("__min").select(*df.columns)
 
 
-def delete_duplicates(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep one row of each group of identical rows (or identical ``columns``)."""
-    return df.dropDuplicates(list(columns)) if columns else df.dropDuplicates()
-
-
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Ascending sort for presentation (a range-partitioned global sort)."""
-    return df.orderBy(*keys)
-
-
 def head_rows(df: DataFrame, n: int, order_col: str = "row_no", first_row: int = 1) -> DataFrame:
     """The first ``n`` rows of a sheet from ``first_row``, by its explicit row number."""
     return df.filter(F.col(order_col).between(first_row, first_row + n - 1))
@@ -231,32 +146,4 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """Positional union without duplicates; names come from the first input."""
-    return union_all(*dfs).distinct()
-
-
-def union_by_name(*dfs: DataFrame) -> DataFrame:
-    """Union aligned by column name, padding missing columns with NULL."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
 # --- sources and sinks -------------------------------------------------------------
-
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a stored table, keeping NULLs and repeats."""
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
-def month_spine(spark, start, as_of) -> DataFrame:
-    """One row (``month_start``) per month from ``start`` while the month start is before ``as_of``."""
-    return (spark.range(1)
-            .select(F.explode(F.sequence(F.lit(start), F.lit(as_of).cast("date"),
-                                         F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-            .filter(F.col("month_start") < F.lit(as_of).cast("date")))

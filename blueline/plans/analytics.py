@@ -339,23 +339,25 @@ def merge_latest_outcomes(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each street row's last outcome replaced by its crime's latest update.
 
     Latest is by (year, month), then the greatest outcome text; a max over
-    one struct, so applying the same updates twice gives the same table
-    and an older update never wins.  All street columns are kept, plus
-    ``outcome_year`` and ``outcome_month`` of the applied update.
+    one struct, so applying the same updates twice gives the same table.
+    ``street`` may itself be a merged table: an update older than the one
+    it records in ``outcome_year`` and ``outcome_month`` never wins.  All
+    street columns are kept, plus those two.
     """
+    applied = ("outcome_year", "outcome_month")
+    if "outcome_year" not in street.columns:
+        street = street.withColumns({c: F.lit(None).cast("int") for c in applied})
     latest = (outcomes.filter(F.col("crime_id").isNotNull()).groupBy("crime_id")
               .agg(F.max(F.struct("year", "month", "outcome_type")).alias("u")))
-    cols = [c for c in street.columns if c != "last_outcome"]
+    cols = [c for c in street.columns if c not in ("last_outcome", *applied)]
     # Rows without a crime ID cannot match; they bypass the join instead of
     # meeting in the single shuffle partition that NULL keys hash to.
     keyed = street.filter(F.col("crime_id").isNotNull()).join(latest, "crime_id", "left")
-    has = F.col("u").isNotNull()
-    merged = keyed.select(*cols, F.when(has, F.col("u.outcome_type")).otherwise(F.col("last_outcome")).alias("last_outcome"),
-                          F.col("u.year").alias("outcome_year"), F.col("u.month").alias("outcome_month"))
-    unkeyed = street.filter(F.col("crime_id").isNull()).select(
-        *cols, "last_outcome", F.lit(None).cast("int").alias("outcome_year"),
-        F.lit(None).cast("int").alias("outcome_month"))
-    return merged.unionByName(unkeyed).select(*street.columns, "outcome_year", "outcome_month")
+    older = F.struct("u.year", "u.month", "u.outcome_type") < F.struct(*applied, "last_outcome")
+    has = F.col("u").isNotNull() & (F.col("outcome_year").isNull() | ~older)
+    new = lambda name, old: F.when(has, F.col(f"u.{name}")).otherwise(F.col(old)).alias(old)
+    merged = keyed.select(*cols, new("outcome_type", "last_outcome"), new("year", "outcome_year"), new("month", "outcome_month"))
+    return merged.unionByName(street.filter(F.col("crime_id").isNull())).select(*street.columns)
 
 
 def crime_by_deprivation_decile(cells: DataFrame, geo: DataFrame, population: DataFrame) -> DataFrame:

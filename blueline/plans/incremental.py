@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blueline.operators.keys import add_surrogate_key
 from blueline.plans.star import DETAIL_COLUMNS, number_incidents, resolve_fact_keys
+from blueline.sources.tables import read_if_present
 
 CONFORMED_COLUMNS = ("source", "year", "month", "lsoa_code", "force_code", "crime_type", "outcome_flag",
                      *DETAIL_COLUMNS)
@@ -57,9 +58,8 @@ def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame | None:
     """The highest committed version of a versioned table, or None."""
-    try:
-        t = spark.read.option("mergeSchema", "true").parquet(path)
-    except Exception:
+    t = read_if_present(spark, path, mergeSchema="true")
+    if t is None:
         return None
     top = t.agg(F.max("version")).first()[0]
     return t.filter(F.col("version") == top).drop("version")
@@ -73,11 +73,8 @@ def commit_version(spark: SparkSession, df: DataFrame, path: str, version: int |
     it is creating) skips looking up the current one.
     """
     if version is None:
-        try:
-            top = spark.read.option("mergeSchema", "true").parquet(path).agg(F.max("version")).first()[0]
-        except Exception:
-            top = None
-        version = 1 if top is None else top + 1
+        before = read_if_present(spark, path)
+        version = 1 if before is None else before.agg(F.max("version")).first()[0] + 1
     (df.withColumn("version", F.lit(version)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
     return version

@@ -15,7 +15,7 @@ from blueline.plans import analytics as A
 from blueline.plans import cleanse as C
 from blueline.plans import locate as L
 from blueline.plans import star as D
-from blueline.plans.incremental import commit_version, read_version
+from blueline.plans.incremental import commit_version, latest_version, read_version
 from blueline.plans.pipeline import pipeline_for
 from blueline.sources.feeds import OUTCOMES, SEARCH, STREET, width_violations
 
@@ -342,12 +342,12 @@ def street_outcome_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Every column of the stored rows is kept; ``last_outcome`` takes the
     latest update and ``outcome_year``/``outcome_month`` record it.  The
-    merge starts from the cleansed rows (version 1), so running it again
-    commits the same rows.
+    merge starts from the table's latest version, so updates of earlier
+    feeds stay, and running it again commits the same rows.
     """
     p = _p(spark, source_dir)
-    merged = A.merge_latest_outcomes(p.clean_street(), p.clean_outcomes())
-    path = p.street_table_path()
+    outcomes, path = p.clean_outcomes(), p.street_table_path()
+    merged = A.merge_latest_outcomes(latest_version(spark, path), outcomes)
     version = commit_version(spark, merged, path)
     return read_version(spark, path, version).select(
         "crime_id", "year", "month", "force_label", "lsoa_code", "crime_type", "last_outcome",

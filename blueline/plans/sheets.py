@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blueline.functions.periods import (
     half_year_to_year, quarter_label_quarter, quarter_label_year, year_after_slash, year_ending_march)
-from blueline.functions.text import canonical_label, clean_text, measure, measure_int, measure_long, slice_text
+from blueline.functions.text import canonical_label, clean_text, measure, measure_int, measure_long, norm_key, slice_text
 from blueline.operators.ordered import carry_section_header, fill_down
 from blueline.functions.measures import coalesce_series, combine_measures
 from blueline.operators.relational import (
@@ -47,7 +47,7 @@ def headers(grid: DataFrame, sheet_id: str, columns: Sequence[int], header_row:
 
 def official_forces(forces: DataFrame) -> DataFrame:
     """Official force names keyed for case-insensitive matching."""
-    return (forces.select(F.lower(F.trim(F.col("pfa16nm"))).alias("__fkey"),
+    return (forces.select(norm_key("pfa16nm").alias("__fkey"),
                           F.col("pfa16nm").alias("force_name"), F.col("pfa16cd").alias("force_code"))
             .dropDuplicates(["__fkey"]))
 

@@ -33,6 +33,18 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/blueline"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet in the session's shared folder and read it back.
+
+    Later steps start from files, so a lost executor never recomputes what
+    led to this table, and every use of it sees the same rows in the same
+    files.
+    """
+    path = f"{warehouse_root(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     """A run folder of Parquet tables, addressed by ``layer/name``."""
 
@@ -53,6 +65,8 @@ class Warehouse:
         that produced this table.
         """
         target = self.path(layer, name)
+        if partition_by:  # a few files for each partition value, with large values split
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

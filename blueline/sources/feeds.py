@@ -8,6 +8,7 @@ columns, where it is cut to the width.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -75,10 +76,11 @@ def _cp1252_fix(c: Column) -> Column:
 
 def relative_path(root: str) -> Column:
     """Path of the scanned file below ``root``."""
-    anchor = root.rstrip("/").split(":", 1)[-1].lstrip("/")
-    fp = F.col("_metadata.file_path")
-    pos = F.locate(anchor, fp)
-    return F.substring(fp, pos + F.lit(len(anchor) + 1), F.lit(1 << 20))
+    store = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    below = len(re.sub(store, "", root.rstrip("/"))) + 1
+    # Spark gives the path URL-encoded, where a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.substring(F.regexp_replace(path, store, ""), below + 1, 1 << 20)
 
 
 def read_csv_tree(spark: SparkSession, paths: str | Sequence[str], root: str, feed: Feed,
@@ -141,7 +143,7 @@ def split_unquoted(lines: DataFrame, columns: Sequence[str], value: str = "value
     columns of ``lines`` are kept after the split fields.
     """
     parts = F.split(F.col(value), ",", len(columns))
-    fields = [nullif_empty(F.element_at(parts, i + 1)).alias(c) for i, c in enumerate(columns)]
+    fields = [nullif_empty(F.get(parts, F.lit(i))).alias(c) for i, c in enumerate(columns)]
     keep = [c for c in lines.columns if c != value]
     return lines.select(*fields, *keep)
 
@@ -149,12 +151,13 @@ def split_unquoted(lines: DataFrame, columns: Sequence[str], value: str = "value
 def read_unquoted_tree(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """Read feed files the damaging way: text lines split on every comma.
 
-    Header lines are dropped.  This reproduces the column shift that a
+    Files are in code page 1252.  Header lines are dropped, and a line with
+    too few commas leaves its last columns NULL.  This reproduces the column shift that a
     reader ignoring quotes causes, which the repair steps then undo.
     """
     header = ",".join(feed.names)
     lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", feed.glob)
              .text(root)
-             .select("value", relative_path(root).alias("source_file"))
+             .select(_cp1252_fix(F.decode(F.col("value").cast("binary"), "ISO-8859-1")).alias("value"), relative_path(root).alias("source_file"))
              .filter(F.col("value") != F.lit(header)))
     return split_unquoted(lines, feed.names)

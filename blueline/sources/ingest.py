@@ -7,8 +7,9 @@ dynamic partition overwrite.  Each load job commits atomically, so:
 * a file is either fully present in the raw table or absent;
 * rerunning a batch of the same files replaces its partition instead of
   duplicating rows;
-* the committed files are the ``source_file`` values present in the raw
-  table, so a restarted load skips exactly the files already committed.
+* a small table beside the raw one records each batch's files before and
+  after loading, so a restart repeats an unfinished batch with the same
+  files and skips those already loaded, even if all their rows were rejected.
 
 Rows with an over-long strict value go to the quarantine table instead.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blueline.sources.feeds import Feed, read_csv_tree, rejected, relative_path, truncate_lenient
+from blueline.sources.tables import read_if_present
 
 
 def list_feed_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
@@ -36,12 +38,17 @@ def list_feed_files(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
             .select(F.col("path"), relative_path(root).alias("source_file")))
 
 
-def committed_files(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The files already committed to a raw table (empty if it does not exist)."""
-    try:
-        return spark.read.parquet(raw_path).select("source_file").distinct()
-    except Exception:  # no table yet
-        return spark.createDataFrame([], "source_file string")
+def recorded_files(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The files of all batches begun: ``load_batch``, ``source_file``, ``path``, ``loaded``."""
+    table = read_if_present(spark, files_path(raw_path))
+    if table is None:
+        return spark.createDataFrame([], "source_file string, path string, load_batch string, loaded boolean")
+    return table.select("source_file", "path", F.col("load_batch").cast("string"), F.col("loaded").cast("boolean"))
+
+
+def files_path(raw_path: str) -> str:
+    """Where the record of a raw table's files lies."""
+    return raw_path.rstrip("/") + "_files"
 
 
 def batch_name(source_files: Sequence[str]) -> str:
@@ -50,48 +57,58 @@ def batch_name(source_files: Sequence[str]) -> str:
     return f"{min(source_files)}-{digest}".replace("/", "_")
 
 
-def load_files(spark: SparkSession, paths: Sequence[str], source_files: Sequence[str], root: str,
-               feed: Feed, raw_path: str, quarantine_path: str) -> None:
-    """Read, check and commit one batch of files: quarantine first, then the raw rows.
+def load_files(spark: SparkSession, files: Sequence[tuple[str, str]], root: str, feed: Feed,
+               raw_path: str, quarantine_path: str) -> None:
+    """Read, check and commit one batch of (source file, path) pairs.
 
-    The raw write is the commit point of the batch.
+    The batch is recorded before its rows are written and marked as loaded
+    after; each write replaces the batch's own partition.
     """
-    rows = read_csv_tree(spark, paths, root, feed, recursive=False).withColumn(
-        "load_batch", F.lit(batch_name(source_files)))
+    batch = F.lit(batch_name([name for name, _ in files]))
+
+    def put(rows: DataFrame, path: str, *partitions: str) -> None:
+        (rows.withColumn("load_batch", batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_batch", *partitions).parquet(path))
+
+    record = spark.createDataFrame(list(files), "source_file string, path string")
+    put(record.withColumn("loaded", F.lit(False)), files_path(raw_path), "loaded")
+    rows = read_csv_tree(spark, [path for _, path in files], root, feed, recursive=False)
     bad = rejected(feed)
-    (rows.filter(bad).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_batch").parquet(quarantine_path))
-    (truncate_lenient(rows.filter(~bad), feed)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_batch").parquet(raw_path))
+    put(rows.filter(bad), quarantine_path)
+    put(truncate_lenient(rows.filter(~bad), feed), raw_path)
+    put(record.withColumn("loaded", F.lit(True)), files_path(raw_path), "loaded")
 
 
 def ingest_feed(spark: SparkSession, root: str, feed: Feed, raw_path: str, quarantine_path: str,
                 batch_files: int = 2000,
                 stop_after: Callable[[str], bool] | None = None) -> DataFrame:
-    """Load every not yet committed feed file under ``root`` into the raw table.
+    """Load every not yet loaded feed file under ``root`` into the raw table.
 
-    Files are committed in batches of ``batch_files`` files, in path order.
-    ``stop_after`` lets a caller end the run early: loading stops before the
-    first file for which it returns True (used to exercise restarts).
-    Returns the raw table.
+    A batch that an earlier run began but did not finish is loaded again
+    first, with the same files.  New files follow in batches of
+    ``batch_files`` files, in path order.  ``stop_after`` lets a caller end
+    the run early: loading stops before the first file for which it returns
+    True (used to exercise restarts).  Returns the raw table.
     """
-    listed = list_feed_files(spark, root, feed)
-    todo = listed.join(committed_files(spark, raw_path), "source_file", "left_anti")
+    recorded = recorded_files(spark, raw_path)
+    finished = recorded.filter("loaded").select("load_batch").distinct()
+    batches: dict[str, list[tuple[str, str]]] = {}
+    for row in recorded.join(finished, "load_batch", "left_anti").collect():
+        batches.setdefault(row["load_batch"], []).append((row["source_file"], row["path"]))
+    todo = list_feed_files(spark, root, feed).join(recorded, "source_file", "left_anti")
     # Only file names reach the driver, to drive the commit batches.
     pending = sorted((r["source_file"], r["path"]) for r in todo.collect())
     if stop_after is not None:
         cut = [i for i, (sf, _) in enumerate(pending) if stop_after(sf)]
         pending = pending[:cut[0]] if cut else pending
-    for i in range(0, len(pending), batch_files):
-        chunk = pending[i:i + batch_files]
-        load_files(spark, [p for _, p in chunk], [sf for sf, _ in chunk], root, feed,
-                   raw_path, quarantine_path)
+    new = [pending[i:i + batch_files] for i in range(0, len(pending), batch_files)]
+    for files in [*batches.values(), *new]:
+        load_files(spark, files, root, feed, raw_path, quarantine_path)
     return read_raw(spark, raw_path, feed)
 
 
 def read_raw(spark: SparkSession, raw_path: str, feed: Feed) -> DataFrame:
-    try:
-        return spark.read.parquet(raw_path).select(*feed.names, "source_file")
-    except Exception:
+    table = read_if_present(spark, raw_path)
+    if table is None:
         return spark.createDataFrame([], feed.schema.add("source_file", "string"))
+    return table.select(*feed.names, "source_file")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blueline.plans.cleanse import clean_street, repair_outcomes
+from blueline.sources.tables import read_if_present
 
 
 def _batch_writer(target: str):
@@ -36,9 +37,8 @@ def _run(agg: DataFrame, checkpoint: str, target: str) -> None:
 def current_values(spark: SparkSession, target: str, keys: list[str], values: list[str],
                    schema: T.StructType) -> DataFrame:
     """The latest value of every key across the batch partitions."""
-    try:
-        t = spark.read.parquet(target)
-    except Exception:
+    t = read_if_present(spark, target)
+    if t is None:
         return spark.createDataFrame([], schema)
     latest = t.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
@@ -51,7 +51,7 @@ STREET_COUNT_SCHEMA = T.StructType([
 
 
 def street_counts(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, target: str,
-                  max_files_per_trigger: int = 1) -> DataFrame:
+                  max_files_per_trigger: int = 1000) -> DataFrame:
     """Process every new street file under ``source``; return the current counts.
 
     Rows pass the clean-street rules; counts are per force label, month
@@ -72,7 +72,7 @@ LATEST_OUTCOME_SCHEMA = T.StructType([
 
 
 def latest_outcomes(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, target: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_files_per_trigger: int = 1000) -> DataFrame:
     """Process every new outcome file; return the latest update per crime.
 
     Latest is the greatest (year, month, outcome_type), a commutative
@@ -84,9 +84,8 @@ def latest_outcomes(spark: SparkSession, source: str, schema: T.StructType, chec
               .agg(F.max(F.struct("year", "month", "outcome_type")).alias("u"))
               .select("crime_id", "u.year", "u.month", "u.outcome_type"))
     _run(latest, checkpoint, target)
-    try:
-        t = spark.read.parquet(target)
-    except Exception:
+    t = read_if_present(spark, target)
+    if t is None:
         return spark.createDataFrame([], LATEST_OUTCOME_SCHEMA)
     best = t.groupBy("crime_id").agg(F.max(F.struct("year", "month", "outcome_type")).alias("u"))
     return best.select("crime_id", "u.year", "u.month", "u.outcome_type")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from blueline.functions.periods import (
     quarter_label_quarter, quarter_label_year, split_year_month, to_minute, year_after_slash,
     year_ending_march, year_last_two_digits)
-from blueline.functions.text import canonical_label, measure, measure_int
+from blueline.functions.text import canonical_label, measure, measure_int, norm_key
 from blueline.plans import vocabulary as V
 
 
@@ -59,3 +59,19 @@ def test_canonical_force_labels(spark):
 def test_to_minute_impossible_dates_give_null(spark):
     got = col_values(spark, ["2017-02-30T10:00:00Z", "2017-13-01T10:00:00Z", "2016-02-29T23:59:30+00:00"], to_minute)
     assert got == [None, None, datetime.datetime(2016, 3, 1, 0, 0)]
+
+
+def test_minutes_do_not_depend_on_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        rows = spark.createDataFrame([("2017-03-26T01:30:00+00:00",), ("2017-12-31T23:59:45+01:00",), ("2017-01-01T00:00:75Z",)], "t string")
+        got = [r[0] for r in rows.select(to_minute("t").cast("string")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2017-03-26 01:30:00", "2018-01-01 00:00:00", None]
+
+
+def test_labels_ignore_all_surrounding_white_space(spark):
+    rows = spark.createDataFrame([("\t Elsmere\u00a03 \n",), ("ELSMERE\t",)], "t string")
+    assert [r[0] for r in rows.select(norm_key(canonical_label("t"))).collect()] == ["elsmere", "elsmere"]

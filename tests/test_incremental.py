@@ -72,3 +72,14 @@ def test_street_merge_in_place_is_idempotent(spark):
     stored = spark.read.option("mergeSchema", "true").parquet(p.street_table_path())
     assert sorted(r[0] for r in stored.select("version").distinct().collect()) == [1, 2, 3]
     assert p.clean_street().count() == len(first)
+
+
+def test_an_older_update_never_wins(spark):
+    from blueline.plans.analytics import merge_latest_outcomes
+    # Made-up crimes and updates for the test.
+    street = spark.createDataFrame([("a", "open"), ("b", "open"), (None, "none")], "crime_id string, last_outcome string")
+    feed = lambda rows: spark.createDataFrame(rows, "crime_id string, year int, month int, outcome_type string")
+    june = merge_latest_outcomes(street, feed([("a", 2017, 6, "charged")]))
+    late = merge_latest_outcomes(june, feed([("a", 2017, 3, "review"), ("b", 2017, 3, "fined")]))
+    assert sorted(map(tuple, late.collect()), key=str) == [
+        ("a", "charged", 2017, 6), ("b", "fined", 2017, 3), (None, "none", None, None)]

@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from blueline.sources.feeds import OUTCOMES, read_csv_tree, read_unquoted_tree
 from blueline.sources.ingest import ingest_feed
+from blueline.sources.tables import read_if_present
 
 
 def q(v):
@@ -73,8 +75,50 @@ def test_restart_loads_each_file_once(spark):
 def test_unquoted_reading_shifts_fields(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = [outcome_row("a", location='"Shop, Mall"'), outcome_row("b")]
-    write_feed(root, "x/y-outcomes.csv", rows, OUTCOMES.names, quoted=False, encoding="utf-8")
+    write_feed(root, "x/y-outcomes.csv", rows, OUTCOMES.names, quoted=False)
     got = {r["crime_id"]: r for r in read_unquoted_tree(spark, root, OUTCOMES).collect()}
     assert tuple(got["b"][c] for c in OUTCOMES.names) == outcome_row("b")
     assert got["a"]["location"] == '"Shop' and got["a"]["lsoa_code"] == ' Mall"'
     assert got["a"]["outcome_type"] == "Town 001A,Offender fined"
+
+
+def test_rejected_files_and_encoded_folders_load_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/in put"
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_feed(root, "a b+c/2017-03-x-outcomes.csv", [outcome_row("a", location="L" * 101)], OUTCOMES.names)
+    ingest_feed(spark, root, OUTCOMES, out + "/raw", out + "/quarantine")
+    write_feed(root, "a b+c/2017-04-x-outcomes.csv", [outcome_row("b")], OUTCOMES.names)
+    for _ in range(2):
+        raw = ingest_feed(spark, root, OUTCOMES, out + "/raw", out + "/quarantine")
+    assert [(r["crime_id"], r["source_file"]) for r in raw.collect()] == [("b", "a b+c/2017-04-x-outcomes.csv")]
+    assert spark.read.parquet(out + "/quarantine").count() == 1
+
+
+def test_an_unfinished_batch_is_repeated_with_its_files(spark):
+    root, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    write_feed(root, "x/1-outcomes.csv", [outcome_row("a")], OUTCOMES.names)
+    raw = ingest_feed(spark, root, OUTCOMES, out + "/raw", out + "/quarantine")
+    record = spark.read.parquet(out + "/raw_files").filter("NOT loaded")
+    other = out + "/second"  # as a run leaves it that stops between writing the rows and marking the batch
+    record.write.partitionBy("load_batch", "loaded").parquet(other + "_files")
+    spark.read.parquet(out + "/raw").write.partitionBy("load_batch").parquet(other)
+    write_feed(root, "x/2-outcomes.csv", [outcome_row("b")], OUTCOMES.names)
+    raw = ingest_feed(spark, root, OUTCOMES, other, out + "/quarantine")
+    assert sorted(r["crime_id"] for r in raw.collect()) == ["a", "b"]
+
+
+def test_an_unreadable_table_is_not_taken_for_a_new_one(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    assert read_if_present(spark, path) is None
+    os.makedirs(path)
+    with open(path + "/part-0.parquet", "w") as file:
+        file.write("damaged on purpose for the test")
+    with pytest.raises(Exception):
+        read_if_present(spark, path)
+
+
+def test_short_unquoted_lines_leave_columns_empty(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_feed(root, "x/y-outcomes.csv", [("only", "2017-03", "Café €")], OUTCOMES.names, quoted=False)
+    row = read_unquoted_tree(spark, root, OUTCOMES).first()
+    assert (row["crime_id"], row["reported_by"], row["outcome_type"]) == ("only", "Café €", None)

@@ -41,3 +41,12 @@ def test_unpivot_then_pivot_round_trip(spark):
                          keep_nulls=False).count() == 3
     wide = pivot_by_labels(long, ["k"], F.col("name"), F.col("value"), {"x": "x", "y": "y"})
     assert sorted(tuple(r) for r in wide.collect()) == [("a", 5, None), ("b", 1, 2)]
+
+
+def test_surrogate_keys_of_wide_rows_lose_none(spark):
+    """Rows that fill several shuffle partitions, under Spark's default of merging small ones."""
+    df = spark.range(44_000).select(F.lpad(F.col("id").cast("string"), 6, "0").alias("code"),
+                                    F.repeat(F.sha2(F.col("id").cast("string"), 512), 12).alias("border"))
+    out = add_surrogate_key(df.repartition(16), ["code"])
+    assert out.count() == 44_000
+    assert out.filter(F.col("id") != F.col("code").cast("long") + 1).count() == 0

@@ -1,11 +1,8 @@
 """Relational operators on small hand-written frames, odd rows included."""
 
-import datetime
-
 from pyspark.sql import functions as F
 
 from blueline.functions.measures import coalesce_series, combine_measures
-from blueline.functions.text import split_to_columns
 from blueline.operators import relational as R
 
 
@@ -33,28 +30,10 @@ def test_repair_shifted_moves_left_only_when_marked(spark):
     assert rows(out) == [("a", "b", "c", "c,d"), ("x", "a", "b", "c,d")]
 
 
-def test_null_safe_join_matches_null_once(spark):
-    left = spark.createDataFrame([(None, None, 1), ("a", None, 2)], "k1 string, k2 string, v int")
-    right = spark.createDataFrame([(None, None, 10), ("a", None, 20), ("a", "b", 30)], "k1 string, k2 string, id int")
-    assert rows(R.null_safe_join(left, right, ["k1", "k2"]), "v", "id") == [(1, 10), (2, 20)]
-
-
-def test_map_via_lookup_reports_drops(spark):
-    df = spark.createDataFrame([(None,), ("Theft",), ("Arson",)], "c string")
-    mapping = spark.createDataFrame([("NULL", "NULL"), ("Theft", "Theft & robbery"), ("Theft", "Theft & robbery")],
-                                    "og string, target string")
-    mapped, missed = R.map_via_lookup(df, "c", mapping, "og", "target")
-    assert sorted((r["c"] or "", r["target"] or "") for r in mapped.collect()) == [("", ""), ("Theft", "Theft & robbery")]
-    assert rows(missed) == [("Arson",)]
-
-
-def test_alias_join_and_known_keys(spark):
+def test_known_keys_and_constants(spark):
     # Made-up area names and keys for the test.
-    left = spark.createDataFrame([("Northumberland",), ("London,  City of",), ("Kent",)], "n string")
     right = spark.createDataFrame([("Northumbria", 1), ("City of London", 2)], "name string, id int")
-    out = R.alias_join(left, right, "n", "name",
-                       {"Northumberland": "Northumbria", "London,  City of": "City of London"}, "inner")
-    assert rows(out, "id") == [(1,), (2,)]
+    assert rows(R.with_constants(right.select("id"), {"year": 2017})) == [(1, 2017), (2, 2017)]
     assert rows(R.keep_known_keys(right, right.filter("id = 1"), ["name"]), "id") == [(1,)]
 
 
@@ -63,17 +42,13 @@ def test_windows_and_groups(spark):
     df = spark.createDataFrame([("West Midlands", 2017, 900), ("West Midlands", 2017, 600), ("Kent", 2017, 5)],
                                "area string, year int, v int")
     assert rows(R.partition_min(df, ["area", "year"], "v"), "v") == [(5,), (600,), (600,)]
-    assert rows(R.one_per_key(df, ["area"], [F.col("v").desc()]), "v") == [(5,), (900,)]
     assert rows(R.min_by_group(df, ["area"], ["v"])) == [("Kent", 5), ("West Midlands", 600)]
-    assert R.delete_duplicates(df.union(df)).count() == 3
-    assert rows(R.sum_by(df, ["year"], ["v"])) == [(2017, 1505)]
 
 
 def test_sets_grids_and_heads(spark):
     a = spark.createDataFrame([(1, "x")], "k int, v string")
     b = spark.createDataFrame([(1, "x"), (2, "y")], "k int, w string")
-    assert R.union_all(a, b).count() == 3 and R.union_distinct(a, b).count() == 2
-    assert R.union_by_name(a, spark.createDataFrame([(3,)], "k int")).filter("v is null").count() == 1
+    assert R.union_all(a, b).count() == 3
     years = spark.createDataFrame([(2016,), (2017,), (2017,)], "year int")
     forces = spark.createDataFrame([("F1",), ("F2",)], "force string")
     assert R.dense_grid([years, forces]).count() == 4
@@ -81,37 +56,8 @@ def test_sets_grids_and_heads(spark):
     assert R.head_rows(sheet, 10, first_row=2).count() == 10
 
 
-def test_month_spine_and_measures(spark):
-    spine = R.month_spine(spark, datetime.date(2005, 1, 1), datetime.date(2018, 10, 15))
-    assert spine.count() == 166
+def test_measures(spark):
     df = spark.createDataFrame([(10, None, None, 3), (10, 2, 7, None)], "a int, b int, c int, d int")
     got = [tuple(r) for r in df.select(combine_measures("a", "b").alias("s"),
                                        coalesce_series("c", "d").alias("x")).collect()]
     assert sorted(got, key=str) == sorted([(None, 3), (12, 7)], key=str)
-    parts = spark.createDataFrame([("2017 Male rate",)], "h string").select(*split_to_columns("h", " ", 2)).first()
-    assert tuple(parts) == ("2017", "Male")
-
-
-def test_substring_semi_join_with_exceptions(spark):
-    from blueline.operators.joins import keep_substring_matches
-    labels = spark.createDataFrame([("Wales",), ("Gwent",), ("Total",)], "l string")
-    names = spark.createDataFrame([("North Wales",), ("South Wales",)], "n string")
-    kept = keep_substring_matches(labels, F.col("l"), names, "n", exceptions=["Gwent"])
-    assert rows(kept) == [("Gwent",), ("Wales",)]
-
-
-def test_projection_casts_and_sinks(spark):
-    import tempfile
-    df = spark.createDataFrame([("1", "x", "2.5"), ("bad", None, None)], "a string, b string, c string")
-    renamed = R.select_rename(df, {"b": "label", "a": "n"})
-    assert renamed.columns == ["label", "n"]
-    assert R.select_rename(df, {"b": "label"}, keep_rest=True).columns == ["label", "a", "c"]
-    cast = R.cast_columns(df, {"a": "int", "c": "double"}, strict=False)
-    assert sorted(tuple(r) for r in cast.collect() if r["a"] is not None) == [(1, "x", 2.5)]
-    assert rows(R.with_constants(df.select("b"), {"year": 2017}).filter("b is not null")) == [("x", 2017)]
-    assert R.filter_rows(df, F.col("b").isNotNull()).count() == 1
-    assert [r["a"] for r in R.sort_rows(df, ["a"]).collect()] == ["1", "bad"]
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
-    R.append_table(df, path)
-    R.append_table(df, path)
-    assert spark.read.parquet(path).count() == 4
