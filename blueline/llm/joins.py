@@ -1,25 +1,10 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Joins that leave long texts where they are."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blueline.session import warehouse_root
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet in the session's shared folder and read it back.
-
-    Later steps start from files, so a lost executor never recomputes what
-    led to this table, and Spark knows the table's size when it picks joins.
-    """
-    path = f"{warehouse_root(df.sparkSession)}/llm-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def likely_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` may be in ``wanted``, found without moving them.

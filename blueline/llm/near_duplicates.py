@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from blueline.llm.components import connected_components
 from blueline.llm.hashing import mix, signed, text_chunks
+from blueline.llm.joins import likely_matches
 from blueline.llm.shingles import shingle_sets
-from blueline.llm.storage import likely_matches, stored
+from blueline.session import stored
 
 #: 64-bit words of the sketch that every candidate pair is compared by.
 FOLD_WORDS = 8

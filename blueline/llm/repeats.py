@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blueline.llm.hashing import Substrings, mix, signed, text_chunks
-from blueline.llm.storage import likely_matches, stored
+from blueline.llm.joins import likely_matches
+from blueline.session import stored
 
 _LOW = np.uint64((1 << 32) - 1)
 _KEY = ["row_id", "text_key"]
