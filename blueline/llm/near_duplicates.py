@@ -24,8 +24,8 @@ from blueline.llm.joins import likely_matches
 from blueline.llm.shingles import shingle_sets
 from blueline.session import stored
 
-#: 64-bit words of the sketch that every candidate pair is compared by.
-FOLD_WORDS = 8
+#: 64-bit words of the two sketches that candidate pairs are compared by: one for every pair, one for those it leaves.
+FOLD_WORDS, WIDE_WORDS = 8, 32
 
 
 def size_bands(limit: int = 1 << 33) -> list[int]:
@@ -51,15 +51,27 @@ def _parity(slots: np.ndarray, words: int) -> np.ndarray:
 
 
 def segment_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each sketch segment, in each size band where a partner can be."""
+    """A key for each sketch segment, in each size band where a partner can be.
+
+    A segment's value is the XOR of the hashes that fall into it.  Unrelated
+    texts agree where both segments are empty, so empty segments make no
+    keys: there are a few segments more than the bound needs, and a linked
+    pair still agrees in a filled one.  Only a text with more empty segments
+    than that makes keys of them as well, to meet others of its kind.
+    """
     band = int(np.searchsorted(_EDGES, len(found), "right")) - 1
     keys = []
     while 100 * len(found) >= percent * _EDGES[band]:
-        segments = most_apart(2 * (_EDGES[band + 1] - 1), percent) + 1
-        spread = found % np.uint64(segments)
-        bits = _parity((spread * np.uint64(64) + (found >> np.uint64(58))).astype(np.int64), segments)
-        place = (np.arange(segments, dtype=np.uint64) << np.uint64(8)) + np.uint64(band)
-        keys.append(mix(bits ^ mix(place + np.uint64(1))))
+        apart = most_apart(2 * (_EDGES[band + 1] - 1), percent)
+        spare = apart // 12 + (apart > 0)
+        segments = apart + spare + 1
+        segment = ((found >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)  # ascending, as ``found`` is
+        starts = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
+        place, value = segment[starts], np.bitwise_xor.reduceat(found, starts)
+        if segments - len(starts) > spare:
+            empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), place)
+            place, value = np.append(place, empty), np.append(value, np.zeros(len(empty), np.uint64))
+        keys.append(mix(value ^ mix((place << np.uint64(8)) + np.uint64(band + 1))))
         band += 1
     return np.concatenate(keys)
 
@@ -68,24 +80,27 @@ def _sketches(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, bounds in text_chunks(batch.column("text")):
-                sizes, nodes, keys, folds = [], [], [], []
+                sizes, nodes, keys, folds, wides = [], [], [], [], []
                 for found in shingle_sets(data, bounds, words):
                     sizes.append(len(found))
                     if not len(found):
                         nodes.append(None)
                         keys.append(None)
                         folds.append(None)
+                        wides.append(None)
                         continue
                     total = mix(found + np.uint64(0x632BE5AB)).sum(dtype=np.uint64) + np.uint64(len(found))
                     nodes.append(int(signed(total.reshape(1))[0]))
                     keys.append(signed(segment_keys(found, percent)))
-                    slots = (mix(found) >> np.uint64(64 - 6 - 3)).astype(np.int64)
-                    folds.append(signed(_parity(slots, FOLD_WORDS)))
+                    slots = (mix(found) >> np.uint64(32)).astype(np.int64)
+                    folds.append(signed(_parity(slots % (64 * FOLD_WORDS), FOLD_WORDS)))
+                    wides.append(signed(_parity(slots % (64 * WIDE_WORDS), WIDE_WORDS)))
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(row, len(sizes)),
                     "text_key": batch.column("text_key").slice(row, len(sizes)),
                     "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
-                    "keys": pa.array(keys, pa.list_(pa.int64())), "fold": pa.array(folds, pa.list_(pa.int64()))})
+                    "keys": pa.array(keys, pa.list_(pa.int64())), "fold": pa.array(folds, pa.list_(pa.int64())),
+                    "wide": pa.array(wides, pa.list_(pa.int64()))})
     return run
 
 
@@ -99,14 +114,19 @@ def _sets(words: int):
     return run
 
 
-def _close(percent: int) -> Column:
-    """Whether the fixed-size sketches of ``a`` and ``b`` leave a link possible."""
-    apart = F.expr("bit_count(a.fold[0] ^ b.fold[0])")
-    for k in range(1, FOLD_WORDS):
-        apart = apart + F.expr(f"bit_count(a.fold[{k}] ^ b.fold[{k}])")
+def _close(sketch: str, words: int, percent: int) -> Column:
+    """Whether the sketches of ``a`` and ``b`` leave a link possible."""
+    apart = F.expr(" + ".join(f"bit_count(a.{sketch}[{k}] ^ b.{sketch}[{k}])" for k in range(words)))
     return (100 + percent) * apart <= (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
 
 
+def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose wide sketches leave a link possible."""
+    wide = nodes.select("node", "n_shingles", "wide")
+    return (pairs.join(wide.alias("a"), pairs["a"] == F.col("a.node")).join(wide.alias("b"), pairs["b"] == F.col("b.node"))
+            .where(_close("wide", WIDE_WORDS, percent)).select(pairs["a"], pairs["b"]))
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets are similar enough."""
     wanted = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -126,32 +146,35 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sketches = stored(source.mapInArrow(
         _sketches(words, percent),
-        "doc_id long, text_key long, n_shingles long, node long, keys array<long>, fold array<long>"))
-    nodes = stored(sketches.where("n_shingles > 0").select("node", "text_key", "n_shingles", "keys", "fold")
+        "doc_id long, text_key long, n_shingles long, node long, keys array<long>, fold array<long>, wide array<long>"))
+    nodes = stored(sketches.where("n_shingles > 0").select("node", "text_key", "n_shingles", "keys", "fold", "wide")
                    .dropDuplicates(["node"]))
     texts = source.select("text_key", "text")
     segments = nodes.select("node", F.explode("keys").alias("key"))
-    shared = stored(segments.groupBy("key").agg(F.count("*").alias("n"), F.min("node").alias("hub"))
-                    .where("n > 1").select("key", "hub"))
+    shared = stored(segments.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     members = stored(segments.join(shared, "key"))
+    # The text that meets most others is likely the one that they were copied from: it is compared first.
+    company = stored(members.groupBy("node").agg(F.sum("n").alias("company")))
+    members = stored(members.join(company, "node").select("key", "node", "company"))
+    hubs = stored(members.groupBy("key").agg(F.max(F.struct("company", "node")).alias("hub")).select("key", "hub.node"))
 
     small = nodes.select("node", "n_shingles", "fold")
-    spokes = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    near = stored(spokes.join(small.alias("a"), F.col("a") == F.col("a.node"))
-                  .join(small.alias("b"), F.col("b") == F.col("b.node"))
-                  .where(_close(percent)).select(spokes["a"], spokes["b"]))
+    spokes = members.join(hubs.withColumnRenamed("node", "hub"), "key").where("node <> hub").select(
+        F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
+    near = stored(_possible(spokes, nodes, percent))
     links = stored(_linked(near, texts, nodes, words, percent))
     roots = connected_components(links)
 
-    placed = stored(members.select("key", "node").join(roots, "node", "left").join(small, "node")
-                    .select("key", "node", F.coalesce("root", "node").alias("root"), "n_shingles", "fold"))
+    placed = stored(members.select("key", "node").join(roots, "node", "left")
+                    .select("key", "node", F.coalesce("root", "node").alias("root")))
     mixed = stored(placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                    .where("low <> high").select("key"))
-    open_members = stored(placed.join(mixed, "key"))
+    open_members = stored(placed.join(mixed, "key").join(small, "node"))
     across = (open_members.alias("a").join(open_members.alias("b"), "key")
-              .where((F.col("a.root") < F.col("b.root")) & _close(percent))
+              .where((F.col("a.root") < F.col("b.root")) & _close("fold", FOLD_WORDS, percent))
               .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
-    more = _linked(stored(across.join(near, ["a", "b"], "left_anti")), texts, nodes, words, percent)
+    untried = stored(_possible(stored(across), nodes, percent).join(near, ["a", "b"], "left_anti"))
+    more = _linked(untried, texts, nodes, words, percent)
     roots = connected_components(stored(links.union(more)))
 
     filled = sketches.where("node IS NOT NULL").select("doc_id", "text_key", "n_shingles", "node")
@@ -170,8 +193,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     alone.  A row without ``doc_id`` takes part and can connect others.
 
     Equal sets are one node from the start, so exact copies cost nothing
-    further.  Each segment's members are first compared with its smallest
-    member only; pairs are formed only between members that this leaves in
+    further.  Each segment's members are first compared with only one of
+    them; pairs are formed only between members that this leaves in
     different groups, so a large group of copies never becomes all its pairs.
     """
     rows = _grouped(docs, words, percent)
