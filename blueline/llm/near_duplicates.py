@@ -24,8 +24,8 @@ from blueline.llm.joins import likely_matches
 from blueline.llm.shingles import shingle_sets
 from blueline.session import stored
 
-#: 64-bit words of the two sketches that candidate pairs are compared by: one for every pair, one for those it leaves.
-FOLD_WORDS, WIDE_WORDS = 8, 32
+#: 64-bit words of the sketch that every candidate pair is compared by; what it leaves is compared by longer ones.
+FOLD_WORDS = 8
 
 
 def size_bands(limit: int = 1 << 33) -> list[int]:
@@ -94,13 +94,15 @@ def _sketches(words: int, percent: int):
                     keys.append(signed(segment_keys(found, percent)))
                     slots = (mix(found) >> np.uint64(32)).astype(np.int64)
                     folds.append(signed(_parity(slots % (64 * FOLD_WORDS), FOLD_WORDS)))
-                    wides.append(signed(_parity(slots % (64 * WIDE_WORDS), WIDE_WORDS)))
+                    width = 1 << (len(found) // 32).bit_length()  # at least two bits for each shingle
+                    wides.append([signed(_parity(slots % (64 * words), words)) for words in (width, 2 * width)])
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(row, len(sizes)),
                     "text_key": batch.column("text_key").slice(row, len(sizes)),
                     "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
                     "keys": pa.array(keys, pa.list_(pa.int64())), "fold": pa.array(folds, pa.list_(pa.int64())),
-                    "wide": pa.array(wides, pa.list_(pa.int64()))})
+                    "wide": pa.array([None if w is None else w[0] for w in wides], pa.list_(pa.int64())),
+                    "wider": pa.array([None if w is None else w[1] for w in wides], pa.list_(pa.int64()))})
     return run
 
 
@@ -114,17 +116,25 @@ def _sets(words: int):
     return run
 
 
-def _close(sketch: str, words: int, percent: int) -> Column:
-    """Whether the sketches of ``a`` and ``b`` leave a link possible."""
-    apart = F.expr(" + ".join(f"bit_count(a.{sketch}[{k}] ^ b.{sketch}[{k}])" for k in range(words)))
+def _near_enough(apart: Column, percent: int) -> Column:
+    """Whether sketches of ``a`` and ``b`` that are ``apart`` bits apart leave a link possible."""
     return (100 + percent) * apart <= (100 - percent) * (F.col("a.n_shingles") + F.col("b.n_shingles"))
 
 
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose wide sketches leave a link possible."""
-    wide = nodes.select("node", "n_shingles", "wide")
-    return (pairs.join(wide.alias("a"), pairs["a"] == F.col("a.node")).join(wide.alias("b"), pairs["b"] == F.col("b.node"))
-            .where(_close("wide", WIDE_WORDS, percent)).select(pairs["a"], pairs["b"]))
+    """The pairs (``a``, ``b``) whose longer sketches leave a link possible.
+
+    Their length grows with the set.  Sets of similar size have sketches of
+    the same length or of half and double, so each has two lengths.
+    """
+    sketches = nodes.select("node", "n_shingles", "wide", "wider")
+    left = F.when(F.size("a.wide") < F.size("b.wide"), F.col("a.wider")).otherwise(F.col("a.wide"))
+    right = F.when(F.size("b.wide") < F.size("a.wide"), F.col("b.wider")).otherwise(F.col("b.wide"))
+    apart = F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    similar = 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
+    return (pairs.join(sketches.alias("a"), pairs["a"] == F.col("a.node"))
+            .join(sketches.alias("b"), pairs["b"] == F.col("b.node"))
+            .where(similar).where(_near_enough(apart, percent)).select(pairs["a"], pairs["b"]))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -146,15 +156,17 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sketches = stored(source.mapInArrow(
         _sketches(words, percent),
-        "doc_id long, text_key long, n_shingles long, node long, keys array<long>, fold array<long>, wide array<long>"))
-    nodes = stored(sketches.where("n_shingles > 0").select("node", "text_key", "n_shingles", "keys", "fold", "wide")
-                   .dropDuplicates(["node"]))
+        "doc_id long, text_key long, n_shingles long, node long, keys array<long>, fold array<long>, wide array<long>, wider array<long>"))
+    filled = sketches.where("node IS NOT NULL")
+    nodes = stored(filled.select("node", "text_key", "n_shingles", "fold", "wide", "wider").dropDuplicates(["node"]))
     texts = source.select("text_key", "text")
-    segments = nodes.select("node", F.explode("keys").alias("key"))
-    shared = stored(segments.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    members = stored(segments.join(shared, "key"))
+    segments = filled.select("node", F.explode("keys").alias("key"))
+    shared = stored(segments.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                    .where("low <> high").select("key"))
+    members = stored(segments.join(shared, "key").distinct())
+    sizes = stored(members.groupBy("key").agg(F.count("*").alias("n")))
     # The text that meets most others is likely the one that they were copied from: it is compared first.
-    company = stored(members.groupBy("node").agg(F.sum("n").alias("company")))
+    company = stored(members.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("company")))
     members = stored(members.join(company, "node").select("key", "node", "company"))
     hubs = stored(members.groupBy("key").agg(F.max(F.struct("company", "node")).alias("hub")).select("key", "hub.node"))
 
@@ -170,14 +182,15 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     mixed = stored(placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                    .where("low <> high").select("key"))
     open_members = stored(placed.join(mixed, "key").join(small, "node"))
+    folded = F.expr(" + ".join(f"bit_count(a.fold[{k}] ^ b.fold[{k}])" for k in range(FOLD_WORDS)))
     across = (open_members.alias("a").join(open_members.alias("b"), "key")
-              .where((F.col("a.root") < F.col("b.root")) & _close("fold", FOLD_WORDS, percent))
+              .where((F.col("a.root") < F.col("b.root")) & _near_enough(folded, percent))
               .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
     untried = stored(_possible(stored(across), nodes, percent).join(near, ["a", "b"], "left_anti"))
     more = _linked(untried, texts, nodes, words, percent)
     roots = connected_components(stored(links.union(more)))
 
-    filled = sketches.where("node IS NOT NULL").select("doc_id", "text_key", "n_shingles", "node")
+    filled = filled.select("doc_id", "text_key", "n_shingles", "node")
     alone = sketches.where("node IS NULL").select("doc_id", "text_key", "n_shingles", "node")
     return stored(filled.join(roots, "node", "left")
                   .select("doc_id", "text_key", "n_shingles", F.coalesce("root", "node").alias("root")).union(alone))
