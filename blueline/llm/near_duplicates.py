@@ -78,19 +78,21 @@ def segment_keys(found: np.ndarray, percent: int) -> np.ndarray:
 
 def _sketches(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             for row, data, bounds in text_chunks(batch.column("text")):
                 sizes, nodes, keys, folds, wides = [], [], [], [], []
                 for found in shingle_sets(data, bounds, words):
                     sizes.append(len(found))
-                    if not len(found):
-                        nodes.append(None)
+                    total = mix(found + np.uint64(0x632BE5AB)).sum(dtype=np.uint64) + np.uint64(len(found))
+                    node = int(signed(total.reshape(1))[0])
+                    nodes.append(node if len(found) else None)
+                    if not len(found) or node in seen:  # a partition sketches equal sets once
                         keys.append(None)
                         folds.append(None)
                         wides.append(None)
                         continue
-                    total = mix(found + np.uint64(0x632BE5AB)).sum(dtype=np.uint64) + np.uint64(len(found))
-                    nodes.append(int(signed(total.reshape(1))[0]))
+                    seen.add(node)
                     keys.append(signed(segment_keys(found, percent)))
                     slots = (mix(found) >> np.uint64(32)).astype(np.int64)
                     folds.append(signed(_parity(slots % (64 * FOLD_WORDS), FOLD_WORDS)))
@@ -158,15 +160,15 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
         _sketches(words, percent),
         "doc_id long, text_key long, n_shingles long, node long, keys array<long>, fold array<long>, wide array<long>, wider array<long>"))
     filled = sketches.where("node IS NOT NULL")
-    nodes = stored(filled.select("node", "text_key", "n_shingles", "fold", "wide", "wider").dropDuplicates(["node"]))
+    sketched = sketches.where("keys IS NOT NULL")
+    nodes = stored(sketched.select("node", "text_key", "n_shingles", "fold", "wide", "wider").dropDuplicates(["node"]))
     texts = source.select("text_key", "text")
-    segments = filled.select("node", F.explode("keys").alias("key"))
-    shared = stored(segments.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-                    .where("low <> high").select("key"))
-    members = stored(segments.join(shared, "key").distinct())
-    sizes = stored(members.groupBy("key").agg(F.count("*").alias("n")))
+    segments = sketched.select("node", F.explode("keys").alias("key")).repartition("key")  # moved once, for both uses
+    shared = (segments.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
+              .where("low <> high").select("key", "n"))
+    members = stored(segments.join(shared, "key").dropDuplicates(["key", "node"]))
     # The text that meets most others is likely the one that they were copied from: it is compared first.
-    company = stored(members.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("company")))
+    company = stored(members.groupBy("node").agg(F.sum("n").alias("company")))
     members = stored(members.join(company, "node").select("key", "node", "company"))
     hubs = stored(members.groupBy("key").agg(F.max(F.struct("company", "node")).alias("hub")).select("key", "hub.node"))
 
