@@ -5,8 +5,10 @@ flips the same bit in both, so their sketches differ in at most as many bits
 as there are shingles in only one of them.  A similarity threshold bounds
 that number for texts of a size band.  A sketch cut into one more segment
 than the bound has, for each pair that links, at least one equal segment:
-joining on segments finds all links.  A further, fixed-size sketch discards
-most other candidates before the shingle sets themselves decide.
+joining on segments finds all links.  Most linked pairs must agree in many
+segments, so that each text can do without some of its most common ones.
+Further sketches discard most other candidates before the shingle sets
+themselves decide.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blueline.llm.components import connected_components
@@ -50,9 +52,13 @@ def _parity(slots: np.ndarray, words: int) -> np.ndarray:
     return np.packbits(odd, bitorder="little").view(np.uint64)
 
 
-def segment_keys(found: np.ndarray, percent: int) -> np.ndarray:
+def segment_keys(found: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """A key for each sketch segment, in each size band where a partner can be.
 
+    The last three bits of a key name the band.  Also returns, by those bits,
+    how many keys the text can do without: one less than it shares with any
+    linked text of the band.
+
     A segment's value is the XOR of the hashes that fall into it.  Unrelated
     texts agree where both segments are empty, so empty segments make no
     keys: there are a few segments more than the bound needs, and a linked
@@ -60,20 +66,24 @@ def segment_keys(found: np.ndarray, percent: int) -> np.ndarray:
     than that makes keys of them as well, to meet others of its kind.
     """
     band = int(np.searchsorted(_EDGES, len(found), "right")) - 1
-    keys = []
+    keys, surplus = [], np.zeros(8, np.int32)
     while 100 * len(found) >= percent * _EDGES[band]:
-        apart = most_apart(2 * (_EDGES[band + 1] - 1), percent)
+        largest = _EDGES[band + 1] - 1
+        apart = most_apart(2 * largest, percent)
         spare = apart // 12 + (apart > 0)
         segments = apart + spare + 1
         segment = ((found >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)  # ascending, as ``found`` is
         starts = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
         place, value = segment[starts], np.bitwise_xor.reduceat(found, starts)
+        differ = most_apart(len(found) + min(largest, 100 * len(found) // percent), percent)
+        surplus[band & 7] = segments - differ - min(segments - len(starts), spare) - 1
         if segments - len(starts) > spare:
             empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), place)
             place, value = np.append(place, empty), np.append(value, np.zeros(len(empty), np.uint64))
-        keys.append(mix(value ^ mix((place << np.uint64(8)) + np.uint64(band + 1))))
+        key = mix(value ^ mix((place << np.uint64(8)) + np.uint64(band + 1)))
+        keys.append((key & ~np.uint64(7)) | np.uint64(band & 7))
         band += 1
-    return np.concatenate(keys)
+    return np.concatenate(keys), surplus
 
 
 def _sketches(words: int, percent: int):
@@ -81,7 +91,7 @@ def _sketches(words: int, percent: int):
         seen = set()
         for batch in batches:
             for row, data, bounds in text_chunks(batch.column("text")):
-                sizes, nodes, keys, folds, wides = [], [], [], [], []
+                sizes, nodes, keys, surpluses, folds, wides = [], [], [], [], [], []
                 for found in shingle_sets(data, bounds, words):
                     sizes.append(len(found))
                     total = mix(found + np.uint64(0x632BE5AB)).sum(dtype=np.uint64) + np.uint64(len(found))
@@ -89,11 +99,14 @@ def _sketches(words: int, percent: int):
                     nodes.append(node if len(found) else None)
                     if not len(found) or node in seen:  # a partition sketches equal sets once
                         keys.append(None)
+                        surpluses.append(None)
                         folds.append(None)
                         wides.append(None)
                         continue
                     seen.add(node)
-                    keys.append(signed(segment_keys(found, percent)))
+                    made, surplus = segment_keys(found, percent)
+                    keys.append(signed(made))
+                    surpluses.append(surplus)
                     slots = (mix(found) >> np.uint64(32)).astype(np.int64)
                     folds.append(signed(_parity(slots % (64 * FOLD_WORDS), FOLD_WORDS)))
                     width = 1 << (len(found) // 32).bit_length()  # at least two bits for each shingle
@@ -102,7 +115,8 @@ def _sketches(words: int, percent: int):
                     "doc_id": batch.column("doc_id").slice(row, len(sizes)),
                     "text_key": batch.column("text_key").slice(row, len(sizes)),
                     "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()),
-                    "keys": pa.array(keys, pa.list_(pa.int64())), "fold": pa.array(folds, pa.list_(pa.int64())),
+                    "keys": pa.array(keys, pa.list_(pa.int64())),
+                    "surplus": pa.array(surpluses, pa.list_(pa.int32())), "fold": pa.array(folds, pa.list_(pa.int64())),
                     "wide": pa.array([None if w is None else w[0] for w in wides], pa.list_(pa.int64())),
                     "wider": pa.array([None if w is None else w[1] for w in wides], pa.list_(pa.int64()))})
     return run
@@ -158,15 +172,21 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     sketches = stored(source.mapInArrow(
         _sketches(words, percent),
-        "doc_id long, text_key long, n_shingles long, node long, keys array<long>, fold array<long>, wide array<long>, wider array<long>"))
+        "doc_id long, text_key long, n_shingles long, node long, keys array<long>, surplus array<int>, "
+        "fold array<long>, wide array<long>, wider array<long>"))
     filled = sketches.where("node IS NOT NULL")
     sketched = sketches.where("keys IS NOT NULL")
-    nodes = stored(sketched.select("node", "text_key", "n_shingles", "fold", "wide", "wider").dropDuplicates(["node"]))
+    nodes = stored(sketched.select("node", "text_key", "n_shingles", "surplus", "fold", "wide", "wider").dropDuplicates(["node"]))
     texts = source.select("text_key", "text")
     segments = sketched.select("node", F.explode("keys").alias("key")).repartition("key")  # moved once, for both uses
     shared = (segments.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
               .where("low <> high").select("key", "n"))
-    members = stored(segments.join(shared, "key").dropDuplicates(["key", "node"]))
+    members = segments.join(shared, "key").dropDuplicates(["key", "node"])
+    # Two texts that share more keys than either leaves out share the rarest of them, which both keep.
+    band = F.col("key").bitwiseAND(7).cast("int")
+    commonest = F.row_number().over(Window.partitionBy("node", band).orderBy(F.desc("n"), "key"))
+    members = stored(members.withColumn("place", commonest).join(nodes.select("node", "surplus"), "node")
+                     .where(F.col("place") > F.get("surplus", band)).select("key", "node", "n"))
     # The text that meets most others is likely the one that they were copied from: it is compared first.
     company = stored(members.groupBy("node").agg(F.sum("n").alias("company")))
     members = stored(members.join(company, "node").select("key", "node", "company"))

@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 
 from blueline.llm.components import connected_components
-from blueline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from blueline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, segment_keys
 
 
 def shingles(text, words):
@@ -78,3 +79,23 @@ def test_components_of_chains_and_stars(spark):
     found = connected_components(spark.createDataFrame(chain + star + [(7, 7)], "a long, b long")).collect()
     assert {(row.node, row.root) for row in found} == (
         {(i, 0) for i in range(1, 41)} | {(i, 100) for i in range(101, 130)})
+
+
+def test_linked_sets_share_more_keys_than_either_leaves_out():
+    rng = np.random.default_rng(5)
+    for percent in (80, 90):
+        for size in (1, 4, 9, 40, 333, 1000, 4000):
+            for _ in range(20):
+                whole = np.unique(rng.integers(0, 1 << 64, size, dtype=np.uint64))
+                apart = int(rng.integers(0, (100 - percent) * size // 100 + 1))
+                cut = int(rng.integers(0, apart + 1))
+                left, right = whole[cut:], np.sort(rng.permutation(whole)[apart - cut:])
+                shared = len(np.intersect1d(left, right))
+                if 100 * shared < percent * len(np.union1d(left, right)):
+                    continue
+                (a, spare_a), (b, spare_b) = segment_keys(left, percent), segment_keys(right, percent)
+                common = np.intersect1d(a, b)
+                bands = set((a & np.uint64(7)).tolist()) & set((b & np.uint64(7)).tolist())
+                assert bands
+                for band in bands:
+                    assert np.sum(common & np.uint64(7) == band) > max(spare_a[band], spare_b[band]) >= 0
