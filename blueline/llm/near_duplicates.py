@@ -178,10 +178,11 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     sketched = sketches.where("keys IS NOT NULL")
     nodes = stored(sketched.select("node", "text_key", "n_shingles", "surplus", "fold", "wide", "wider").dropDuplicates(["node"]))
     texts = source.select("text_key", "text")
-    segments = sketched.select("node", F.explode("keys").alias("key")).repartition("key")  # moved once, for both uses
-    shared = (segments.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"))
-              .where("low <> high").select("key", "n"))
-    members = segments.join(shared, "key").dropDuplicates(["key", "node"])
+    segments = sketched.select("node", F.explode("keys").alias("key"))
+    same = Window.partitionBy("key")  # moves the keys only once, which a grouping joined back would not
+    members = (segments.select("key", "node", F.min("node").over(same).alias("low"), F.max("node").over(same).alias("high"),
+                               F.count("*").over(same).alias("n"))
+               .where("low <> high").select("key", "node", "n").dropDuplicates(["key", "node"]))
     # Two texts that share more keys than either leaves out share the rarest of them, which both keep.
     band = F.col("key").bitwiseAND(7).cast("int")
     commonest = F.row_number().over(Window.partitionBy("node", band).orderBy(F.desc("n"), "key"))
