@@ -16,10 +16,17 @@ processes never write into each other's tables.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Folder for the steps of the innermost running :func:`stored_result`.
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Return the shared folder under which this session writes tables."""
     explicit = spark.conf.get("spark.blueline.warehouse", None)
@@ -40,11 +47,36 @@ def stored(df: DataFrame) -> DataFrame:
     led to this table, and every use of it sees the same rows in the same
     files.
     """
-    path = f"{warehouse_root(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    path = f"{_steps_folder.get() or warehouse_root(df.sparkSession)}/step-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``build`` return a stored table and remove the steps that led to it.
+
+    All that ``build`` passes to :func:`stored` goes to a new folder, which is
+    deleted once the result is written, or if ``build`` fails.  Tables from
+    before the call are left alone.  The first argument of ``build`` must be a
+    DataFrame.
+    """
+    @wraps(build)
+    def run(source: DataFrame, *args, **kwargs) -> DataFrame:
+        spark = source.sparkSession
+        folder = f"{warehouse_root(spark)}/steps-{uuid.uuid4().hex}"
+        try:
+            outer = _steps_folder.set(folder)
+            try:
+                result = build(source, *args, **kwargs)
+            finally:
+                _steps_folder.reset(outer)
+            return stored(result)
+        finally:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return run
+
+
 class Warehouse:
     """A run folder of Parquet tables, addressed by ``layer/name``."""
 
