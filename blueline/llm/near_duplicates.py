@@ -24,7 +24,7 @@ from blueline.llm.components import connected_components
 from blueline.llm.hashing import mix, signed, text_chunks
 from blueline.llm.joins import likely_matches
 from blueline.llm.shingles import shingle_sets
-from blueline.session import stored
+from blueline.session import stored, stored_result
 
 #: 64-bit words of the sketch that every candidate pair is compared by; what it leaves is compared by longer ones.
 FOLD_WORDS = 8
@@ -167,6 +167,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, pe
             .where(100 * shared >= percent * union).select("a", "b"))
 
 
+@stored_result
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles`` and ``root``, equal for all rows of a group; missing without shingles."""
     source = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
@@ -215,8 +216,8 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     filled = filled.select("doc_id", "text_key", "n_shingles", "node")
     alone = sketches.where("node IS NULL").select("doc_id", "text_key", "n_shingles", "node")
-    return stored(filled.join(roots, "node", "left")
-                  .select("doc_id", "text_key", "n_shingles", F.coalesce("root", "node").alias("root")).union(alone))
+    return (filled.join(roots, "node", "left")
+            .select("doc_id", "text_key", "n_shingles", F.coalesce("root", "node").alias("root")).union(alone))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

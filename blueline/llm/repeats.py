@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from blueline.llm.hashing import Substrings, mix, signed, text_chunks
 from blueline.llm.joins import likely_matches
-from blueline.session import stored
+from blueline.session import stored, stored_result
 
 _LOW = np.uint64((1 << 32) - 1)
 _KEY = ["row_id", "text_key"]
@@ -101,18 +101,26 @@ def _suffixes(length: int):
     return run
 
 
-def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
-    """Where strings of ``length`` bytes start that also start elsewhere in ``docs``.
-
-    ``docs`` holds ``row_id``, ``text_key`` and ``text``.  Returns runs of
-    neighbouring starts: ``row_id``, ``text_key``, ``first``, ``count``.
-    """
+@stored_result
+def _shared_phrases(docs: DataFrame, length: int) -> DataFrame:
+    """The phrases whose core occurs more than once, and whether it does so in different entries (``mixed``)."""
     phrases = stored(docs.mapInArrow(
         _phrases(length), "core long, entry long, row_id long, text_key long, first long, count int"))
     # The core lies in every string that starts in the phrase: where it is unique, so are they all.
     cores = stored(phrases.groupBy("core").agg(F.count("*").alias("n"), (F.min("entry") != F.max("entry")).alias("mixed"))
                    .where("n > 1").select("core", "mixed"))
-    shared = stored(phrases.join(cores, "core"))
+    return phrases.join(cores, "core")
+
+
+@stored_result
+def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
+    """Where strings of ``length`` bytes start that also start elsewhere in ``docs``.
+
+    ``docs`` holds ``row_id``, ``text_key`` and ``text``.  Returns for each
+    text with such strings ``row_id``, ``text_key`` and ``runs``, a list of
+    (``first``, ``count``) for neighbouring starts.
+    """
+    shared = _shared_phrases(docs, length)
     mixed = shared.where("mixed")
     entries = stored(mixed.groupBy("core", "entry").agg(
         (F.count("*") > 1).alias("many"), F.min(F.struct(*_KEY, "first", "count")).alias("at")))
@@ -128,7 +136,8 @@ def repeated_starts(docs: DataFrame, length: int) -> DataFrame:
     return (shared.where("NOT mixed").select(*found)
             .union(mixed.join(entries.where("many").select("core", "entry"), ["core", "entry"]).select(*found))
             .union(suffixes.where("NOT many").join(repeated, ["core", "suffix"])
-                   .select(*_KEY, "first", F.lit(1).alias("count"))))
+                   .select(*_KEY, "first", F.lit(1).alias("count")))
+            .groupBy(*_KEY).agg(F.collect_list(F.struct("first", "count")).alias("runs")))
 
 
 def _cut(length: int, whole_characters: bool):
@@ -181,8 +190,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool =
     """
     keyed = docs.select(F.struct("*").alias("row"), "text", F.coalesce("doc_id", F.lit(-1)).alias("row_id"),
                         F.xxhash64("text").alias("text_key"))
-    runs = stored(repeated_starts(keyed.select(*_KEY, "text"), length).groupBy(*_KEY)
-                  .agg(F.collect_list(F.struct("first", "count")).alias("runs")))
+    runs = repeated_starts(keyed.select(*_KEY, "text"), length)
     row = keyed.schema["row"].dataType.simpleString()
     return keyed.join(runs, _KEY, "left").select("row", "text", "runs").mapInArrow(
         _cut(length, whole_characters), f"row {row}, spans array<struct<start:long,end:long>>, kept binary")
