@@ -21,9 +21,9 @@ PASSAGE_BYTES = 200
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Reject documents unlike those labelled as good and not toxic."""
+    """Reject documents unlike those labelled as good and not toxic, and those with a toxic passage."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return Selection(docs, labels.where("quality = 1 AND toxic = 0")).select(docs)
+    return Selection(docs, labels.where("quality = 1 AND toxic = 0"), labels).select(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
