@@ -1,6 +1,7 @@
 """Fixity audit of web archives with Merkle trees.
 
-Every record of a WARC file has a digest.  The records that start within one
+Pages are written as WARC files, and a replica is judged by the bytes that its
+files hold.  Every record of a WARC file has a digest.  The records that start within one
 range of byte offsets are hashed in order to a leaf, neighbouring ranges to a
 wider range, and so on up to one root for each file.  Two replicas agree where
 their roots do.  Where they differ, the audit descends only into the ranges
@@ -9,9 +10,13 @@ whose hashes differ, down to the damaged records.
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blueline.session import stored
@@ -20,30 +25,90 @@ from blueline.session import stored
 RANGE_BYTES, FANOUT, LEVELS = 1 << 16, 16, 6
 
 
+#: What every record starts and ends with.
+_START, _END = b"WARC/1.0\r\n", b"\r\n\r\n"
+
+
+def _header_value(value: Column) -> Column:
+    """A value for one header line; line breaks in it are percent-encoded."""
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    return F.replace(F.replace(text, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+
+
 def warc_record(url: Column, identity: Column, body: Column) -> Column:
     """The bytes of a WARC resource record."""
     content = F.coalesce(body, F.lit("")).cast("binary")
     head = F.concat(
-        F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x-page:"), F.coalesce(identity.cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "), F.coalesce(url, F.lit("")), F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
+        F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x-page:"), _header_value(identity),
+        F.lit(">\r\nWARC-Target-URI: "), _header_value(url), F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(content).cast("string"), F.lit("\r\n\r\n"))
     return F.concat(head.cast("binary"), content, F.lit("\r\n\r\n").cast("binary"))
 
 
-def archive_index(pages: DataFrame, records_per_file: int = 1000) -> DataFrame:
-    """Lay out pages as records of WARC files: ``file``, ``offset``, ``length``, ``page_id``, ``digest``.
+def write_files(contents: DataFrame, folder: str) -> None:
+    """Write ``content`` (binary, ending in a line feed) to the file of its number ``file`` in a new folder.
+
+    The rows of one file must lie in one partition; they are written as they
+    are, without anything between them.
+    """
+    line = F.expr("substring(content, 1, octet_length(content) - 1)").cast("string")  # the writer adds the line feed
+    contents.select("file", line.alias("value")).write.partitionBy("file").option("lineSep", "\n").text(folder)
+
+
+def write_archive(pages: DataFrame, folder: str, records_per_file: int = 1000) -> None:
+    """Write pages as records of WARC files of at most ``records_per_file`` records in a new folder.
+
+    Each task writes the pages it reads, one file after the other, whatever
+    their ids are.  A page without an id, URL or body makes a valid record.
+    """
+    place = F.monotonically_increasing_id()  # the partition's number in the upper bits, the row's in the lower 33
+    rows = pages.select(place.alias("place"), warc_record(F.col("url"), F.col("page_id"), F.col("html")).alias("content"))
+    row = F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    write_files(rows.select((F.col("place") - row + F.floor(row / records_per_file)).alias("file"), "content"), folder)
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file`` and ``content`` of all files that :func:`write_files` left in a folder."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.regexp_extract("path", r"/file=(\d+)/[^/]*$", 1).cast("long").alias("file"), "content")
+
+
+def split_records(data: bytes) -> Iterator[tuple[int, int, str | None]]:
+    """Offset, length and page id of each record in a WARC file, which together cover all its bytes.
 
-    Pages are dealt to files by their id and stand there in its order; equal
-    ids follow each other by digest.  Only digests and lengths are moved, never
-    the records' bytes.  A page without an id, URL or body makes a valid record.
+    A record whose header or length is damaged reaches to the next start of a
+    record, and has no id if that cannot be read.
     """
-    files = max(1, -(-pages.count() // records_per_file))
-    record = warc_record(F.col("url"), F.col("page_id"), F.col("html"))
-    rows = pages.select("page_id", record.alias("record")).select(
-        "page_id", F.octet_length("record").cast("long").alias("length"), F.sha2("record", 256).alias("digest"),
-        F.pmod(F.xxhash64("page_id"), F.lit(files)).alias("file"))
-    before = Window.partitionBy("file").orderBy("page_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0).cast("long")))
+    start = 0
+    while start < len(data):
+        body = data.find(_END, start) + len(_END)
+        head = data[start:body] if body >= len(_END) else b""
+        size = re.search(rb"\r\nContent-Length: (\d{1,18})\r\n\r\n\Z", head)
+        stop = body + int(size[1]) + len(_END) if size and head.startswith(_START) else len(data) + 1
+        if stop > len(data) or data[stop - len(_END):stop] != _END and not data.startswith(_START, stop):
+            following = data.find(_END + _START, start)
+            stop = following + len(_END) if following >= 0 else len(data)
+        identity = re.search(rb"\r\nWARC-Record-ID: <urn:x-page:([^\r\n]+)>\r\n", head)
+        yield start, stop - start, identity[1].decode(errors="replace") if identity else None
+        start = stop
+
+
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for file, content in zip(batch.column("file"), batch.column("content")):
+            data = content.as_py()
+            records = list(split_records(data))
+            offsets, lengths, ids = zip(*records) if records else ((), (), ())
+            digests = [hashlib.sha256(memoryview(data)[at:at + length]).hexdigest() for at, length in zip(offsets, lengths)]
+            yield pa.record_batch({
+                "file": pa.array([file.as_py()] * len(records), pa.int64()), "offset": pa.array(offsets, pa.int64()),
+                "length": pa.array(lengths, pa.int64()), "page_id": pa.array(ids, pa.string()),
+                "digest": pa.array(digests, pa.string())})
+
+
+def archive_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the stored bytes of all files of an archive: ``file``, ``offset``, ``length``, ``page_id``, ``digest``."""
+    return read_files(spark, folder).mapInArrow(_index, "file long, offset long, length long, page_id string, digest string")
 
 
 def _hash_in_order(part: str, *columns: str) -> Column:
@@ -73,7 +138,9 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
 
     Returns ``file``, ``offset``, ``page_id``, ``status`` (``changed``,
     ``missing`` from the replica, or ``extra`` in it), ``expected`` and
-    ``found``, the digests.  Equal indexes give no rows.
+``found``, the digests.  Equal indexes give no rows.  Records are compared
+    by their place: where bytes are gone from the middle of a file, all records
+    behind the gap count as missing and, at their new offsets, as extra.
     """
     original, replica = stored(original), stored(replica)
     trees = merkle_tree(original), merkle_tree(replica)

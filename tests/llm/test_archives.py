@@ -1,8 +1,11 @@
 import hashlib
+import shutil
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from blueline.llm.archives import archive_index, audit_replicas, merkle_tree
+from blueline.llm.archives import archive_index, audit_replicas, merkle_tree, write_archive
 
 
 def pages(spark, count):
@@ -10,23 +13,64 @@ def pages(spark, count):
     return spark.createDataFrame(rows + [(None, None, None, None)], "page_id long, url string, html string, digest string")
 
 
-def test_index_lays_out_whole_records(spark):
-    rows = sorted(archive_index(pages(spark, 200), 50).collect(), key=lambda row: (row.file, row.offset))
+@pytest.fixture
+def archive(spark, tmp_path):
+    """Write pages to a new folder and return it."""
+    def build(table, records_per_file):
+        folder = tmp_path / "archive"
+        write_archive(table, str(folder), records_per_file)
+        return folder
+    return build
+
+
+def test_index_lays_out_whole_records(spark, archive):
+    folder = archive(pages(spark, 200), 50)
+    rows = sorted(archive_index(spark, str(folder)).collect(), key=lambda row: (row.file, row.offset))
     assert len(rows) == 201
     for before, row in zip([None, *rows], rows):
         assert row.offset == (before.offset + before.length if before and before.file == row.file else 0)
     body = ("é" * (5 * 37)).encode()
     record = (b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x-page:5>\r\nWARC-Target-URI: http://a.example/5\r\n"
               b"Content-Type: text/html\r\nContent-Length: %d\r\n\r\n" % len(body)) + body + b"\r\n\r\n"
-    assert [(row.length, row.digest) for row in rows if row.page_id == 5] == [(len(record), hashlib.sha256(record).hexdigest())]
+    assert [(row.length, row.digest) for row in rows if row.page_id == "5"] == [(len(record), hashlib.sha256(record).hexdigest())]
+    assert record in b"".join(path.read_bytes() for path in folder.rglob("part-*"))
+
+
+def test_audit_reads_damage_in_stored_bytes(spark, archive, tmp_path):
+    folder = archive(pages(spark, 300).coalesce(1), 100)
+    index = archive_index(spark, str(folder))
+    copy = shutil.copytree(folder, tmp_path / "replica", ignore=shutil.ignore_patterns("*.crc"))
+    at = {row.page_id: row for row in index.collect()}
+
+    def change(page, edit):
+        path = next(Path(copy, f"file={at[page].file}").glob("part-*"))
+        data = bytearray(path.read_bytes())
+        edit(data, at[page].offset, at[page].length)
+        path.write_bytes(data)
+
+    # Damage made up for the test: a flipped byte, a broken start, a broken length and a cut file.
+    def flip(place):
+        def edit(data, offset, length):
+            data[offset + place(data, offset, length)] ^= 1
+        return edit
+    change("50", flip(lambda data, offset, length: length - 9))
+    change("60", flip(lambda data, offset, length: 2))
+    change("150", flip(lambda data, offset, length: data.index(b"Content-Length", offset) - offset + 16))
+    change("160", flip(lambda data, offset, length: length - 1))
+
+    def cut(data, offset, length):
+        del data[offset + length // 2:]
+    change("297", cut)
+    found = {(row.page_id, row.status) for row in audit_replicas(index, archive_index(spark, str(copy))).collect()}
+    assert found == {*((page, "changed") for page in ("50", "60", "150", "160", "297")), ("298", "missing"), ("299", "missing")}
 
 
-def test_audit_finds_exactly_the_damage(spark):
-    index = archive_index(pages(spark, 1500), 300)
+def test_audit_finds_exactly_the_damage(spark, archive):
+    index = archive_index(spark, str(archive(pages(spark, 1500), 300)))
     damaged = (index.where("page_id IS NULL OR page_id NOT IN (7, 1400)")
                .withColumn("digest", F.when(F.col("page_id").isin(0, 700, 701), "broken").otherwise(F.col("digest")))
-               .union(spark.createDataFrame([(9999, 10, "new", 2, 10 ** 9)], "page_id long, length long, digest string, file long, offset long")))
-    found = {(row.page_id, row.status) for row in audit_replicas(index, damaged).collect()}
+               .union(spark.createDataFrame([(2, 10 ** 9, 10, "9999", "new")], index.schema)))
+    found = {(int(row.page_id), row.status) for row in audit_replicas(index, damaged).collect()}
     assert found == {(7, "missing"), (1400, "missing"), (0, "changed"), (700, "changed"), (701, "changed"), (9999, "extra")}
     assert audit_replicas(index, index).collect() == []
     assert audit_replicas(index.limit(0), index.limit(0)).collect() == []
