@@ -36,6 +36,12 @@ def test_index_lays_out_whole_records(spark, archive):
     assert record in b"".join(path.read_bytes() for path in folder.rglob("part-*"))
 
 
+def test_equal_ids_are_spread_over_bounded_files(spark, archive):
+    same = spark.range(1000).select(F.lit(7).alias("page_id"), F.lit("u\r\n\r\nv").alias("url"), F.lit("WARC/1.0\r\n").alias("html"))
+    index = archive_index(spark, str(archive(same, 30)))
+    assert index.count() == 1000 and index.groupBy("file").count().agg(F.max("count")).first()[0] == 30
+
+
 def test_audit_reads_damage_in_stored_bytes(spark, archive, tmp_path):
     folder = archive(pages(spark, 300).coalesce(1), 100)
     index = archive_index(spark, str(folder))
