@@ -60,6 +60,7 @@ _NOTICES = [
     ("isc", "permission to use", "permission to use copy modify and or distribute this software for any purpose"),
     ("bsd-4", "advertising", "all advertising materials mentioning features or use of this software"),
     ("bsd-3", "endorse", "neither the name of .{1,80}? may be used to endorse or promote products"),
+    ("bsd-3", "endorse", "may be used to endorse or promote products"),  # after names of any length
     ("bsd-2", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("bsd-4", "bsd", "(?:4|four) clause bsd licen[sc]e"), ("bsd-3", "bsd", "(?:3|three) clause bsd licen[sc]e"),
     ("bsd-2", "bsd", "(?:2|two) clause bsd licen[sc]e"), ("bsd-3", "bsd", "(?:new|modified|revised) bsd licen[sc]e"),

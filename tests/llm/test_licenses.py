@@ -21,6 +21,8 @@ TEXTS = {  # notices made up for the test, with the labels that they should get
     "CC BY-NC 4.0": "cc-by-nc,cc-by-nc-4", "cc by nc": "cc-by-nc", "CC BY-SA": "cc-by-sa",
     "Creative Commons Attribution-ShareAlike 3.0": "cc-by-sa-3", "SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
     "© ünder the Mit License é cc by nc ü": "cc-by-nc,mit", "the \u212aelvin sign under the mit licens\u0130": "",
+    "Neither the name of the National Institute of Advanced Industrial Science and Technology nor the names of its "
+    "contributors may be used to endorse or promote products derived from this software": "bsd-3",
     "word " * 20000 + "under the mit license " * 300: "mit",
 }
 
