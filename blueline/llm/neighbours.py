@@ -102,7 +102,8 @@ def nearest_neighbours(rows: DataFrame, every: int = 100, count: int = 10, table
     Nearness is the Euclidean distance of the vectors in ``embedding``, which
     should have about unit length: buckets depend on directions only.  The
     number of buckets that a query probes is fitted so that ``recall`` of the
-    true neighbours of ``sample`` vectors share a probed bucket.  Returns
+    true neighbours of ``sample`` vectors share a probed bucket.  A query whose
+    buckets hold fewer than ``count`` rows is compared with all rows.  Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` (the distance),
     ties to the smaller ``vec_id``.  Rows without an id, without a vector,
     with missing or non-finite components or with zeros only take no part;
@@ -114,4 +115,8 @@ def nearest_neighbours(rows: DataFrame, every: int = 100, count: int = 10, table
     schema = "size int, table int, bucket int, vec_id long, vector array<double>"
     pairs = search_cells(rows.mapInArrow(_buckets(tables, 1), schema), queries.mapInArrow(_buckets(tables, probes), schema),
                          ["size", "table", "bucket"], _nearest(count), "double")
-    return ranked(pairs, F.asc("score"), count)
+    found = stored(ranked(pairs, F.asc("score"), count))
+    full = found.where(F.col("rank") == count).select("query_id")
+    short = stored(queries.join(full, F.col("vec_id") == F.col("query_id"), "left_anti"))
+    rest = ranked(search_cells(rows, short, ["size"], _nearest(count), "double"), F.asc("score"), count)
+    return found.join(full, "query_id", "left_semi").select(found.columns).unionByName(rest)

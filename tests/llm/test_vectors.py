@@ -87,6 +87,14 @@ def test_neighbours_of_odd_vectors(spark):
     assert recall(found, usable(vectors, False), 10, 5) >= 0.9
 
 
+def test_isolated_vectors_get_all_neighbours(spark):
+    """A tight cluster needs few probes; a vector opposite to it still gets as many neighbours."""
+    vectors = (np.eye(16)[0] + np.random.default_rng(6).normal(size=(600, 16)) * 1e-3).astype(np.float32)
+    vectors[0] *= -1
+    found = nearest_neighbours(embeddings(spark, [row.tolist() for row in vectors]), every=100, count=10).collect()
+    assert sorted((row.query_id, row.rank) for row in found) == [(i, k) for i in range(0, 600, 100) for k in range(1, 11)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_recall_on_stored_vectors(spark, scale):
     table = spark.read.parquet(data_dir(scale) + "/embeddings.parquet")
