@@ -1,9 +1,10 @@
-"""The operators applied to the stored tables ``documents``, ``pages`` and ``embeddings`` of a folder."""
+"""The operators applied to the stored tables ``documents``, ``benchmark``, ``pages`` and ``embeddings`` of a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blueline.llm.common_lines import common_line_digest
 from blueline.llm.licenses import scan_licenses
 from blueline.llm.metric_tree import largest_products
 from blueline.llm.near_duplicates import near_duplicate_groups
@@ -12,7 +13,9 @@ from blueline.llm.packing import packing_digest
 from blueline.llm.pieces import encoded_round_trip
 from blueline.llm.quality import quality_decisions
 from blueline.llm.repeats import repeat_digest
+from blueline.llm.resampling import resampling_draws
 from blueline.llm.url_filter import filter_urls
+from blueline.llm.whitening import whitening_digest
 
 #: Verdict, and the host and path that a URL must fall under.
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
@@ -66,3 +69,18 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of each fiftieth vector with all others."""
     return largest_products(_table(spark, folder, "embeddings"), every=50, count=5)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading components of each vector, uncorrelated and of unit variance."""
+    return whitening_digest(_table(spark, folder, "embeddings"), count=32)
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that at least ten documents share."""
+    return common_line_digest(_table(spark, folder, "documents"), least=10)
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of a twentieth of the documents, in favour of those that resemble the benchmark texts."""
+    return resampling_draws(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=5)
