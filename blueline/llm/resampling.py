@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, pre_tokenizers
+from tokenizers import PreTokenizedString, Regex, pre_tokenizers
 
 from blueline.llm.hashing import text_chunks
 from blueline.operators.keys import add_surrogate_key
@@ -85,8 +85,10 @@ def _runs(column: pa.Array, longest: int) -> Iterator[tuple[int, np.ndarray, lis
     for row, data, bounds in text_chunks(column):
         folded, words, counts = _FOLDED[data].tobytes(), [], []
         for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            found = splitter.pre_tokenize_str(folded[low:high].decode()) if low < high else []
-            words += [word for word, _ in found]
+            text = PreTokenizedString(folded[low:high].decode())
+            splitter.pre_tokenize(text)
+            found = text.get_splits("original", "byte")  # offsets in characters would take most of the time
+            words += [word for word, _, _ in found]
             counts.append(len(found))
         coded = pa.array(words, pa.string()).dictionary_encode()
         known = coded.dictionary.cast(pa.binary()).to_pylist()
