@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -13,6 +14,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: How byte-level BPE splits a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,6 +41,25 @@ def byte_level_encoding(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+#: White space that the fast encoder might not survive: it goes one call deeper for each character of a run.
+_LONG_SPACE = re.compile(r"\s{20000}")
+
+
+def text_encoder(definition: str) -> Callable[[str], list[int]]:
+    """A function from a text, whatever it holds, to its ids by a byte-level BPE ``tokenizer.json``."""
+    encoding = byte_level_encoding(definition)
+    special = encoding.special_tokens_set
+    reference = lru_cache(maxsize=1)(lambda: Tokenizer.from_str(definition))
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= 20000 and _LONG_SPACE.search(text):
+            return reference().encode(text, add_special_tokens=False).ids
+        if any(token in text for token in special):
+            return encoding.encode(text, allowed_special="all")
+        return encoding.encode_ordinary(text)
+    return encode
+
+
 class OpenBins:
     """Online best fit with a bounded number of open bins.
 
@@ -87,18 +108,14 @@ def cut_pieces(size: int, capacity: int) -> Iterable[tuple[int, int]]:
 
 def _pack(definition: str, capacity: int, end: int, open_bins: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(definition)
-        special = encoding.special_tokens_set
+        encode = text_encoder(definition)
         bins, base = OpenBins(capacity, open_bins), TaskContext.get().partitionId() << 40
         for batch in batches:
             texts = batch.column("text")
             for low in range(0, len(texts), 1000):
                 tokens, pieces = [], []
                 for row, text in enumerate(texts.slice(low, 1000).to_pylist(), low):
-                    text = text or ""
-                    ids = (encoding.encode(text, allowed_special="all") if any(s in text for s in special)
-                           else encoding.encode_ordinary(text))
-                    ids.append(end)
+                    ids = [*encode(text or ""), end]
                     data = np.array(ids, dtype="<u4").tobytes()
                     for piece, (start, length) in enumerate(cut_pieces(len(ids), capacity)):
                         pieces.append((length, row, piece, start))

@@ -70,3 +70,10 @@ def test_best_fit_equals_a_search_over_all_open_bins():
         left = free.pop(found) - length
         if left:
             free[found] = left
+
+
+def test_very_long_runs_of_white_space(spark, documents):
+    # made-up texts, each with one run that is far longer than in any real text
+    runs = [" " * 1_000_000, "\t" * 1_000_000, "\n" * 1_000_000, "\r\n" * 300_000]
+    texts = runs + [f"a{run}b" for run in runs] + ["word " * 100_000, "<|endoftext|>" + " " * 30_000]
+    assert check(packing_digest(documents(texts)).collect(), dict(enumerate(texts)))
