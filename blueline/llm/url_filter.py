@@ -18,7 +18,7 @@ from blueline.session import stored
 
 #: Bits of a filter for each key in it, and hash functions for each key.
 BITS_PER_KEY, HASHES = 10, 4
-#: Largest filter in 64-bit words (64 MB): a longer list is looked up by a join instead.
+#: Largest filter in 64-bit words (64 MB): hosts that would need a larger one are looked up by a join instead.
 MOST_WORDS = 1 << 23
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -71,13 +71,14 @@ class Cascade:
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add whether ``host`` is listed as ``name``."""
-        if self.rest is not None and not self._levels:
-            return rows.join(self.rest.withColumn(name, F.lit(True)), "host", "left").fillna(False, [name])
         answer = F.lit(len(self._levels) % 2 == 1)
+        if self.rest is not None:  # hosts that pass all filters are listed if they are among the rest
+            rows = rows.join(self.rest.select("host", F.lit(True).alias("__rest")), "host", "left")
+            answer = F.col("__rest").isNotNull()
         for level in reversed(range(len(self._levels))):
             words, size = self._levels[level]
             answer = F.when(~_passes(F.col("host"), words.scalar(), level, size), F.lit(level % 2 == 1)).otherwise(answer)
-        return rows.withColumn(name, answer)
+        return rows.withColumn(name, answer).drop("__rest")
 
 
 def matching_rule(rules: list[tuple[str, str]]) -> Column:

@@ -32,9 +32,14 @@ def test_rules_and_parts(spark):
     assert filter_urls(pages.limit(0), RULES).collect() == []
 
 
-@pytest.mark.parametrize("share, words", [(0, 9999), (3, 9999), (50, 9999), (100, 9999), (50, 1)])
-def test_cascade_is_exact_for_all_hosts(spark, monkeypatch, share, words):
+@pytest.mark.parametrize("hosts, share, words, filters", [
+    (3000, 0, 9999, 0), (3000, 3, 9999, None), (3000, 50, 9999, None), (3000, 100, 9999, 1), (3000, 50, 1, 0), (60_000, 1, 94, 1)])
+def test_cascade_is_exact_for_all_hosts(spark, monkeypatch, hosts, share, words, filters):
+    """Also where the first or the second filter would exceed the limit."""
     monkeypatch.setattr(url_filter, "MOST_WORDS", words)
-    hosts = spark.range(3000).select(F.concat(F.lit("h"), "id").alias("host"), (F.col("id") % 100 < share).alias("wanted"))
+    hosts = spark.range(hosts).select(F.concat(F.lit("h"), "id").alias("host"), (F.col("id") % 100 < share).alias("wanted"))
     cascade = Cascade(hosts, hosts.where("wanted"))
-    assert cascade.mark(hosts, "found").where("found <> wanted OR found IS NULL").count() == 0
+    assert filters in (None, len(cascade._levels)) and (cascade.rest is None) == (words == 9999)
+    found = cascade.mark(hosts, "found")
+    assert found.columns == ["host", "wanted", "found"]
+    assert found.where("found <> wanted OR found IS NULL").count() == 0 and found.count() == hosts.count()
