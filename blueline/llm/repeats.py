@@ -197,8 +197,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, whole_characters: bool =
 
 
 def repeat_digest(docs: DataFrame, length: int = 400) -> DataFrame:
-    """What :func:`remove_repeats` takes from each text, with a digest of what stays."""
+    """What :func:`remove_repeats` takes from each text, with what stays and a digest of its bytes.
+
+    In ``text``, a character that a cut has split is replaced by U+FFFD.
+    """
     size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long")
     return remove_repeats(docs.select("doc_id", "text"), length).select(
         "row.doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -19,7 +19,7 @@ def brute_force(texts, length):
                 gone[i:i + length] = [True] * length
         spans = sum(a and not b for a, b in zip(gone, [False, *gone]))
         kept = bytes(byte for byte, cut in zip(text, gone) if not cut)
-        rows.append((k, len(text), sum(gone), spans, hashlib.sha256(kept).hexdigest()))
+        rows.append((k, len(text), sum(gone), spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace")))
     return rows
 
 
@@ -41,7 +41,7 @@ def varied(words, seed):
 def test_digest_equals_counting_every_string(documents, words, length):
     texts = varied(words, length)
     found = repeat_digest(documents(texts), length)
-    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
     assert sorted(tuple(row) for row in found.collect()) == brute_force(texts, length)
 
 
