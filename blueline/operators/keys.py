@@ -13,6 +13,7 @@ second time for the counts could divide the rows differently.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +50,33 @@ def add_surrogate_key(df: DataFrame, order_by: Sequence[Column | str], name: str
     return out.select(*cols)
 
 
+def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    return reduce(Column.__and__, (left[c].eqNullSafe(right[c]) for c in columns))
+
+
+def extend_keys(registry: DataFrame | None, members: DataFrame, natural: Sequence[str], name: str = "id") -> DataFrame:
+    """A registry from natural to surrogate keys after ``members`` have been added to it.
+
+    Members that the registry knows keep their keys for good; new ones get the
+    numbers that follow, in the order of their natural keys (NULL first, and
+    equal to NULL).  Members that no longer occur stay in the registry, so that
+    nobody else gets their keys.
+    """
+    members = members.select(*natural).distinct()
+    order = [F.col(c).asc_nulls_first() for c in natural]
+    if registry is None:
+        return add_surrogate_key(members, order, name)
+    new = members.join(registry, _same(members, registry, natural), "left_anti")
+    last = registry.agg(F.max(name)).first()[0] or 0
+    return registry.unionByName(add_surrogate_key(new, order, name).withColumn(name, F.col(name) + last))
+
+
+def with_registered_keys(rows: DataFrame, registry: DataFrame, natural: Sequence[str], name: str = "id") -> DataFrame:
+    """``rows`` with the key that ``registry`` gives each, in place of any column ``name`` they have."""
+    rows = rows.drop(name)
+    return rows.join(registry, _same(rows, registry, natural)).select(registry[name], *(rows[c] for c in rows.columns))
+
+
 def add_row_ids(df: DataFrame, name: str = "id") -> DataFrame:
     """Distinct consecutive ids 1..N in the current partition order (no sort).
 

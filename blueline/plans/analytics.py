@@ -360,6 +360,16 @@ def merge_latest_outcomes(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     return merged.unionByName(street.filter(F.col("crime_id").isNull())).select(*street.columns)
 
 
+def incidents_by_force(fact: DataFrame, dates: DataFrame, geo: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Fact rows per month, force, crime type and outcome, as their dimension rows name them; a missing key gives NULL."""
+    key = lambda dim, name, *columns: dim.select(F.col("id").alias(name), *columns)
+    return (fact.groupBy("date_id", "geo_id", "crime_outcome_id").agg(F.count(F.lit(1)).alias("n"))
+            .join(key(dates, "date_id", "year", "month"), "date_id", "left")
+            .join(key(geo, "geo_id", "force_code"), "geo_id", "left")
+            .join(key(outcomes, "crime_outcome_id", "crime_type", "outcome_flag"), "crime_outcome_id", "left")
+            .groupBy("year", "month", "force_code", "crime_type", "outcome_flag").agg(F.sum("n").alias("incidents")))
+
+
 def crime_by_deprivation_decile(cells: DataFrame, geo: DataFrame, population: DataFrame) -> DataFrame:
     """Incidents and incidents per 1,000 residents by IMD decile, domain, year and crime type.
 

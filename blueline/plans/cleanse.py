@@ -83,6 +83,11 @@ def clean_outcomes(raw: DataFrame, street: DataFrame) -> DataFrame:
     return repair_outcomes(raw).join(ids, "crime_id", "left_semi")
 
 
+def relative_file(source_file: str = "source_file") -> Column:
+    """A feed file's path within its archive: what follows the first ``/``."""
+    return F.expr(f"substr({source_file}, length(substring_index({source_file}, '/', 1)) + 2)")
+
+
 def archive_overlap_dedup(raw: DataFrame) -> DataFrame:
     """Keep one archive's copy of every file delivered in several archives.
 
@@ -91,7 +96,6 @@ def archive_overlap_dedup(raw: DataFrame) -> DataFrame:
     of a kept file all stay.
     """
     archive = F.substring_index(F.col("source_file"), "/", 1)
-    rel = F.expr("substr(source_file, length(substring_index(source_file, '/', 1)) + 2)")
-    tagged = raw.withColumn("__archive", archive).withColumn("__rel", rel)
+    tagged = raw.withColumn("__archive", archive).withColumn("__rel", relative_file())
     keep = (tagged.groupBy("__rel").agg(F.min("__archive").alias("__archive")))
     return tagged.join(keep, ["__rel", "__archive"], "left_semi").select(*raw.columns)

@@ -15,9 +15,10 @@ from blueline.plans import analytics as A
 from blueline.plans import cleanse as C
 from blueline.plans import locate as L
 from blueline.plans import star as D
-from blueline.plans.incremental import commit_version, latest_version, read_version
+from blueline.plans import incremental as I
 from blueline.plans.pipeline import pipeline_for
 from blueline.sources.feeds import OUTCOMES, SEARCH, STREET, width_violations
+from blueline.sources.tableset import TableSet
 
 
 def _p(spark, source_dir):
@@ -338,22 +339,35 @@ def outcome_lag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def street_outcome_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the latest outcome updates into the stored street table, as its next version.
+    """Merge the latest outcome updates into the stored street table.
 
     Every column of the stored rows is kept; ``last_outcome`` takes the
-    latest update and ``outcome_year``/``outcome_month`` record it.  The
-    merge starts from the table's latest version, so updates of earlier
-    feeds stay, and running it again commits the same rows.
+    latest update and ``outcome_year``/``outcome_month`` record it.  Updates
+    of earlier feeds stay, only months with a changed crime are written
+    again, and running the merge again changes nothing.
     """
     p = _p(spark, source_dir)
-    outcomes, path = p.clean_outcomes(), p.street_table_path()
-    merged = A.merge_latest_outcomes(latest_version(spark, path), outcomes)
-    version = commit_version(spark, merged, path)
-    return read_version(spark, path, version).select(
+    tables = TableSet(spark, p.warehouse.path("clean", "street_outcomes"))
+    if "street" not in tables:
+        none = F.lit(None).cast("int")
+        tables.append("street", p.clean_street().withColumns({"outcome_year": none, "outcome_month": none}))
+        tables.commit()
+    return I.merge_outcomes(tables, p.clean_outcomes()).select(
         "crime_id", "year", "month", "force_label", "lsoa_code", "crime_type", "last_outcome",
         "outcome_year", "outcome_month")
 
 
+def refresh_star_schema(spark: SparkSession, source_dir: str, star_dir: str) -> DataFrame:
+    """Add the incident files that are new in ``source_dir`` to the star schema kept in ``star_dir``; returns its fact.
+
+    The first call creates the star schema.  Its tables can be read with
+    :class:`~blueline.sources.tableset.TableSet`.
+    """
+    tables = TableSet(spark, star_dir)
+    I.refresh_star_schema(tables, _p(spark, source_dir))
+    return tables.read("fact")
+
+
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole job, check it, and return one row per stored table with its row count.
 

@@ -25,7 +25,6 @@ from blueline.plans import locate as L
 from blueline.plans import sheets as S
 from blueline.plans import star as D
 from blueline.plans import vocabulary as V
-from blueline.plans.incremental import commit_version, read_version
 from blueline.session import Warehouse
 from blueline.sources.tables import read_table
 
@@ -39,6 +38,7 @@ class Pipeline:
         self.source_dir = source_dir.rstrip("/")
         self.warehouse = warehouse or Warehouse(spark)
         self.as_of = as_of
+        self._tables: dict[str, DataFrame] = {}
         self._done: dict[str, DataFrame] = {}
         self._scalars: dict[str, float] = {}
         self._lock = threading.Lock()
@@ -48,7 +48,19 @@ class Pipeline:
     # -- plumbing ----------------------------------------------------------
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.source_dir, name)
+        return self._tables[name] if name in self._tables else read_table(self.spark, self.source_dir, name)
+
+    #: Stages that boundaries and sheets decide, whatever the incidents.
+    REFERENCE_STAGES = ("force_boundaries", "lsoa_boundaries", "force_cells", "lsoa_cells")
+
+    def variant(self, tables: dict[str, DataFrame] | None = None, stages: dict[str, DataFrame] | None = None) -> Pipeline:
+        """The same job with other raw tables of incidents or with given stages; boundary and sheet stages are shared."""
+        self.warm([self.force_index, self.lsoa_index] + [(lambda n=n: self.sheet(n)) for n in self.SHEETS])
+        other = Pipeline(self.spark, self.source_dir, as_of=self.as_of)
+        shared = (*self.REFERENCE_STAGES, *self.SHEETS)
+        other._done = {name: self._done[name] for name in shared} | (stages or {})
+        other._scalars, other._tables = dict(self._scalars), tables or {}
+        return other
 
     def _key_lock(self, name: str) -> threading.Lock:
         with self._lock:
@@ -76,20 +88,7 @@ class Pipeline:
     # -- feeds ---------------------------------------------------------------
 
     def clean_street(self) -> DataFrame:
-        """Clean street rows: version 1 of the stored, versioned street table.
-
-        Later merges (outcome updates) commit further versions of the same
-        table; the cleansed rows stay readable as version 1.
-        """
-        with self._key_lock("street"):
-            if "street" not in self._done:
-                path = self.street_table_path()
-                commit_version(self.spark, C.clean_street(self.raw("street_records")), path, version=1)
-                self._done["street"] = read_version(self.spark, path, 1)
-            return self._done["street"]
-
-    def street_table_path(self) -> str:
-        return self.warehouse.path("clean", "street")
+        return self._stage("street", lambda: C.clean_street(self.raw("street_records")))
 
     def clean_stop_search(self) -> DataFrame:
         return self._stage("stop_search", lambda: C.clean_stop_search(self.raw("search_records")))
@@ -185,8 +184,8 @@ class Pipeline:
         def build():
             self.warm([self.locate_street, lambda: self.sheet("firearm_dealers"),
                        lambda: self.sheet("drug_seizures")])
-            return D.area_hierarchy(self.raw("lsoa_lookup"), self.locate_street(), self.sheet("firearm_dealers"),
-                                    self.sheet("drug_seizures"))
+            return D.area_hierarchy(self.raw("lsoa_lookup"), D.street_places(self.locate_street()),
+                                    self.sheet("firearm_dealers"), self.sheet("drug_seizures"))
         return self._stage("area_hierarchy", build, "geo")
 
     def _dim_inputs(self, name: str) -> list:

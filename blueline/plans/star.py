@@ -41,23 +41,27 @@ def expand_grid(df: DataFrame, values: DataFrame, column: str) -> DataFrame:
 
 # --- geography ------------------------------------------------------------
 
-def area_hierarchy(lookup: DataFrame, located_street: DataFrame, dealers: DataFrame,
-                   seizures: DataFrame) -> DataFrame:
+def street_places(located_street: DataFrame) -> DataFrame:
+    """How many located street incidents each LSOA name has in each force."""
+    return (located_street.filter(F.col("lsoa_name").isNotNull())
+            .groupBy("lsoa_name", "force_code").agg(F.count(F.lit(1)).alias("n")))
+
+
+def area_hierarchy(lookup: DataFrame, places: DataFrame, dealers: DataFrame, seizures: DataFrame) -> DataFrame:
     """LSOA -> force -> region.
 
     Candidate LSOAs come from the lookup, in regions named by the dealers
     sheet (Scotland excluded).  The force of an LSOA name is the force with
-    most located street incidents there (ties to the lowest code); it must
-    occur among the seizure forces, which give its name.
+    most located street incidents there, as :func:`street_places` counts
+    them (ties to the lowest code); it must occur among the seizure forces,
+    which give its name.
     """
     regions = dealers.select(norm_key("region").alias("__rk")).filter(F.col("__rk").isNotNull()).distinct()
     cand = (lookup.filter(F.col("RGN11NM") != V.EXCLUDED_REGION)
             .select("LSOA11CD", "LSOA11NM", "RGN11CD", "RGN11NM").distinct()
             .withColumn("__rk", norm_key("RGN11NM")))
     cand = keep_known_keys(cand, regions, ["__rk"])
-    counts = (located_street.filter(F.col("lsoa_name").isNotNull())
-              .groupBy("lsoa_name", "force_code").agg(F.count(F.lit(1)).alias("n")))
-    best = (counts.groupBy("lsoa_name")
+    best = (places.groupBy("lsoa_name")
             .agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("force_code"))).alias("b"))
             .select("lsoa_name", F.col("b.force_code").alias("force_code")))
     named = seizures.groupBy("force_code").agg(F.min("force_name").alias("force_name"))
