@@ -146,6 +146,19 @@ def on_edge(e: Column, px: Column, py: Column) -> Column:
             & (py >= F.least(e["y1"], e["y2"])) & (py <= F.greatest(e["y1"], e["y2"])))
 
 
+def edges_touch(a: Column, b: Column) -> Column:
+    """True when two closed segments share a point: their boxes overlap and neither lies on one side of the other."""
+    def side(e, x, y):
+        return F.signum((x - e["x1"]) * (e["y2"] - e["y1"]) - (y - e["y1"]) * (e["x2"] - e["x1"]))
+
+    def overlap(low, high):
+        return ((F.least(a[low], a[high]) <= F.greatest(b[low], b[high]))
+                & (F.least(b[low], b[high]) <= F.greatest(a[low], a[high])))
+    return (overlap("x1", "x2") & overlap("y1", "y2")
+            & (side(a, b["x1"], b["y1"]) * side(a, b["x2"], b["y2"]) <= 0)
+            & (side(b, a["x1"], a["y1"]) * side(b, a["x2"], a["y2"]) <= 0))
+
+
 def ray_crosses(e: Column, px: Column, py: Column) -> Column:
     """Even-odd rule: does a ray from the point towards +lon cross edge ``e``?"""
     straddles = (e["y1"] > py) != (e["y2"] > py)

@@ -147,3 +147,21 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 
 
 # --- sources and sinks -------------------------------------------------------------
+
+
+def count_containing(rows: DataFrame, label: str, texts: DataFrame, text: str, name: str) -> DataFrame:
+    """Add as ``name`` how many rows of ``texts`` contain the row's ``label`` anywhere, whatever the case.
+
+    Every text is taken apart into its substrings, so that containment becomes
+    an equality join, of any size on either side.  Meant for short texts such
+    as names: one of n characters has up to n * (n + 1) / 2 parts.  A missing
+    label is contained in nothing.
+    """
+    whole = F.lower(F.col(text))
+    starts = F.sequence(F.lit(1), F.length(whole))
+    parts = F.flatten(F.transform(starts, lambda i: F.transform(
+        F.sequence(F.lit(1), F.length(whole) - i + 1), lambda n: F.substring(whole, i, n))))
+    counts = (texts.where(F.length(text) > 0).select(F.explode(F.array_distinct(parts)).alias("__part"))
+              .groupBy("__part").agg(F.count(F.lit(1)).alias("__n")))
+    joined = rows.join(counts, F.lower(F.col(label)) == F.col("__part"), "left")
+    return joined.select(*rows.columns, F.coalesce("__n", F.lit(0)).cast("long").alias(name))

@@ -28,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blueline.functions.geometry import edges_contain, polygon_edges
+from blueline.functions.geometry import edges_contain, edges_touch, polygon_edges
 
 
 def choose_cell_size(boundaries: DataFrame, bbox_col: str = "bbox") -> float:
@@ -78,3 +78,30 @@ def spatial_join(points: DataFrame, index: DataFrame, cell_size: float,
         ["__cx", "__cy"], "inner")
     return (joined.filter(edges_contain(F.col("edges"), px, py))
             .select(*points.columns, *keys))
+
+
+def touching_areas(areas: DataFrame, key: str, cell_size: float, polygons_col: str = "polygons") -> DataFrame:
+    """Pairs of areas (``a`` < ``b``, values of ``key``) that share at least one point.
+
+    Edges and corners count, the inside of a hole does not.  Areas meet where
+    two of their edges in the same grid cell touch, or where one area holds a
+    corner of the other.  Only areas with edges in the same cell are compared,
+    so the work grows with the length of the borders.
+    """
+    c = float(cell_size)
+    polygons = F.col(polygons_col)
+    edges = areas.select(F.col(key).alias("area"), F.explode(polygon_edges(polygons)).alias("e"))
+    cells = lambda low, high: F.sequence(F.floor(F.least(low, high) / c), F.floor(F.greatest(low, high) / c))
+    in_cells = (edges.withColumn("x", F.explode(cells(F.col("e.x1"), F.col("e.x2"))))
+                .withColumn("y", F.explode(cells(F.col("e.y1"), F.col("e.y2"))))
+                .groupBy("area", "x", "y").agg(F.collect_list("e").alias("edges")))
+    left = in_cells.select(F.col("area").alias("a"), "x", "y", F.col("edges").alias("left"))
+    right = in_cells.select(F.col("area").alias("b"), "x", "y", F.col("edges").alias("right"))
+    crossing = (left.join(right, ["x", "y"]).where("a < b")
+                .where(F.exists("left", lambda e: F.exists("right", lambda f: edges_touch(e, f)))).select("a", "b"))
+    corner = F.explode(F.transform(polygons, lambda p: p[0][0]))
+    corners = areas.select(F.col(key).alias("corner_of"), corner.alias("p")).select("corner_of", "p.lon", "p.lat")
+    index = build_cell_index(areas, [key], c, polygons_col)
+    inside = (spatial_join(corners, index, c, "lon", "lat").where(F.col(key) != F.col("corner_of"))
+              .select(F.least("corner_of", key).alias("a"), F.greatest("corner_of", key).alias("b")))
+    return crossing.union(inside).distinct()

@@ -8,13 +8,18 @@ dimensions are aggregated at their own grain before meeting fact counts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blueline.plans import vocabulary as V
+from blueline.operators.components import connected_components
 from blueline.operators.relational import dense_grid
+from blueline.operators.spatial import touching_areas
 from blueline.plans.star import RANK_COLUMNS
+from blueline.session import stored
 
 LEVELS = ("lsoa", "force", "region")
 
@@ -360,6 +365,46 @@ def merge_latest_outcomes(street: DataFrame, outcomes: DataFrame) -> DataFrame:
     return merged.unionByName(street.filter(F.col("crime_id").isNull())).select(*street.columns)
 
 
+def dashboard_map(cells: DataFrame, level: str = "lsoa", year: int = 2017, regions: Sequence[str] | None = ("Capital",),
+                  crime_type: str | None = None, more_than: int = 1) -> DataFrame:
+    """Areas of a level with more than ``more_than`` incidents for one choice of the dashboard's filters.
+
+    ``regions`` and ``crime_type`` match whatever their case; None takes all,
+    incidents without a type included.  A force that crosses a region's border
+    counts only its incidents inside the chosen regions.
+    """
+    if level not in LEVELS:
+        raise ValueError(f"level must be one of {', '.join(LEVELS)}")
+    chosen = cells.where(F.col("year") == year)
+    if regions is not None:
+        chosen = chosen.where(F.lower("region_name").isin([name.lower() for name in regions]))
+    if crime_type is not None:
+        chosen = chosen.where(F.lower("crime_type") == crime_type.lower())
+    return (chosen.groupBy(F.col(f"{level}_code").alias("area_code"))
+            .agg(F.min(f"{level}_name").alias("area_name"), F.sum("n").alias("incidents"))
+            .where(F.col("incidents") > more_than))
+
+
+def hotspot_clusters(rates: DataFrame, boundaries: DataFrame, cell_size: float, times: float = 2.0) -> DataFrame:
+    """Adjoining LSOAs whose crime rate exceeds ``times`` the year's average, joined into areas.
+
+    ``rates`` are those of :func:`crime_rate_per_thousand`.  A cluster is
+    named after its smallest LSOA code; a hot LSOA without hot neighbours is
+    one of its own.  Only the borders of hot LSOAs are compared.
+    """
+    rates = rates.where("rate IS NOT NULL")
+    average = rates.groupBy("year").agg((F.sum("incidents") * 1000 / F.sum("population")).alias("average"))
+    hot = stored(rates.join(average, "year").where(F.col("rate") > F.col("average") * times)
+                 .select("year", "lsoa_code", "incidents", "rate", F.concat_ws(" ", "year", "lsoa_code").alias("node")))
+    pairs = touching_areas(boundaries.join(hot, "lsoa_code", "left_semi"), "lsoa_code", cell_size)
+    at = lambda end: hot.select("year", F.col("lsoa_code").alias(end), F.col("node").alias(f"{end}_node"))
+    links = pairs.join(at("a"), "a").join(at("b"), ["year", "b"]).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
+    placed = hot.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    clusters = placed.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_lsoas"), F.sum("incidents").alias("cluster_incidents"))
+    code = F.substring_index("root", " ", -1).alias("cluster_code")
+    return placed.join(clusters, "root").select("year", "lsoa_code", "incidents", "rate", code, "cluster_lsoas", "cluster_incidents")
+
+
 def incidents_by_force(fact: DataFrame, dates: DataFrame, geo: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Fact rows per month, force, crime type and outcome, as their dimension rows name them; a missing key gives NULL."""
     key = lambda dim, name, *columns: dim.select(F.col("id").alias(name), *columns)

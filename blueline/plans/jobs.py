@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from blueline.operators.checks import check_unique, union_all
 from blueline.plans import analytics as A
+from blueline.plans import audit
 from blueline.plans import cleanse as C
 from blueline.plans import locate as L
+from blueline.plans import sheets as S
 from blueline.plans import star as D
 from blueline.plans import incremental as I
 from blueline.plans.pipeline import pipeline_for
@@ -150,7 +152,7 @@ def conform_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact (stored by year and month), with the output columns of the fact."""
-    return _p(spark, source_dir).fact_incidents().drop("month")
+    return _p(spark, source_dir).fact_incidents().drop("source", "month")
 
 
 def unmapped_categories_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,6 +231,27 @@ def hierarchy_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
                                      ("in_lookup", "in_boundaries", "in_hierarchy", "has_deprivation")])
 
 
+def check_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members of each dimension that its inputs call for, beside the rows that are stored."""
+    return _p(spark, source_dir).dimension_rows()
+
+
+def incident_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed and month, how many incidents each step from raw rows to fact keys keeps."""
+    p = _p(spark, source_dir)
+    fact = p.fact_incidents()
+    return audit.incident_funnel({
+        "street_raw": p.raw("street_records"), "street_clean": p.clean_street(), "street_located": p.locate_street(),
+        "search_raw": p.raw("search_records"), "search_clean": p.clean_stop_search(),
+        "search_located": p.locate_stop_search()}, fact)
+
+
+def taser_label_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Area labels of the yearly taser sheet that official force names cover, and the taser uses under each."""
+    p = _p(spark, source_dir)
+    return S.taser_label_coverage(p.grid(), p.forces_raw())
+
+
 # --- analysis ----------------------------------------------------------------
 
 def crime_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,6 +265,18 @@ def crime_hotspots(spark: SparkSession, source_dir: str, min_rate: float = 50.0)
     return A.crime_hotspots(p.crime_by_area(), p.dim("dim_geo"), p.dim("dim_population"), min_rate)
 
 
+def hotspot_clusters(spark: SparkSession, source_dir: str, times: float = 2.0) -> DataFrame:
+    """Adjoining LSOAs with more than ``times`` the average crime rate, joined into hotspot areas, per year."""
+    p = _p(spark, source_dir)
+    _, cell = p.lsoa_index()
+    return A.hotspot_clusters(p.crime_rate_per_thousand(), p.lsoa_boundaries(), cell, times)
+
+
+def dashboard_map(spark: SparkSession, source_dir: str, **filters) -> DataFrame:
+    """Incidents per area for one choice of the dashboard's filters, see :func:`analytics.dashboard_map`."""
+    return A.dashboard_map(_p(spark, source_dir).cells(), **filters)
+
+
 def crime_rate_per_thousand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Incidents per 1,000 residents for each LSOA and population year."""
     return _p(spark, source_dir).crime_rate_per_thousand()
@@ -371,10 +406,12 @@ def refresh_star_schema(spark: SparkSession, source_dir: str, star_dir: str) ->
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole job, check it, and return one row per stored table with its row count.
 
-    Fails when the fact has orphan keys or loses conformed incidents.
+    Fails when a dimension has lost members, or the fact has orphan keys or
+    has lost conformed incidents.
     """
     p = _p(spark, source_dir)
     p.warm_model()
+    p.verify_dimensions()
     p.fact_incidents()
     p.warm([(lambda n=n: p.supplementary(n))
             for n in ("seizure_snapshot", "certificates_by_age", "certificates_by_gender")])

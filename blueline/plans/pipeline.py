@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blueline.operators.checks import check_foreign_keys
+from blueline.operators.checks import check_foreign_keys, union_all
 from blueline.operators.spatial import build_cell_index, choose_cell_size
 from blueline.plans import analytics as A
 from blueline.plans import boundaries as B
@@ -25,6 +25,7 @@ from blueline.plans import locate as L
 from blueline.plans import sheets as S
 from blueline.plans import star as D
 from blueline.plans import vocabulary as V
+from blueline.plans.audit import expected_members
 from blueline.session import Warehouse
 from blueline.sources.tables import read_table
 
@@ -301,6 +302,23 @@ class Pipeline:
         if fact.count() != self.conform_incidents().count():
             raise ValueError("fact row count differs from the conformed incidents")
 
+    def dimension_rows(self) -> DataFrame:
+        """``dimension``, ``expected`` and ``rows``: the members that the inputs call for and those that are stored."""
+        boundaries = {"lsoa_code": self.lsoa_boundaries().select("lsoa_code"),
+                      "force_code": self.force_boundaries().select(F.col("area_code").alias("force_code"))}
+        deprivation = self.sheet("deprivation_england").select("lsoa_code").union(self.sheet("deprivation_wales").select("lsoa_code"))
+        expected = expected_members(self.area_hierarchy(), boundaries, deprivation, self.sheet("lsoa_population"),
+                                    self.clean_stop_search(), self.as_of)
+        rows = union_all([table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dimension"), "rows")
+                          for name, table in self.dims().items()])
+        return expected.join(rows, "dimension").select("dimension", "expected", "rows")
+
+    def verify_dimensions(self) -> None:
+        """Raise when a dimension has lost or gained members."""
+        wrong = self.dimension_rows().where("rows <> expected").collect()
+        if wrong:
+            raise ValueError("; ".join(f"{name} has {rows} rows, expected {expected}" for name, expected, rows in wrong))
+
     def supplementary(self, name: str) -> DataFrame:
         """A supplementary force table with the yearly force key attached."""
         src = {"seizure_snapshot": "drug_seizure_snapshot", "certificates_by_age": "certificates_by_age",

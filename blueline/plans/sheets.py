@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from blueline.functions.periods import (
     half_year_to_year, quarter_label_quarter, quarter_label_year, year_after_slash, year_ending_march)
-from blueline.functions.text import canonical_label, clean_text, measure, measure_int, measure_long, norm_key, slice_text
+from blueline.functions.text import (
+    canonical_label, clean_text, measure, measure_int, measure_long, norm_key, slice_text, strip_footnote)
 from blueline.operators.ordered import carry_section_header, fill_down
 from blueline.functions.measures import coalesce_series, combine_measures
 from blueline.operators.relational import (
-    delete_where, drop_total_rows, head_rows, inner_join, keep_known_keys, min_by_group, partition_min,
+    count_containing, delete_where, drop_total_rows, head_rows, inner_join, keep_known_keys, min_by_group, partition_min,
     with_constants)
 from blueline.operators.reshape import pivot_by_labels, unpivot_cells
 from blueline.plans import vocabulary as V
@@ -256,6 +257,18 @@ def taser_use(grid: DataFrame, forces: DataFrame) -> DataFrame:
             .select("year", "force_code", "force_name", "taser_uses"))
 
 
+def taser_label_coverage(grid: DataFrame, forces: DataFrame, exceptions: Sequence[str] = V.TASER_LABEL_EXCEPTIONS) -> DataFrame:
+    """Area labels of the yearly taser sheet, whether official force names cover them, and the taser uses at stake."""
+    label, uses = F.lower(strip_footnote(f(2))), F.trim(f(8))
+    rows = data_rows(grid, "taser_annual").select(label.alias("label"), F.when(uses.rlike("^[0-9]+$"), uses).cast("long").alias("uses"))
+    labels = (rows.where("label <> ''").groupBy("label")
+              .agg(F.count(F.lit(1)).alias("sheet_rows"), F.sum("uses").alias("taser_uses")))
+    counted = count_containing(labels, "label", forces, "pfa16nm", "forces")
+    listed = F.col("label").isin([name.lower() for name in exceptions])
+    areas = F.col("label").isin([name.lower() for name in V.TASER_ANNUAL_DROPPED])
+    return counted.select("label", "forces", (((F.col("forces") > 0) | listed) & ~areas).alias("kept"), "sheet_rows", "taser_uses")
+
+
 # --- drug sheets ----------------------------------------------------------
 
 def drug_deaths(grid: DataFrame) -> DataFrame:

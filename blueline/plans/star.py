@@ -354,7 +354,7 @@ def resolve_fact_keys(incidents: DataFrame, dims: dict) -> DataFrame:
     f = f.join(yr, (f["year"] == yr["__yry"]) & (f["__gregion"] == yr["__yrr"]), "left")
     f = f.join(yn, f["year"] == yn["__yny"], "left")
     f = f.join(pop, (f["year"] == pop["__py"]) & (f["lsoa_code"] == pop["__pl"]), "left")
-    return f.select("id", *FACT_KEYS, "year", "month")
+    return f.select("id", *FACT_KEYS, "source", "year", "month")
 
 
 def number_incidents(conformed: DataFrame) -> DataFrame:

@@ -91,3 +91,6 @@ DEFAULT_AS_OF = date(2018, 10, 15)
 # Incident months of the feeds.
 INCIDENT_FIRST_MONTH = (2010, 12)
 INCIDENT_LAST_MONTH = (2018, 7)
+
+#: Labels of the yearly taser sheet that stand for forces although no official name contains them.
+TASER_LABEL_EXCEPTIONS = ("Avonmere & Selbrook", "Pelling & Ware", "Ashcombe & Tide")

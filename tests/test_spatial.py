@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from blueline.functions.geometry import bbox, clean_polygons, parse_wkt, polygons_contain
-from blueline.operators.spatial import build_cell_index, choose_cell_size, spatial_join
+from blueline.operators.spatial import build_cell_index, choose_cell_size, spatial_join, touching_areas
 
 # Made-up boundaries for the test: a grid of squares, one with a hole filled by an
 # island of another area, one multipolygon, one clockwise ring.
@@ -18,12 +18,16 @@ AREAS = [
 ]
 
 
-def boundaries(spark):
-    df = spark.createDataFrame(AREAS, "code string, wkt string")
+def areas_of(spark, rows):
+    df = spark.createDataFrame(rows, "code string, wkt string")
     p = clean_polygons(parse_wkt(F.col("wkt")))
     return df.select("code", p.alias("polygons")).withColumn("bbox", bbox(F.col("polygons")))
 
 
+def boundaries(spark):
+    return areas_of(spark, AREAS)
+
+
 def points(spark, n=400, seed=7):
     rnd = random.Random(seed)
     rows = []
@@ -96,3 +100,27 @@ def test_random_boxes_and_points_property(spark):
             assert sorted(tuple(r) for r in spatial_join(points_df, index, cell).collect()) == expected
 
     check()
+
+
+def share_a_point(a, b):
+    """Whether two areas of boxes, each with boxes cut out, have a common point: exact on a grid finer than all corners."""
+    def holds(area, x, y):
+        inside = lambda box, open_: all(low < v < high if open_ else low <= v <= high for v, low, high in ((x, *box[::2]), (y, *box[1::2])))
+        return any(inside(shell, False) and not any(inside(hole, True) for hole in holes) for shell, *holes in area)
+    return any(holds(a, x / 2, y / 2) and holds(b, x / 2, y / 2) for x in range(-2, 26) for y in range(-2, 26))
+
+
+def test_touching_areas_equal_brute_force(spark):
+    # Made-up areas of boxes on whole numbers: (shell, holes...) with x0, y0, x1, y1 each.
+    areas = {
+        "a": [[(0, 0, 4, 4), (1, 1, 3, 3)]], "in hole": [[(1.5, 1.5, 2.5, 2.5)]], "fills hole": [[(1, 1, 3, 3)]],
+        "corner": [[(4, 4, 6, 6)]], "part of edge": [[(4, 1, 5, 2)]], "apart": [[(8, 0, 9, 1)]],
+        "two parts": [[(10, 10, 11, 11)], [(6, 5, 7, 5.5)]], "within": [[(4.5, 4.5, 5, 5)]], "around": [[(7.5, -0.5, 9.5, 1.5)]]}
+    ring = lambda x0, y0, x1, y1: f"({x0} {y0}, {x1} {y0}, {x1} {y1}, {x0} {y1}, {x0} {y0})"
+    wkt = {name: "MULTIPOLYGON (" + ", ".join("(" + ", ".join(ring(*box) for box in part) + ")" for part in parts) + ")"
+           for name, parts in areas.items()}
+    expected = sorted((a, b) for a in areas for b in areas if a < b and share_a_point(areas[a], areas[b]))
+    assert ("a", "fills hole") in expected and ("a", "in hole") not in expected and ("a", "corner") in expected
+    for cell in (0.5, 2.0, 64.0):
+        found = touching_areas(areas_of(spark, list(wkt.items())), "code", cell)
+        assert sorted(map(tuple, found.collect())) == expected, cell
