@@ -151,13 +151,12 @@ def split_unquoted(lines: DataFrame, columns: Sequence[str], value: str = "value
 def read_unquoted_tree(spark: SparkSession, root: str, feed: Feed) -> DataFrame:
     """Read feed files the damaging way: text lines split on every comma.
 
-    Files are in code page 1252.  Header lines are dropped, and a line with
-    too few commas leaves its last columns NULL.  This reproduces the column shift that a
-    reader ignoring quotes causes, which the repair steps then undo.
+    Files are in code page 1252.  The first line of each file is its heading,
+    whatever it says, and is dropped.  A line with too few commas leaves its
+    last columns NULL.  This reproduces the column shift that a reader ignoring
+    quotes causes, which the repair steps then undo.
     """
-    header = ",".join(feed.names)
-    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", feed.glob)
-             .text(root)
-             .select(_cp1252_fix(F.decode(F.col("value").cast("binary"), "ISO-8859-1")).alias("value"), relative_path(root).alias("source_file"))
-             .filter(F.col("value") != F.lit(header)))
+    lines = (spark.read.schema("value string").option("recursiveFileLookup", True).option("pathGlobFilter", feed.glob)
+             .option("header", True).option("encoding", "ISO-8859-1").option("quote", "").option("sep", "\u0001")
+             .csv(root).select(_cp1252_fix(F.col("value")).alias("value"), relative_path(root).alias("source_file")))
     return split_unquoted(lines, feed.names)

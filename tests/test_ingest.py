@@ -122,3 +122,12 @@ def test_short_unquoted_lines_leave_columns_empty(spark):
     write_feed(root, "x/y-outcomes.csv", [("only", "2017-03", "Café €")], OUTCOMES.names, quoted=False)
     row = read_unquoted_tree(spark, root, OUTCOMES).first()
     assert (row["crime_id"], row["reported_by"], row["outcome_type"]) == ("only", "Café €", None)
+
+
+def test_the_first_unquoted_line_is_a_heading_whatever_it_says(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    heading = [name.replace("_", " ").title() for name in OUTCOMES.names]  # as published files write it
+    for k in range(3):
+        write_feed(root, f"x/{k}-outcomes.csv", [outcome_row(f"{k}{i}") for i in range(2)], heading, quoted=False)
+    rows = read_unquoted_tree(spark, root, OUTCOMES).collect()
+    assert sorted(r["crime_id"] for r in rows) == ["00", "01", "10", "11", "20", "21"]

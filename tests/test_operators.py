@@ -1,5 +1,6 @@
 """Reshaping, ordered-sheet operators and surrogate keys."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from blueline.operators.keys import add_row_ids, add_surrogate_key
@@ -14,6 +15,16 @@ def test_fill_down_runs_of_any_length(spark):
     assert got == [None, 2001, 2001, 2001, 2002]
 
 
+def test_fill_down_in_blocks_equals_one_window_a_sheet(spark):
+    rows = [(f"s{i % 3}" if i % 4 else None, i, None if i % 7 or i < 20 else i) for i in range(300)]
+    df = spark.createDataFrame(rows, "sheet_id string, row_no int, v int").repartition(4)
+    whole = Window.partitionBy("sheet_id").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    expected = df.withColumn("f", F.last("v", ignorenulls=True).over(whole))
+    for block_rows in (1, 10, 1000):
+        found = fill_down(df, F.col("v"), "f", block_rows=block_rows)
+        assert found.exceptAll(expected).isEmpty() and found.count() == 300
+
+
 def test_carry_section_header(spark):
     labels = ["Cannabis", "London", "Wales", "Ecstasy", "London"]
     df = spark.createDataFrame([("s", i + 1, v) for i, v in enumerate(labels)],
