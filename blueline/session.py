@@ -40,6 +40,11 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/blueline"
 
 
+def step_path(spark: SparkSession) -> str:
+    """A new path in the session's shared folder, removed with the steps of the running :func:`stored_result`."""
+    return f"{_steps_folder.get() or warehouse_root(spark)}/step-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet in the session's shared folder and read it back.
 
@@ -47,7 +52,7 @@ def stored(df: DataFrame) -> DataFrame:
     led to this table, and every use of it sees the same rows in the same
     files.
     """
-    path = f"{_steps_folder.get() or warehouse_root(df.sparkSession)}/step-{uuid.uuid4().hex}"
+    path = step_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
