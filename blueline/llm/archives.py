@@ -1,7 +1,7 @@
 """Fixity audit of web archives with Merkle trees.
 
-Pages are written as WARC files, and a replica is judged by the bytes that its
-files hold.  Every record of a WARC file has a digest.  The records that start within one
+Pages are written as WARC files, each record as a gzip member of its own, and a
+replica is judged by the bytes that its files hold.  Every record has a digest.  The records that start within one
 range of byte offsets are hashed in order to a leaf, neighbouring ranges to a
 wider range, and so on up to one root for each file.  Two replicas agree where
 their roots do.  Where they differ, the audit descends only into the ranges
@@ -10,12 +10,16 @@ whose hashes differ, down to the damaged records.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
+from datetime import datetime, timezone
 from functools import reduce
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +29,9 @@ from blueline.session import stored
 RANGE_BYTES, FANOUT, LEVELS = 1 << 16, 16, 6
 
 
-#: What every record starts and ends with.
-_START, _END = b"WARC/1.0\r\n", b"\r\n\r\n"
+#: A gzip member without content; all members start like it, and end in a zero byte if their content is under 16 MB.
+_EMPTY = gzip.compress(b"", 6, mtime=0)
+_START = _EMPTY[:10]
 
 
 def _header_value(value: Column) -> Column:
@@ -35,36 +40,51 @@ def _header_value(value: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
 
 
-def warc_record(url: Column, identity: Column, body: Column) -> Column:
-    """The bytes of a WARC resource record."""
+def warc_record(url: Column, identity: Column, number: Column, body: Column, date: str) -> Column:
+    """The bytes of a WARC resource record; ``number`` makes its id unique where ``identity`` is missing or repeated."""
     content = F.coalesce(body, F.lit("")).cast("binary")
     head = F.concat(
-        F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x-page:"), _header_value(identity),
-        F.lit(">\r\nWARC-Target-URI: "), _header_value(url), F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
-        F.octet_length(content).cast("string"), F.lit("\r\n\r\n"))
+        F.lit("WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x-page:"), number.cast("string"), F.lit(":"),
+        _header_value(identity), F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), _header_value(url),
+        F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(content).cast("string"), F.lit("\r\n\r\n"))
     return F.concat(head.cast("binary"), content, F.lit("\r\n\r\n").cast("binary"))
 
 
 def write_files(contents: DataFrame, folder: str) -> None:
-    """Write ``content`` (binary, ending in a line feed) to the file of its number ``file`` in a new folder.
+    """Write ``content`` (binary, ending in a zero byte) to the file of its number ``file`` in a new folder.
 
     The rows of one file must lie in one partition; they are written as they
     are, without anything between them.
     """
-    line = F.expr("substring(content, 1, octet_length(content) - 1)").cast("string")  # the writer adds the line feed
-    contents.select("file", line.alias("value")).write.partitionBy("file").option("lineSep", "\n").text(folder)
+    line = F.expr("substring(content, 1, octet_length(content) - 1)").cast("string")  # the writer adds the zero byte
+    contents.select("file", line.alias("value")).write.partitionBy("file").option("lineSep", "\0").text(folder)
 
 
-def write_archive(pages: DataFrame, folder: str, records_per_file: int = 1000) -> None:
-    """Write pages as records of WARC files of at most ``records_per_file`` records in a new folder.
+def _compress(file_bytes: int) -> Callable:
+    """One gzip member for each record, with the number of the file that it goes to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, size = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            for record in batch.column("record"):
+                member = gzip.compress(record.as_py(), 6, mtime=0)
+                member += b"" if member[-1] == 0 else _EMPTY
+                if size and size + len(member) > file_bytes:
+                    file, size = file + 1, 0
+                size += len(member)
+                yield pa.record_batch({"file": pa.array([file]), "content": pa.array([member], pa.binary())})
+    return run
+
+
+def write_archive(pages: DataFrame, folder: str, file_bytes: int = 64 << 20, date: str | None = None) -> None:
+    """Write pages as compressed WARC files of at most ``file_bytes`` in a new folder; a larger record has a file of its own.
 
     Each task writes the pages it reads, one file after the other, whatever
     their ids are.  A page without an id, URL or body makes a valid record.
+    ``date`` is when the pages were archived, by default now.
     """
-    place = F.monotonically_increasing_id()  # the partition's number in the upper bits, the row's in the lower 33
-    rows = pages.select(place.alias("place"), warc_record(F.col("url"), F.col("page_id"), F.col("html")).alias("content"))
-    row = F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
-    write_files(rows.select((F.col("place") - row + F.floor(row / records_per_file)).alias("file"), "content"), folder)
+    date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    record = warc_record(F.col("url"), F.col("page_id"), F.monotonically_increasing_id(), F.col("html"), date)
+    write_files(pages.select(record.alias("record")).mapInArrow(_compress(file_bytes), "file long, content binary"), folder)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,22 +93,34 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.regexp_extract("path", r"/file=(\d+)/[^/]*$", 1).cast("long").alias("file"), "content")
 
 
+def _read_member(data: bytes, start: int) -> tuple[int, bytes]:
+    """Where the gzip member at ``start`` ends and how its content begins; raises ``zlib.error`` if it is damaged."""
+    reader, at, head = zlib.decompressobj(31), start, b""
+    while not reader.eof:
+        part = data[at:at + (1 << 16)]
+        if not part:
+            raise zlib.error("The member is cut off")
+        at += len(part)
+        content = reader.decompress(part)
+        head = head or content[:1 << 14]
+    return at - len(reader.unused_data), head
+
+
 def split_records(data: bytes) -> Iterator[tuple[int, int, str | None]]:
-    """Offset, length and page id of each record in a WARC file, which together cover all its bytes.
+    """Offset, length and page id of each record in a compressed WARC file, which together cover all its bytes.
 
-    A record whose header or length is damaged reaches to the next start of a
-    record, and has no id if that cannot be read.
+    A damaged record reaches to the next start of a record and has no id.
     """
     start = 0
     while start < len(data):
-        body = data.find(_END, start) + len(_END)
-        head = data[start:body] if body >= len(_END) else b""
-        size = re.search(rb"\r\nContent-Length: (\d{1,18})\r\n\r\n\Z", head)
-        stop = body + int(size[1]) + len(_END) if size and head.startswith(_START) else len(data) + 1
-        if stop > len(data) or data[stop - len(_END):stop] != _END and not data.startswith(_START, stop):
-            following = data.find(_END + _START, start)
-            stop = following + len(_END) if following >= 0 else len(data)
-        identity = re.search(rb"\r\nWARC-Record-ID: <urn:x-page:([^\r\n]+)>\r\n", head)
+        try:
+            stop, head = _read_member(data, start)
+        except zlib.error:
+            stop, head = data.find(_START, start + 1), b""
+            stop = stop if stop >= 0 else len(data)
+        while data.startswith(_EMPTY, stop):
+            stop += len(_EMPTY)
+        identity = re.search(rb"\r\nWARC-Record-ID: <urn:x-page:\d+:([^\r\n]+)>\r\n", head)
         yield start, stop - start, identity[1].decode(errors="replace") if identity else None
         start = stop
 

@@ -1,4 +1,6 @@
+import gzip
 import hashlib
+import re
 import shutil
 from pathlib import Path
 
@@ -16,34 +18,48 @@ def pages(spark, count):
 @pytest.fixture
 def archive(spark, tmp_path):
     """Write pages to a new folder and return it."""
-    def build(table, records_per_file):
+    def build(table, file_bytes, **options):
         folder = tmp_path / "archive"
-        write_archive(table, str(folder), records_per_file)
+        write_archive(table, str(folder), file_bytes, **options)
         return folder
     return build
 
 
 def test_index_lays_out_whole_records(spark, archive):
-    folder = archive(pages(spark, 200), 50)
+    folder = archive(pages(spark, 200), 5000, date="2026-01-02T03:04:05Z")
     rows = sorted(archive_index(spark, str(folder)).collect(), key=lambda row: (row.file, row.offset))
     assert len(rows) == 201
     for before, row in zip([None, *rows], rows):
         assert row.offset == (before.offset + before.length if before and before.file == row.file else 0)
-    body = ("é" * (5 * 37)).encode()
-    record = (b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x-page:5>\r\nWARC-Target-URI: http://a.example/5\r\n"
-              b"Content-Type: text/html\r\nContent-Length: %d\r\n\r\n" % len(body)) + body + b"\r\n\r\n"
-    assert [(row.length, row.digest) for row in rows if row.page_id == "5"] == [(len(record), hashlib.sha256(record).hexdigest())]
-    assert record in b"".join(path.read_bytes() for path in folder.rglob("part-*"))
+    stored = {int(path.parent.name[5:]): path.read_bytes() for path in folder.rglob("part-*")}
+    row = next(row for row in rows if row.page_id == "5")
+    member = stored[row.file][row.offset:row.offset + row.length]
+    assert hashlib.sha256(member).hexdigest() == row.digest
+    body, record = ("é" * (5 * 37)).encode(), gzip.decompress(member)
+    assert re.fullmatch(
+        rb"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x-page:\d+:5>\r\nWARC-Date: 2026-01-02T03:04:05Z\r\n"
+        rb"WARC-Target-URI: http://a.example/5\r\nContent-Type: text/html\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body), record)
+    ids = re.findall(rb"WARC-Record-ID: (.*)", b"".join(gzip.decompress(data) for data in stored.values()))
+    assert len(set(ids)) == len(ids) == 201
+
+
+def test_equal_ids_and_large_pages_are_spread_over_bounded_files(spark, archive):
+    same = spark.range(1000).select(F.lit(7).alias("page_id"), F.lit("u\r\n\r\nv").alias("url"), F.lit("WARC/1.0\r\n").alias("html"))
+    folder = archive(same, 3000)
+    assert archive_index(spark, str(folder)).count() == 1000
+    assert all(path.stat().st_size <= 3000 for path in folder.rglob("part-*"))
 
 
-def test_equal_ids_are_spread_over_bounded_files(spark, archive):
-    same = spark.range(1000).select(F.lit(7).alias("page_id"), F.lit("u\r\n\r\nv").alias("url"), F.lit("WARC/1.0\r\n").alias("html"))
-    index = archive_index(spark, str(archive(same, 30)))
-    assert index.count() == 1000 and index.groupBy("file").count().agg(F.max("count")).first()[0] == 30
+def test_records_beyond_16_mb(spark, archive):
+    large = spark.range(3).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.lit("0123456789"), 1_800_000).alias("html"))
+    folder = archive(large.coalesce(1), 1 << 20)
+    index = archive_index(spark, str(folder))
+    assert sorted(row.page_id for row in index.collect()) == ["0", "1", "2"]
+    assert sum(row.length for row in index.collect()) == sum(path.stat().st_size for path in folder.rglob("part-*"))
 
 
 def test_audit_reads_damage_in_stored_bytes(spark, archive, tmp_path):
-    folder = archive(pages(spark, 300).coalesce(1), 100)
+    folder = archive(pages(spark, 300).coalesce(1), 1 << 20)
     index = archive_index(spark, str(folder))
     copy = shutil.copytree(folder, tmp_path / "replica", ignore=shutil.ignore_patterns("*.crc"))
     at = {row.page_id: row for row in index.collect()}
@@ -54,25 +70,24 @@ def test_audit_reads_damage_in_stored_bytes(spark, archive, tmp_path):
         edit(data, at[page].offset, at[page].length)
         path.write_bytes(data)
 
-    # Damage made up for the test: a flipped byte, a broken start, a broken length and a cut file.
+    # Damage made up for the test: flipped bytes in content, starts, checksum and length, and a cut file.
     def flip(place):
         def edit(data, offset, length):
-            data[offset + place(data, offset, length)] ^= 1
+            data[offset + (place if place >= 0 else length + place)] ^= 1
         return edit
-    change("50", flip(lambda data, offset, length: length - 9))
-    change("60", flip(lambda data, offset, length: 2))
-    change("150", flip(lambda data, offset, length: data.index(b"Content-Length", offset) - offset + 16))
-    change("160", flip(lambda data, offset, length: length - 1))
+    for page, place in (("50", 60), ("60", 0), ("65", 3), ("70", 5), ("150", -6), ("160", -1)):
+        change(page, flip(place))
 
     def cut(data, offset, length):
         del data[offset + length // 2:]
     change("297", cut)
     found = {(row.page_id, row.status) for row in audit_replicas(index, archive_index(spark, str(copy))).collect()}
-    assert found == {*((page, "changed") for page in ("50", "60", "150", "160", "297")), ("298", "missing"), ("299", "missing")}
+    assert found == {*((page, "changed") for page in ("50", "60", "65", "70", "150", "160", "297")),
+                     *((page, "missing") for page in ("298", "299", None))}
 
 
 def test_audit_finds_exactly_the_damage(spark, archive):
-    index = archive_index(spark, str(archive(pages(spark, 1500), 300)))
+    index = archive_index(spark, str(archive(pages(spark, 1500), 20_000)))
     damaged = (index.where("page_id IS NULL OR page_id NOT IN (7, 1400)")
                .withColumn("digest", F.when(F.col("page_id").isin(0, 700, 701), "broken").otherwise(F.col("digest")))
                .union(spark.createDataFrame([(2, 10 ** 9, 10, "9999", "new")], index.schema)))
