@@ -1,6 +1,8 @@
 """SentencePiece encoding and decoding with suffix arrays.
 
-A batch's new words are joined to one text and its suffixes are sorted.  One
+Texts are cut wherever no vocabulary piece holds the characters on both sides,
+which leaves words and punctuation.  A batch's new words are joined to one text
+and its suffixes are sorted.  One
 binary search for each vocabulary piece then yields all places where it
 stands.  Sorted by position, these edges are relaxed from left to right: every
 position keeps the one last piece that byte-pair merging would leave there.
@@ -9,7 +11,6 @@ position keeps the one last piece that byte-pair merging would leave there.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 
 #: Bytes by which suffixes are sorted; longer pieces are compared in full afterwards.
 _DEPTH = 16
-#: Words whose pieces a task remembers.
+#: Words whose pieces a task remembers, and pairs of pieces that may stand side by side.
 _MEMORY = 400_000
-#: Spaces with the word that they lead, or a line break, which no piece holds.
-_UNITS = re.compile(r" *[^ \n]+| +|\n")
+#: Slots for pairs of characters, numbered by 20 bits; two pairs that share one only leave a text in longer parts.
+_PAIRS = 1 << 20
 
 
 class PieceEncoder:
@@ -47,9 +48,18 @@ class PieceEncoder:
         self._keys = np.array([self._texts[i][:_DEPTH] for i in order], dtype=f"S{_DEPTH}")
         self._ends = np.array([self._texts[i][:_DEPTH].ljust(_DEPTH, b"\xff") for i in order], dtype=f"S{_DEPTH}")
         self._sizes = np.array([len(self._texts[i]) for i in order])
+        self._joined = np.zeros(_PAIRS, bool)
+        for text in self._texts.values():
+            self._joined[self._pairs(text.decode())] = True
         self._stays: dict[tuple[bytes, bytes], bool] = {}
         self._known: dict[str, list[int]] = {}
 
+    @staticmethod
+    def _pairs(text: str) -> np.ndarray:
+        """The slot of each pair of neighbouring characters."""
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        return (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:]) * np.uint32(0x85EBCA6B) >> np.uint32(12)
+
     def _merged(self, text: bytes) -> list[bytes]:
         """The pieces of a short text by merging the best pair again and again."""
         parts = [character.encode() for character in text.decode()]
@@ -62,7 +72,7 @@ class PieceEncoder:
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
 
     def _edges(self, text: bytes) -> tuple[list[int], list[int]]:
-        """End and length of every piece's occurrences in ``text``, by end and then the longest first."""
+        """The lengths of all pieces that end at each position of ``text``, the longest first, and where each position's begin."""
         data = np.frombuffer(text + b"\xff" * _DEPTH, np.uint8)
         keys = [np.ndarray((len(text),), ">u8", data, 8 * k, (1,)).astype(np.uint64) for k in range(_DEPTH // 8)]
         order = np.lexsort(keys[::-1])
@@ -80,25 +90,22 @@ class PieceEncoder:
             size, start = size[keep], start[keep]
         end = start + size
         order = np.lexsort([-size, end])
-        return end[order].tolist(), size[order].tolist()
-
-    def _learn(self, units: list[str]) -> None:
-        coded = [unit.replace("▁", " ").encode() for unit in units]
-        text = b"\xff".join(part.replace(b"\0", b"\xfe") for part in coded)
-        ends, sizes = self._edges(text)
-        stays, k, base = self._stays, 0, 0
-        for unit, part in zip(units, coded):
+        return size[order].tolist(), np.searchsorted(end[order], np.arange(len(text) + 2)).tolist()
+
+    def _learn(self, words: list[str]) -> None:
+        coded = [word.encode() for word in words]
+        sizes, begins = self._edges(b"\xff".join(part.replace(b"\0", b"\xfe") for part in coded))
+        stays, base = self._stays, 0
+        for word, part in zip(words, coded):
             last: list[bytes | None] = [None] * (len(part) + 1)
             last[0] = b""
             at = 0
-            while at < len(part):  # characters without a piece of their own stand alone
+            while at < len(part):
                 width = 1 if part[at] < 128 else 2 if part[at] < 224 else 3 if part[at] < 240 else 4
                 at += width
-                while k < len(ends) and ends[k] <= base + at:
-                    size = sizes[k]
-                    k += 1
+                for size in sizes[begins[base + at]:begins[base + at + 1]]:
                     before = last[at - size] if size <= at else None
-                    if last[at] is not None or before is None or ends[k - 1] < base + at:
+                    if before is None:
                         continue
                     piece = part[at - size:at]
                     if before:
@@ -109,7 +116,8 @@ class PieceEncoder:
                         if not fits:
                             continue
                     last[at] = piece
-                if last[at] is None:
+                    break
+                else:  # characters without a piece of their own stand alone
                     last[at] = part[at - width:at]
             found, at = [], len(part)
             while at:
@@ -117,20 +125,32 @@ class PieceEncoder:
                 known = self._ids.get(piece)
                 found += [known] if known is not None else [self._bytes[byte] for byte in reversed(piece)]
                 at -= len(piece)
-            self._known[unit] = found[::-1]
+            self._known[word] = found[::-1]
             base += len(part) + 1
 
+    def _words(self, texts: list[str]) -> tuple[list[str], list[int]]:
+        """The parts of all texts, each led by a space, and where those of each text begin."""
+        texts = [" " + text.replace("▁", " ") if text else "" for text in texts]
+        whole, bounds = "".join(texts), np.cumsum([0, *map(len, texts)])
+        cut = np.ones(len(whole) + 1, bool)
+        if whole:
+            cut[1:-1] = ~self._joined[self._pairs(whole)]
+        cut[bounds] = True
+        places = np.flatnonzero(cut)
+        edges = places.tolist()
+        return [whole[a:b] for a, b in zip(edges, edges[1:])], np.searchsorted(places, bounds).tolist()
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text; a space is put before the first word."""
-        units = [_UNITS.findall(" " + text) if text else [] for text in texts]
-        if len(self._known) > _MEMORY:
-            self._known.clear()
-            self._stays.clear()
-        new = list({unit for found in units for unit in found if unit not in self._known})
+        words, begins = self._words(texts)
+        for memory in (self._known, self._stays):
+            if len(memory) > _MEMORY:
+                memory.clear()
+        known = self._known
+        new = [word for word in dict.fromkeys(words) if word not in known]
         if new:
             self._learn(new)
-        known = self._known
-        return [[i for unit in found for i in known[unit]] for found in units]
+        return [[i for word in words[a:b] for i in known[word]] for a, b in zip(begins, begins[1:])]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the leading space that encoding adds."""
