@@ -111,34 +111,61 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
-def _spans(text: Column, expression: Column) -> Column:
-    """Start and end, in characters, of each match."""
-    matches = F.regexp_extract_all(text, expression, F.lit(0))
-    gaps = F.split(text, expression, -1)
-    step = lambda done, k: F.struct(
-        (done.at + F.length(F.get(gaps, k)) + F.length(F.get(matches, k))).alias("at"),
-        F.concat(done.found, F.array(F.struct(
-            (done.at + F.length(F.get(gaps, k))).alias("start"),
-            (done.at + F.length(F.get(gaps, k)) + F.length(F.get(matches, k))).alias("end")))).alias("found"))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("found"))
-    steps = F.when(F.size(matches) > 0, F.sequence(F.lit(0), F.size(matches) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(steps, none, step, lambda done: done.found)
+def _spans(matches: Column, gaps: Column) -> Column:
+    """Start, end and number of words of each match, from the matches and the texts between them.
+
+    Positions add up from match to match.  Arrays grow by copying, so they
+    are built in runs of 256 matches: the time stays in step with the text.
+    """
+    none = F.array().cast("array<struct<start:int,end:int,words:int>>")
+
+    def add_match(done: Column, k: Column) -> Column:
+        match, start = F.get(matches, k), done.at + F.length(F.get(gaps, k))
+        end = start + F.length(match)
+        span = F.struct(start.alias("start"), end.alias("end"), _spaces(match).alias("words"))
+        return F.struct(end.alias("at"), F.concat(done.found, F.array(span)).alias("found"))
+
+    def add_run(done: Column, k: Column) -> Column:
+        run = F.sequence(k, F.least(k + 255, F.size(matches) - 1))
+        before = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("found"))
+        return F.concat(done, F.array(F.aggregate(run, before, add_match)))
+
+    runs = F.when(F.size(matches) > 0, F.sequence(F.lit(0), F.size(matches) - 1, F.lit(256))).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(runs, F.array(F.struct(F.lit(0).alias("at"), none.alias("found"))), add_run,
+                       lambda done: F.flatten(F.transform(done, lambda run: run.found)))
 
 
 def _detections(text: Column) -> Column:
-    """Matches of all rules that no match of an earlier rule contains: ``rank``, ``label``, ``start``, ``end``."""
+    """Matches of all rules: ``start``, ``rank``, ``end``, ``words``, ``label``."""
     rules = F.array(*(F.struct(F.lit(k).alias("rank"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"),
                                F.lit(f" {expression}(?= )").alias("expression"))
                       for k, (label, keyword, expression) in enumerate(signature_rules())))
     gated = F.filter(rules, lambda rule: F.contains(text, rule.keyword))
-    found = F.flatten(F.transform(gated, lambda rule: F.transform(_spans(text, rule.expression), lambda span: F.struct(
-        rule["rank"].alias("rank"), rule.label.alias("label"), span.start.alias("start"), span.end.alias("end")))))
-    return found
+    searched = F.transform(gated, lambda rule: F.struct(
+        rule["rank"].alias("rank"), rule.label.alias("label"), F.regexp_extract_all(text, rule.expression, F.lit(0)).alias("matches"),
+        F.split(text, rule.expression, -1).alias("gaps")))
+    return F.flatten(F.transform(searched, lambda rule: F.transform(_spans(rule.matches, rule.gaps), lambda span: F.struct(
+        span.start.alias("start"), rule["rank"].alias("rank"), span.end.alias("end"), span.words.alias("words"),
+        rule.label.alias("label")))))
+
 
+def _unsuppressed(found: Column) -> Column:
+    """Distinct ``labels`` and number of ``words`` of the matches that no match of an earlier rule contains.
+
+    One pass in order of start: only matches that have not ended yet can
+    contain the next one, and each rule has at most one of them.
+    """
+    def step(done: Column, x: Column) -> Column:
+        inside = F.exists(done.open, lambda y: (y["rank"] < x["rank"]) & (y.end >= x.end))
+        still_open = F.filter(done.open, lambda y: y.end > x.start)
+        return F.struct(
+            F.concat(still_open, F.array(F.struct(x["rank"].alias("rank"), x.end.alias("end")))).alias("open"),
+            F.when(inside, done.labels).otherwise(F.array_union(done.labels, F.array(x.label))).alias("labels"),
+            (done.words + F.when(inside, 0).otherwise(x.words)).alias("words"))
 
-def _unsuppressed(found: str) -> Column:
-    return F.filter(found, lambda x: ~F.exists(found, lambda y: (
-        (y["rank"] < x["rank"]) & (y.start <= x.start) & (y.end >= x.end))))
+    none = F.struct(F.array().cast("array<struct<rank:int,end:int>>").alias("open"),
+                    F.array().cast("array<string>").alias("labels"), F.lit(0).alias("words"))
+    return F.aggregate(F.array_sort(found), none, step)
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -168,13 +195,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         labels.append(F.when(found.isNotNull(), F.lit(label)))
     rows = (rows.withColumn("__base", F.array_compact(F.array(*places))).withColumn("__base_labels", F.array_compact(F.array(*labels)))
             .withColumn("__found", F.when(text.isNotNull(), _detections(text))))
-    rows = rows.withColumn("__kept", _unsuppressed("__found"))
-    words = F.aggregate("__kept", F.lit(0), lambda total, x: total + _spaces(F.substring(text, x.start + 1, x.end - x.start)))
-    own = F.coalesce(F.transform("__kept", lambda x: x.label), F.array().cast("array<string>"))
+    rows = rows.withColumn("__kept", _unsuppressed(F.col("__found")))
+    own = F.coalesce("__kept.labels", F.array().cast("array<string>"))
     joined = lambda found: F.array_join(F.array_sort(F.array_distinct(found)), ",")
     return rows.select(
         "doc_id", "n_words", F.aggregate("__base", F.lit(0).cast("long"), lambda total, x: total + x.n).alias("n_base"),
         F.array_min(F.transform("__base", lambda x: x["first"])).cast("long").alias("first_word"),
         F.array_max(F.transform("__base", lambda x: x["last"])).cast("long").alias("last_word"),
         joined(F.col("__base_labels")).alias("base_labels"), joined(F.concat("__base_labels", own)).alias("labels"),
-        F.least(F.lit(1.0), F.coalesce(words, F.lit(0)) / F.greatest("n_words", F.lit(1))).alias("score"))
+        F.least(F.lit(1.0), F.coalesce("__kept.words", F.lit(0)) / F.greatest("n_words", F.lit(1))).alias("score"))

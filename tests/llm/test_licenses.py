@@ -37,6 +37,14 @@ def test_base_places_and_labels(documents):
     assert scan_licenses(documents([])).collect() == []
 
 
+def test_many_notices_in_one_text(documents):
+    """As many notices as a long text can hold count like a few of them."""
+    notices = "see the gnu lesser general public license v2.1 or later, or under the mit license; "
+    few, many = scan_licenses(documents([notices * 300, notices * 40000])).orderBy("doc_id").collect()
+    assert few.labels == many.labels == "lgpl-2.1,mit" and few.score == many.score == 13 / 16
+    assert (many.n_words, many.n_base) == (16 * 40000, 40000)
+
+
 def test_rules_are_distinct_and_valid():
     rules = signature_rules()
     assert len({expression for _, _, expression in rules}) == len(rules) > 150
