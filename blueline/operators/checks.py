@@ -35,3 +35,21 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def profile_columns(table: DataFrame) -> DataFrame:
+    """One row per column: its rows, NULLs, different values, lengths and most frequent value.
+
+    Values are compared as text, exactly; of equally frequent ones the first
+    in code-point order is taken.  Equal values are counted together before
+    anything else, so a frequent value does not weigh on one task.
+    """
+    names = F.array(*(F.struct(F.lit(name).alias("column_name"), F.col(f"`{name}`").cast("string").alias("value")) for name in table.columns))
+    counts = table.select(F.explode(names).alias("c")).groupBy("c.column_name", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    every = table.sparkSession.createDataFrame([(name, None, 0) for name in table.columns], "column_name string, value string, n long")
+    value, n = F.col("value"), F.col("n")
+    top = F.min(F.when(value.isNotNull(), F.struct((-n).alias("n"), value.alias("value"))))
+    return counts.union(every).groupBy("column_name").agg(
+        F.sum(n).alias("rows"), F.sum(F.when(value.isNull(), n).otherwise(0)).alias("nulls"), F.count(value).alias("distinct_values"),
+        F.min(F.length(value)).alias("min_length"), F.max(F.length(value)).alias("max_length"),
+        top["value"].alias("top_value"), F.coalesce(-top["n"], F.lit(0)).alias("top_rows"))

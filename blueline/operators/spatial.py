@@ -30,6 +30,9 @@ from pyspark.sql import functions as F
 
 from blueline.functions.geometry import edges_contain, edges_touch, polygon_edges
 
+#: Mean radius of the Earth in metres.
+EARTH_RADIUS_M = 6_371_008.8
+
 
 def choose_cell_size(boundaries: DataFrame, bbox_col: str = "bbox") -> float:
     """A power-of-two cell size of about half the median boundary extent.
@@ -80,6 +83,31 @@ def spatial_join(points: DataFrame, index: DataFrame, cell_size: float,
             .select(*points.columns, *keys))
 
 
+def near_places(places: DataFrame, metres: float) -> DataFrame:
+    """Pairs of places (``longitude``, ``latitude``) at most ``metres`` apart on the globe, each with itself.
+
+    The second place is in ``near_longitude`` and ``near_latitude``; every
+    pair comes in both orders.  Places are put into cubes of twice that
+    length around the globe's surface, so that a place's surroundings meet at
+    most eight cubes, at the poles and the date line as well.
+    """
+    lon, lat = F.radians("longitude"), F.radians("latitude")
+    reach = metres * (1 + 1e-9) + 0.001  # room for rounding; distances are checked below
+    axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    cube = lambda along, shift: F.floor((along * EARTH_RADIUS_M + shift) / (2 * reach))
+    near = places.select(F.col("longitude").alias("near_longitude"), F.col("latitude").alias("near_latitude"),
+                         *(cube(along, 0).alias(axis) for axis, along in axes.items()))
+    around = places.select("longitude", "latitude", *(
+        F.sequence(cube(along, -reach), cube(along, reach)).alias(axis) for axis, along in axes.items()))
+    for axis in axes:
+        around = around.withColumn(axis, F.explode(axis))
+    near_lon, near_lat = F.radians("near_longitude"), F.radians("near_latitude")
+    half = lambda angle: F.pow(F.sin(angle / 2), 2)
+    chord = half(near_lat - lat) + F.cos(lat) * F.cos(near_lat) * half(near_lon - lon)
+    return (around.join(near, list(axes)).where(2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))) <= metres)
+            .select("longitude", "latitude", "near_longitude", "near_latitude"))
+
+
 def touching_areas(areas: DataFrame, key: str, cell_size: float, polygons_col: str = "polygons") -> DataFrame:
     """Pairs of areas (``a`` < ``b``, values of ``key``) that share at least one point.
 

@@ -18,7 +18,7 @@ from blueline.plans import vocabulary as V
 from blueline.operators.components import connected_components
 from blueline.operators.relational import dense_grid
 from blueline.operators.spatial import touching_areas
-from blueline.plans.star import RANK_COLUMNS
+from blueline.plans.star import DETAIL_COLUMNS, RANK_COLUMNS
 from blueline.session import stored
 
 LEVELS = ("lsoa", "force", "region")
@@ -385,6 +385,24 @@ def dashboard_map(cells: DataFrame, level: str = "lsoa", year: int = 2017, regio
             .where(F.col("incidents") > more_than))
 
 
+def dashboard_extract(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """One flat row per month, LSOA, crime type, outcome and search details, with its number of incidents.
+
+    Incidents are counted by their keys before the dimensions are joined.  A
+    missing key leaves its columns NULL, and no incident is dropped.
+    """
+    keys = {"date_id": ("dim_date", ["year", "month"]), "geo_id": ("dim_geo", ["lsoa_code"]),
+            "crime_outcome_id": ("dim_crime_outcome", ["crime_type", "outcome_flag"]),
+            "details_id": ("dim_search_details", list(DETAIL_COLUMNS))}
+    area = ["lsoa_name", "force_name", "region_name", "domain"]
+    rows = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    for key, (name, columns) in keys.items():
+        rows = rows.join(dims[name].select(F.col("id").alias(key), *columns, *(area if name == "dim_geo" else [])), key, "left")
+    by = [column for _, columns in keys.values() for column in columns]
+    counted = rows.groupBy(*by, *area).agg(F.sum("n").alias("incidents"))
+    return counted.select("year", "month", "lsoa_code", *area, "crime_type", "outcome_flag", *DETAIL_COLUMNS, "incidents")
+
+
 def hotspot_clusters(rates: DataFrame, boundaries: DataFrame, cell_size: float, times: float = 2.0) -> DataFrame:
     """Adjoining LSOAs whose crime rate exceeds ``times`` the year's average, joined into areas.
 

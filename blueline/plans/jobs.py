@@ -7,10 +7,12 @@ session and folder, so stages already stored in this process are reused.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blueline.operators.checks import check_unique, union_all
+from blueline.operators.checks import check_unique, profile_columns, union_all
 from blueline.plans import analytics as A
 from blueline.plans import audit
 from blueline.plans import cleanse as C
@@ -18,6 +20,7 @@ from blueline.plans import locate as L
 from blueline.plans import sheets as S
 from blueline.plans import star as D
 from blueline.plans import incremental as I
+from blueline.plans import outlook as O
 from blueline.plans.pipeline import pipeline_for
 from blueline.sources.feeds import OUTCOMES, SEARCH, STREET, width_violations
 from blueline.sources.tableset import TableSet
@@ -439,3 +442,27 @@ def force_month_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly incidents per force with the force-year's seizure, taser, firearm and licensing figures."""
     p = _p(spark, source_dir)
     return A.force_month_profile(p.cells(), p.dim("dim_yearly_force"))
+
+
+def profile_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of the three incident feeds as delivered: NULLs, different values, lengths, most frequent value."""
+    p = _p(spark, source_dir)
+    feeds = {"street": "street_records", "search": "search_records", "outcomes": "outcome_records"}
+    return union_all([profile_columns(p.raw(table)).select(F.lit(feed).alias("feed"), "*") for feed, table in feeds.items()])
+
+
+def dashboard_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flat table behind the dashboard: all incidents with area, month, crime and search details, counted (stored)."""
+    return _p(spark, source_dir).dashboard_extract()
+
+
+def near_repeat_crimes(spark: SparkSession, source_dir: str, metres: float = 500.0) -> DataFrame:
+    """Whether crimes are followed by more of their type close by in the next months, beyond chance."""
+    p = _p(spark, source_dir)
+    return O.near_repeat_crimes(p.clean_street(), p.raw("crime_type_map"), metres)
+
+
+def lsoa_crime_forecast(spark: SparkSession, source_dir: str, start: date = date(2017, 8, 1)) -> DataFrame:
+    """Expected incidents per LSOA for a year from ``start``, from the years before, beside those that came."""
+    p = _p(spark, source_dir)
+    return O.lsoa_crime_forecast(p.cells(), p.dim("dim_geo"), start)

@@ -337,6 +337,9 @@ class Pipeline:
             self.fact_incidents(), self.dim("dim_geo"), self.dim("dim_date"),
             self.dim("dim_crime_outcome")), "marts")
 
+    def dashboard_extract(self) -> DataFrame:
+        return self._stage("dashboard_extract", lambda: A.dashboard_extract(self.fact_incidents(), self.dims()), "marts")
+
     def crime_by_area(self) -> DataFrame:
         return self._stage("crime_by_area", lambda: A.crime_by_area(self.cells()), "marts")
 

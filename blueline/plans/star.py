@@ -267,6 +267,14 @@ def _mapping_tables(crime_map: DataFrame, outcome_map: DataFrame):
     return cm, om
 
 
+def target_crime_types(incidents: DataFrame, crime_map: DataFrame) -> DataFrame:
+    """Incidents with ``crime_type`` replaced by its target type; those that have none are left out."""
+    key, target = F.when(F.col("og") != "NULL", F.col("og")), F.col("crime_type")
+    targets = (crime_map.where(target != "NULL").select(_map_key(key).alias("__key"), target.alias("__target")).distinct())
+    return (incidents.join(targets, _map_key(incidents["crime_type"]).eqNullSafe(targets["__key"]))
+            .withColumn("crime_type", F.col("__target")).drop("__key", "__target"))
+
+
 def _incident_rows(located_street: DataFrame, located_search: DataFrame) -> DataFrame:
     s = located_street.select(
         F.lit("street").alias("source"), "year", "month", "lsoa_code", "force_code",
