@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from blueline.llm.vectors import matrix, ranked, search_cells, usable_vectors
 from blueline.session import stored
 
+#: Queries whose distances to a cell's rows are held at a time: 16 MB for a full cell.
+QUERY_BLOCK = 256
+
 
 def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
     """Three rounds of sign flips and Hadamard transforms, the same for each table number."""
@@ -61,8 +64,8 @@ def _buckets(tables: int, probes: int):
 
 
 def _nearest(count: int):
-    def nearest(query_ids, queries, ids, rows):
-        rough = (queries ** 2).sum(1)[:, None] + (rows ** 2).sum(1) - 2 * queries @ rows.T
+    def in_block(query_ids, queries, ids, rows, squares):
+        rough = (queries ** 2).sum(1)[:, None] + squares - 2 * queries @ rows.T
         rough[query_ids[:, None] == ids] = np.inf
         last = np.partition(rough, min(count, len(ids)) - 1, axis=1)[:, min(count, len(ids)) - 1]
         at, found = np.nonzero((rough <= last[:, None] + 1e-9 * (1 + np.abs(last[:, None]))) & np.isfinite(rough))
@@ -72,6 +75,14 @@ def _nearest(count: int):
         at, found, exact = at[order], found[order], exact[order]
         place = np.arange(len(at)) - np.searchsorted(at, at)
         return at[place < count], found[place < count], exact[place < count]
+
+    def nearest(query_ids, queries, ids, rows):
+        squares, parts = (rows ** 2).sum(1), []
+        for start in range(0, len(query_ids), QUERY_BLOCK):
+            block = slice(start, start + QUERY_BLOCK)
+            at, found, exact = in_block(query_ids[block], queries[block], ids, rows, squares)
+            parts.append((at + start, found, exact))
+        return tuple(map(np.concatenate, zip(*parts)))
     return nearest
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from blueline.llm.metric_tree import MetricTree, largest_products
+from blueline.llm import neighbours
 from blueline.llm.neighbours import nearest_neighbours, rotate
 from tests.conftest import data_dir
 
@@ -81,6 +82,19 @@ def recall(found, rows, every, count):
     return hits / total
 
 
+def test_blocks_of_queries_do_not_change_neighbours(monkeypatch):
+    """Whatever the block, also where rows are equal and distances tie."""
+    rows = np.random.default_rng(8).integers(0, 3, (90, 4)).astype(float)
+    ids = np.arange(90)
+    whole = neighbours._nearest(5)(ids, rows, ids, rows)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 7)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, neighbours._nearest(5)(ids, rows, ids, rows)))
+    distances = np.sqrt(((rows[:, None] - rows) ** 2).sum(2))
+    for k in ids:
+        order = sorted((distances[k, j], j) for j in ids if j != k)[:5]
+        assert [(s, j) for a, j, s in zip(*whole) if a == k] == order
+
+
 def test_neighbours_of_odd_vectors(spark):
     vectors = odd_vectors()
     found = nearest_neighbours(embeddings(spark, vectors), every=10, count=5).collect()
