@@ -22,16 +22,25 @@ handling, and a small index is broadcast by the optimizer's size check.
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from blueline.functions.geometry import edges_contain, edges_touch, polygon_edges
 
 #: Mean radius of the Earth in metres.
 EARTH_RADIUS_M = 6_371_008.8
+#: Pairs of places whose distance is looked at together.
+BLOCK = 1 << 19
 
 
 def choose_cell_size(boundaries: DataFrame, bbox_col: str = "bbox") -> float:
@@ -83,29 +92,71 @@ def spatial_join(points: DataFrame, index: DataFrame, cell_size: float,
             .select(*points.columns, *keys))
 
 
-def near_places(places: DataFrame, metres: float) -> DataFrame:
+def _pairs(rows: dict[str, np.ndarray], first: np.ndarray, second: np.ndarray) -> dict[str, np.ndarray]:
+    """Each pair of places as a row."""
+    return {f"{prefix}{name}": rows[name][at] for prefix, at in (("", first), ("near_", second)) for name in ("longitude", "latitude")}
+
+
+def _meet(metres: float, same: Sequence[str], summary: Callable[..., dict[str, np.ndarray]], empty: pa.Table):
+    """Compare the places of one cube with all around it, in blocks of a few MB."""
+    angle = metres / EARTH_RADIUS_M
+    furthest = math.cos(min(angle, math.pi))
+    slack = 1e-14  # rounding of the products below
+
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        if not pc.any(table["home"]).as_py():
+            return empty
+        rows = {name: table[name].to_numpy() for name in table.column_names if name not in same}
+        lon, lat = np.radians(rows["longitude"]), np.radians(rows["latitude"])
+        points = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+        home = np.flatnonzero(rows["home"])
+        found = []
+        size = max(1, BLOCK // len(lon))
+        for low in range(0, len(home), size):
+            block = home[low:low + size]
+            cosine = points[:, block].T @ points
+            first, second = np.divmod(np.flatnonzero(cosine >= furthest - slack), len(lon))
+            edge = np.flatnonzero(cosine[first, second] <= furthest + slack)
+            first = block[first]
+            a, b = first[edge], second[edge]
+            chord = np.sin((lat[b] - lat[a]) / 2) ** 2 + np.cos(lat[a]) * np.cos(lat[b]) * np.sin((lon[b] - lon[a]) / 2) ** 2
+            far = edge[2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(chord, 1))) > metres]
+            if len(far):
+                first, second = np.delete(first, far), np.delete(second, far)
+            found.append(pa.table(summary(rows, first, second)))
+        result = pa.concat_tables(found)
+        for at, name in enumerate(same):
+            result = result.add_column(at, name, pa.repeat(key[at], len(result)))
+        return result
+    return run
+
+
+def near_places(places: DataFrame, metres: float, same: Sequence[str] = (), summary: Callable[..., dict[str, np.ndarray]] = _pairs,
+                schema: str = "longitude double, latitude double, near_longitude double, near_latitude double") -> DataFrame:
     """Pairs of places (``longitude``, ``latitude``) at most ``metres`` apart on the globe, each with itself.
 
     The second place is in ``near_longitude`` and ``near_latitude``; every
-    pair comes in both orders.  Places are put into cubes of twice that
-    length around the globe's surface, so that a place's surroundings meet at
-    most eight cubes, at the poles and the date line as well.
+    pair comes in both orders.  Only places equal in the columns ``same`` meet;
+    these columns come first in the result.  Where places are dense, their
+    pairs are far more than the places: ``summary`` then gets them in blocks,
+    as the columns of the places and the positions of both members in these,
+    and returns the columns of ``schema`` to keep instead.
+
+    Places are put into cubes of four times ``metres`` around the globe's
+    surface, so that a place's surroundings meet at most eight cubes and three
+    or four on average, at the poles and the date line as well.
     """
     lon, lat = F.radians("longitude"), F.radians("latitude")
-    reach = metres * (1 + 1e-9) + 0.001  # room for rounding; distances are checked below
+    reach = metres * (1 + 1e-9) + 0.001  # room for rounding; distances are checked when places meet
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    cube = lambda along, shift: F.floor((along * EARTH_RADIUS_M + shift) / (2 * reach))
-    near = places.select(F.col("longitude").alias("near_longitude"), F.col("latitude").alias("near_latitude"),
-                         *(cube(along, 0).alias(axis) for axis, along in axes.items()))
-    around = places.select("longitude", "latitude", *(
-        F.sequence(cube(along, -reach), cube(along, reach)).alias(axis) for axis, along in axes.items()))
-    for axis in axes:
-        around = around.withColumn(axis, F.explode(axis))
-    near_lon, near_lat = F.radians("near_longitude"), F.radians("near_latitude")
-    half = lambda angle: F.pow(F.sin(angle / 2), 2)
-    chord = half(near_lat - lat) + F.cos(lat) * F.cos(near_lat) * half(near_lon - lon)
-    return (around.join(near, list(axes)).where(2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(chord, F.lit(1.0)))) <= metres)
-            .select("longitude", "latitude", "near_longitude", "near_latitude"))
+    cube = lambda along, shift: F.floor((along * EARTH_RADIUS_M + shift) / (4 * reach))
+    around = places
+    for axis, along in axes.items():
+        around = around.withColumn(axis, F.explode(F.sequence(cube(along, -reach), cube(along, reach))))
+    home = functools.reduce(operator.and_, (F.col(axis) == cube(along, 0) for axis, along in axes.items()))
+    result = T.StructType([*(places.schema[name] for name in same), *T.DataType.fromDDL(schema)])
+    return (around.withColumn("home", home).groupBy(*same, *axes)
+            .applyInArrow(_meet(metres, same, summary, to_arrow_schema(result).empty_table()), result))
 
 
 def touching_areas(areas: DataFrame, key: str, cell_size: float, polygons_col: str = "polygons") -> DataFrame:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,17 +19,23 @@ LONGEST_GAP = 12
 YEARS_BACK = 3
 
 
-def _pairs_by_gap(counts: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pairs of incidents per crime type and months between them.
-
-    ``counts`` holds ``n`` incidents per month and ``keys``; ``partners`` the
-    incidents ``m`` that these can pair with in that month, themselves included.
-    """
-    shifted = (counts.withColumn("months_apart", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_GAP))))
-               .withColumn("month_no", F.col("month_no") + F.col("months_apart")))
+def _pairs_by_gap(months: DataFrame) -> DataFrame:
+    """Pairs of incidents per crime type and months between them; ``months`` holds ``n`` incidents per type and month."""
+    later = (months.withColumn("months_apart", F.explode(F.sequence(F.lit(0), F.lit(LONGEST_GAP))))
+             .withColumn("month_no", F.col("month_no") + F.col("months_apart")))
     both = F.sum(F.col("n") * F.col("m"))
     once = F.when(F.col("months_apart") == 0, F.shiftright(both - F.sum("n"), 1)).otherwise(both)
-    return shifted.join(partners, ["crime_type", "month_no", *keys]).groupBy("crime_type", "months_apart").agg(once.alias("pairs"))
+    return (later.join(months.withColumnRenamed("n", "m"), ["crime_type", "month_no"])
+            .groupBy("crime_type", "months_apart").agg(once.alias("pairs")))
+
+
+def _count_by_gap(rows: dict[str, np.ndarray], first: np.ndarray, second: np.ndarray) -> dict[str, np.ndarray]:
+    """Pairs of incidents by the months from the first to the second; all others come one after ``LONGEST_GAP``."""
+    later = rows["month_no"][second] - rows["month_no"][first]
+    gap = np.where((later >= 0) & (later <= LONGEST_GAP), later, LONGEST_GAP + 1).astype(np.int64)
+    pairs = rows["n"][first] * (rows["n"][second] - (first == second))
+    return {"months_apart": np.arange(LONGEST_GAP + 2, dtype=np.int32),
+            "both": np.bincount(gap, pairs, LONGEST_GAP + 2).astype(np.int64)}
 
 
 @stored_result
@@ -37,35 +43,32 @@ def near_repeat_crimes(street: DataFrame, crime_map: DataFrame, metres: float =
     """Pairs of crimes of one type close to each other, by the months between them, beside what chance gives.
 
     Published points are shared by many crimes, so crimes are first counted
-    per point and month, and each point then gets the counts of the points
-    near it: crimes themselves are never paired.  The expected number spreads
-    a type's near pairs over the gaps as all its pairs are spread, so a ratio
-    above 1 at short gaps means that crimes draw further ones.  Crimes without
-    a month count in a type's totals only.
+    per point and month.  Pairs of such counts are added up where they are
+    found and never stored, since their number grows with the density of
+    crimes.  The expected number spreads a type's near pairs over the gaps as
+    all its pairs are spread, so a ratio above 1 at short gaps means that
+    crimes draw further ones.  Crimes without a month count in a type's totals
+    only.
     """
     place = ["longitude", "latitude"]
     crimes = (target_crime_types(street.where("point IS NOT NULL"), crime_map)
               .select("crime_id", "crime_type", "year", "month", *place).distinct())
     counts = stored(crimes.groupBy("crime_type", *place, (F.col("year") * 12 + F.col("month")).alias("month_no"))
                     .agg(F.count(F.lit(1)).alias("n")))
-    near = near_places(counts.select(*place).distinct(), metres)
-    partners = counts.select("crime_type", "month_no", "n", *[F.col(name).alias(f"near_{name}") for name in place])
-    partners = stored(near.join(partners, [f"near_{name}" for name in place])
-                      .groupBy("crime_type", "month_no", *place).agg(F.sum("n").alias("m")))
-
-    months = counts.groupBy("crime_type", "month_no").agg(F.sum("n").alias("n"))
-    totals = (counts.groupBy("crime_type", *place).agg(F.sum("n").alias("n"))
-              .join(partners.groupBy("crime_type", *place).agg(F.sum("m").alias("m")), ["crime_type", *place])
-              .groupBy("crime_type").agg(F.sum("n").alias("crimes"), F.sum(F.col("n") * F.col("m")).alias("both"))
-              .where("crimes >= 2")
-              .select("crime_type", F.shiftright(F.col("both") - F.col("crimes"), 1).alias("near_total"),
+    near = stored(near_places(counts, metres, ["crime_type"], _count_by_gap, "months_apart int, both long")
+                  .groupBy("crime_type", "months_apart").agg(F.sum("both").alias("both")))
+
+    months = stored(counts.groupBy("crime_type", "month_no").agg(F.sum("n").alias("n")))
+    totals = (months.groupBy("crime_type").agg(F.sum("n").alias("crimes")).where("crimes >= 2")
+              .join(near.groupBy("crime_type").agg(F.sum("both").alias("both")), "crime_type")
+              .select("crime_type", F.shiftright("both", 1).alias("near_total"),
                       F.shiftright(F.col("crimes") * (F.col("crimes") - 1), 1).alias("total"),
                       F.explode(F.sequence(F.lit(0), F.lit(LONGEST_GAP))).alias("months_apart")))
-    found = _pairs_by_gap(counts, partners, place).withColumnRenamed("pairs", "near_pairs")
-    spread = _pairs_by_gap(months, months.withColumnRenamed("n", "m"), [])
+    found = near.select("crime_type", "months_apart",
+                        F.when(F.col("months_apart") == 0, F.shiftright("both", 1)).otherwise(F.col("both")).alias("near_pairs"))
     key = ["crime_type", "months_apart"]
     expected = F.col("near_total").cast("double") * F.coalesce("pairs", F.lit(0)) / F.col("total")
-    return (totals.join(found, key, "left").join(spread, key, "left")
+    return (totals.join(found, key, "left").join(_pairs_by_gap(months), key, "left")
             .select(*key, F.coalesce("near_pairs", F.lit(0)).alias("near_pairs"), expected.alias("expected_pairs"))
             .withColumn("ratio", F.when(F.col("expected_pairs") > 0, F.col("near_pairs") / F.col("expected_pairs"))))
 

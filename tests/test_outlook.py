@@ -36,6 +36,18 @@ def test_repeats_are_counted_once_and_by_months_between(spark):
     assert O.near_repeat_crimes(street.limit(0), types).count() == 0
 
 
+def test_pairs_of_crowded_crimes_are_not_stored(spark, monkeypatch):
+    # Made-up crimes, all within 100 m: 40 months with 10 each, every one at a point of its own.
+    rows = [(str(k), "drugs", 2011 + k // 120, k // 10 % 12 + 1, k * 1e-6, 50.0, 1.0) for k in range(400)]
+    street = spark.createDataFrame(rows, "crime_id string, crime_type string, year int, month int, longitude double, latitude double, point double")
+    types = spark.createDataFrame([("Drugs", "Drugs")], "og string, crime_type string")
+    sizes, stored = [], O.stored
+    monkeypatch.setattr(O, "stored", lambda df: sizes.append(df.count()) or stored(df))
+    found = {r.months_apart: r.near_pairs for r in O.near_repeat_crimes(street, types).collect()}
+    assert found == {0: 40 * 45, **{gap: 100 * (40 - gap) for gap in range(1, 13)}}
+    assert max(sizes) <= len(rows)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_forecast_beats_last_years_figures(spark, scale):
     source, start = data_dir(scale), date(2017, 8, 1)
