@@ -71,7 +71,8 @@ def _cp1252_fix(c: Column) -> Column:
             continue
         src.append(chr(b))
         dst.append(ch)
-    return F.translate(c, "".join(src), "".join(dst))
+    # Most values are plain ASCII, which is quick to see and needs no mapping.
+    return F.when(F.octet_length(c) == F.length(c), c).otherwise(F.translate(c, "".join(src), "".join(dst)))
 
 
 def relative_path(root: str) -> Column:
