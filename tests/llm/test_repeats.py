@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from blueline.llm.repeats import remove_repeats, repeat_digest
+from blueline.llm.repeats import remove_repeats, repeat_digest, repeated_starts
 
 
 def brute_force(texts, length):
@@ -56,3 +56,12 @@ def test_empty_table_and_repeated_rows(documents):
     assert repeat_digest(documents([])).collect() == []
     rows = repeat_digest(documents(["z" * 10 + "long text " * 60] * 2, [5, 5])).collect()
     assert [row.n_removed for row in rows] == [610, 610]
+
+
+def test_a_repeating_text_gives_no_more_runs_when_it_goes_on(spark):
+    """Texts made of one short line over and over, each with its own first and last words."""
+    def runs(lines):
+        texts = [(k, k, f"begin {k} " + "same line. " * lines + f"end {k}") for k in range(5)]
+        found = repeated_starts(spark.createDataFrame(texts, "row_id long, text_key long, text string"), 100)
+        return [len(row.runs) for row in found.orderBy("row_id").collect()]
+    assert len(runs(100)) == 5 and runs(100) == runs(1000)
